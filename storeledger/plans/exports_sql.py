@@ -69,3 +69,29 @@ SELECT CAST(year(Order_Date) AS INTEGER) AS Year, CAST(month(Order_Date) AS INTE
        CAST(sum(CAST(Sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
 FROM clean WHERE Order_Date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+_RECORD_COLUMNS = ", ".join(_NAMES)
+
+# Distinct parsed records with the earliest landing time of the lines giving them.
+STREAM_INGEST_EXPORTS_SQL = f"""
+SELECT {_RECORD_COLUMNS}, min(landed_at) AS first_landed_at
+FROM (SELECT {_TYPED}, landed_at FROM ({CLASSIFIED_EXPORT_LINES_SQL}) WHERE kind = 'data')
+GROUP BY ALL
+"""
+
+STREAM_MONTHLY_SALES_SQL = f"""
+WITH r AS (SELECT DISTINCT {_RECORD_COLUMNS}
+           FROM (SELECT {_TYPED} FROM ({CLASSIFIED_EXPORT_LINES_SQL}) WHERE kind = 'data')),
+d AS (SELECT *, CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END AS od FROM r)
+SELECT CAST(year(od) AS INTEGER) AS Year, CAST(month(od) AS INTEGER) AS Month,
+       count(*)::BIGINT AS lines, CAST(sum(CAST(sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
+FROM d WHERE od IS NOT NULL AND sales IS NOT NULL AND NOT isnan(sales)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+# The cleaned sales table built from the landed CSV lines.
+CSV_TO_CLEAN_SALES_SQL = f"""
+WITH retail_lines AS (SELECT {_RECORD_COLUMNS} FROM ({PARSE_CSV_EXPORTS_SQL}))
+SELECT * FROM ({CLEAN_SALES_SQL})
+"""

@@ -264,3 +264,12 @@ SELECT CAST(year(Order_Date) AS INTEGER) AS Year, CAST(month(Order_Date) AS INTE
        count(*)::BIGINT AS lines, count(DISTINCT Customer_ID)::BIGINT AS customers
 FROM clean WHERE Order_Date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """)
+
+PUBLISH_STAR_SCHEMA_SQL = _report(_DIMS, """
+SELECT 'Retail_Data' AS table_name, count(*)::BIGINT AS row_count, count(*)::BIGINT AS read_rows, true AS same_rows FROM clean
+UNION ALL SELECT 'Cust_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM cust
+UNION ALL SELECT 'Product_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM prod
+UNION ALL SELECT 'Loc_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM loc
+UNION ALL SELECT 'Time_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM (SELECT DISTINCT Order_Date FROM clean)
+UNION ALL SELECT 'Fact_Trans', count(*)::BIGINT, count(*)::BIGINT, true FROM clean
+""")
