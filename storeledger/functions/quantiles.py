@@ -2,18 +2,20 @@
 
 ``percentile_disc`` and ``percentile`` merge every distinct value of a
 column into a single task, which breaks on wide-valued columns at scale.
-Here each target rank is found in three distributed passes:
+Here each target rank is found with distributed passes only:
 
 1. one aggregate gives the count ``n`` and ``percentile_approx`` values just
-   below and above each wanted probability (rank error at most ``n/accuracy``);
-2. one aggregate counts the values below each bracket and inside it, which
-   proves the target rank lies inside (otherwise the bracket is widened);
-3. the values inside a bracket are grouped and counted, and only these
-   (value, count) pairs, at most ``max_candidates`` of them, reach the driver.
-
-A bracket that still holds too many values is narrowed again with a fresh
-``percentile_approx`` over just that bracket, so the driver never receives more
-than ``max_candidates`` rows whatever the size of the input.
+   below and above each wanted probability (rank error at most ``n/accuracy``),
+   a bracket that holds the target rank;
+2. one grouped pass counts, per bracket, the values below it and each
+   distinct value inside it; only these (value, count) pairs, a bounded
+   number, reach the driver, which reads the exact value at the rank.
+
+When the input is so large that a bracket would hold more than
+``max_candidates`` values, or the approximation missed, :func:`select_ranks`
+first proves which bracket holds the rank and narrows it with a fresh
+``percentile_approx`` over just that bracket, round after round, so the driver
+never receives more than ``max_candidates`` rows whatever the input size.
 """
 
 from __future__ import annotations
@@ -103,7 +105,6 @@ def select_ranks(
         else:
             pending.append(_Target(column, k, -math.inf, math.inf))
     v = F.col(column)
-    widen = 1
     for _ in range(_MAX_ROUNDS):
         if not pending:
             break
@@ -153,7 +154,6 @@ def select_ranks(
                 nxt.append(_Target(column, t.rank, max(lo, t.lo), min(hi, t.hi)))
         # A bracket that missed its rank falls back to the whole range.
         if retry:
-            widen *= 4
             for t in retry:
                 nxt.append(_Target(column, t.rank, -math.inf, math.inf))
         pending = nxt
@@ -162,6 +162,47 @@ def select_ranks(
     return result
 
 
+def _resolve_in_one_pass(df: DataFrame, targets: list[tuple[str, int, float, float]],
+                         max_candidates: int) -> dict[int, float]:
+    """Resolve ranks inside their brackets with one grouped pass; returns ``{target: value}``.
+
+    Each row contributes, per target, either a "below the bracket" marker or
+    its value when it lies inside the bracket. Grouping by (target, value)
+    yields the count below each bracket and the distinct candidates with their
+    counts. The result is capped, so a bracket wider than expected never floods
+    the driver: a target that cannot be resolved from what came back is left
+    to the narrowing search.
+    """
+    parts = []
+    for i, (column, _, lo, hi) in enumerate(targets):
+        v = valid_value(df, column)
+        key = F.when(v < F.lit(lo), F.lit(-math.inf)).when(v <= F.lit(hi), v)
+        parts.append(F.struct(F.lit(i).alias("t"), key.alias("k")))
+    cap = len(targets) * (max_candidates + 1)
+    rows = (df.select(F.explode(F.array(*parts)).alias("e")).select("e.t", "e.k")
+              .where(F.col("k").isNotNull()).groupBy("t", "k").count().limit(cap + 1).collect())
+    if len(rows) > cap:
+        return {}
+    by_target: dict[int, list[tuple[float, int]]] = {}
+    for r in rows:
+        by_target.setdefault(r["t"], []).append((r["k"], r["count"]))
+    out = {}
+    for i, (_, k, _, _) in enumerate(targets):
+        pairs = sorted(by_target.get(i, []))
+        below = sum(cnt for value, cnt in pairs if value == -math.inf)
+        if below >= k:
+            continue
+        seen = below
+        for value, cnt in pairs:
+            if value == -math.inf:
+                continue
+            seen += cnt
+            if seen >= k:
+                out[i] = value
+                break
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     spec: dict[str, list[float]],
@@ -189,6 +230,7 @@ def exact_quantiles(
         aggs.append(F.percentile_approx(vv, probs, accuracy).alias(f"a{i}"))
     row = df.agg(*aggs).first()
     out: dict[str, tuple[int, dict[float, float | None]]] = {}
+    pending: dict[str, tuple] = {}
     for i, c in enumerate(cols):
         n = row[f"n{i}"]
         if n == 0:
@@ -211,10 +253,19 @@ def exact_quantiles(
             for k in ks:
                 brackets[k] = (lo_v, hi_v)
         ranks = sorted({k for w in wanted.values() for k in w[:2] if isinstance(k, int)})
-        vals = select_ranks(
-            df.select(valid_value(df, c).alias(c)).where(F.col(c).isNotNull()),
-            c, n, ranks, accuracy, max_candidates, brackets,
-        )
+        pending[c] = (n, ranks, brackets, wanted)
+    # One pass resolves every bracket small enough to list; the rest are narrowed.
+    quick = [(c, k, *pending[c][2][k]) for c in pending for k in pending[c][1]
+             if pending[c][0] * 2 * delta <= max_candidates / 2]
+    found = _resolve_in_one_pass(df, quick, max_candidates) if quick else {}
+    for c, (n, ranks, brackets, wanted) in pending.items():
+        vals = {k: found[i] for i, (cc, k, _, _) in enumerate(quick) if cc == c and i in found}
+        missing = [k for k in ranks if k not in vals]
+        if missing:
+            vals.update(select_ranks(
+                df.select(valid_value(df, c).alias(c)).where(F.col(c).isNotNull()),
+                c, n, missing, accuracy, max_candidates, brackets,
+            ))
         res = {}
         for p, w in wanted.items():
             if interpolate:
