@@ -99,6 +99,30 @@ WHERE ship_date IS NOT NULL AND NOT coalesce(regexp_full_match(ship_date, '[0-9]
       AND try_strptime(ship_date, '%d/%m/%Y') IS NOT NULL, false)
 """
 
+# NULLs per column of the deduplicated, parsed lines (NaN is not NULL).
+NULL_COUNTS_SQL = f"""
+SELECT
+  count(*) FILTER (WHERE "Row_ID" IS NULL)::BIGINT AS "Row_ID",
+  count(*) FILTER (WHERE "Order_ID" IS NULL)::BIGINT AS "Order_ID",
+  count(*) FILTER (WHERE "Order_Date" IS NULL)::BIGINT AS "Order_Date",
+  count(*) FILTER (WHERE "Ship_Date" IS NULL)::BIGINT AS "Ship_Date",
+  count(*) FILTER (WHERE "Ship_Mode" IS NULL)::BIGINT AS "Ship_Mode",
+  count(*) FILTER (WHERE "Customer_ID" IS NULL)::BIGINT AS "Customer_ID",
+  count(*) FILTER (WHERE "Customer_Name" IS NULL)::BIGINT AS "Customer_Name",
+  count(*) FILTER (WHERE "Segment" IS NULL)::BIGINT AS "Segment",
+  count(*) FILTER (WHERE "Country" IS NULL)::BIGINT AS "Country",
+  count(*) FILTER (WHERE "City" IS NULL)::BIGINT AS "City",
+  count(*) FILTER (WHERE "State" IS NULL)::BIGINT AS "State",
+  count(*) FILTER (WHERE "Postal_Code" IS NULL)::BIGINT AS "Postal_Code",
+  count(*) FILTER (WHERE "Region" IS NULL)::BIGINT AS "Region",
+  count(*) FILTER (WHERE "Product_ID" IS NULL)::BIGINT AS "Product_ID",
+  count(*) FILTER (WHERE "Category" IS NULL)::BIGINT AS "Category",
+  count(*) FILTER (WHERE "Sub-Category" IS NULL)::BIGINT AS "Sub-Category",
+  count(*) FILTER (WHERE "Product_Name" IS NULL)::BIGINT AS "Product_Name",
+  count(*) FILTER (WHERE "Sales" IS NULL)::BIGINT AS "Sales"
+FROM ({PARSED_LINES_SQL})
+"""
+
 CUSTOMER_DIM_SQL = _with_clean("SELECT DISTINCT Customer_ID, Customer_Name, Segment FROM clean")
 
 PRODUCT_DIM_SQL = _with_clean(
