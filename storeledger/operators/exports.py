@@ -45,18 +45,47 @@ def prepared_text(text: Column) -> Column:
 def _unquote(field: Column) -> Column:
     quoted_body = F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"', 1)
     after_quote = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*)\z', 1)
-    value = F.when(field.startswith('"'),
-                   F.concat(F.replace(quoted_body, F.lit('""'), F.lit('"')), after_quote)
-                   ).otherwise(field)
+    return F.when(field.startswith('"'),
+                  F.concat(F.replace(quoted_body, F.lit('""'), F.lit('"')), after_quote)
+                  ).otherwise(field)
+
+
+def _empty_to_null(value: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator, an optimizer barrier.
+
+    Filters and projections above see plain attributes, so Catalyst cannot
+    inline (and so repeat) an expensive expression into every place that uses
+    it, such as a filter pushed below the projection.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound; a small export table stored as one file would
+    otherwise be parsed by a single task. Large inputs already have many
+    splits and are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def classify_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``_kind`` (header, empty, data or malformed), ``_reason`` and the parsed fields."""
-    t = prepared_text(F.col(text_col))
-    fields = F.regexp_extract_all(F.concat(t, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    df = lines.withColumn("_t", t).withColumn(
-        "_fields", F.transform(fields, _unquote))
+    df = _computed_once(spread(lines), _t=prepared_text(F.col(text_col)))
+    t = F.col("_t")
+    raw = F.regexp_extract_all(F.concat(t, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    df = _computed_once(df, _fields=F.transform(F.transform(raw, _unquote), _empty_to_null),
+                        _closed=t.rlike(_CLOSED_LINE))
     f = F.col("_fields")
 
     def field(i: int) -> Column:
@@ -67,18 +96,19 @@ def classify_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     postal_ok = postal.isNull() | (postal.rlike(_INTEGER)
                                   & F.expr("try_cast(element_at(_fields, 12) AS INT)").isNotNull())
     sales_ok = sales.isNull() | (sales == "NaN") | sales.rlike(_NUMBER)
-    closed = F.col("_t").rlike(_CLOSED_LINE)
-    kind = (F.when(F.col("_t") == "", F.lit("empty"))
-             .when(F.col("_t") == EXPORT_HEADER_LINE, F.lit("header"))
+    closed = F.col("_closed")
+    kind = (F.when(t == "", F.lit("empty"))
+             .when(t == EXPORT_HEADER_LINE, F.lit("header"))
              .when(~closed, F.lit("malformed"))
              .when(F.size(f) != FIELD_COUNT, F.lit("malformed"))
              .when(~(row_id_ok & postal_ok & sales_ok), F.lit("malformed"))
              .otherwise(F.lit("data")))
-    reason = (F.when(kind != "malformed", F.lit(None).cast("string"))
+    df = _computed_once(df, _kind=kind)
+    reason = (F.when(F.col("_kind") != "malformed", F.lit(None).cast("string"))
                .when(~closed, F.lit("unclosed_quote"))
                .when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
                .otherwise(F.lit("bad_value")))
-    return df.withColumn("_kind", kind).withColumn("_reason", reason)
+    return df.withColumn("_reason", reason).drop("_closed")
 
 
 def typed_fields() -> list[Column]:

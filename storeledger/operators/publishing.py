@@ -59,13 +59,17 @@ def serving_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def same_rows(written: DataFrame, read_back: DataFrame) -> bool:
-    """True when both hold the same multiset of rows under the same column names and types."""
+def same_rows(written: DataFrame, read_back: DataFrame, written_rows: int, read_rows: int) -> bool:
+    """True when both hold the same multiset of rows under the same column names and types.
+
+    With equal row counts, an empty multiset difference in one direction
+    proves equality, so a single ``exceptAll`` shuffle suffices.
+    """
     left = [(f.name, f.dataType) for f in written.schema.fields]
     right = [(f.name, f.dataType) for f in read_back.schema.fields]
-    if left != right:
+    if left != right or written_rows != read_rows:
         return False
-    return written.exceptAll(read_back).isEmpty() and read_back.exceptAll(written).isEmpty()
+    return written.exceptAll(read_back).isEmpty()
 
 
 def publish_star(clean: DataFrame, store) -> DataFrame:
@@ -80,7 +84,8 @@ def publish_star(clean: DataFrame, store) -> DataFrame:
     for name, df in serving_tables(clean).items():
         store.write(name, df)
         back = store.read(name)
-        rows.append((name, df.count(), back.count(), same_rows(df, back)))
+        written_rows, read_rows = df.count(), back.count()
+        rows.append((name, written_rows, read_rows, same_rows(df, back, written_rows, read_rows)))
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, read_rows bigint, same_rows boolean"
     ).orderBy(F.array_position(F.array(*[F.lit(t) for t in SERVING_TABLES]), F.col("table_name")))
