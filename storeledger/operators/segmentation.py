@@ -108,6 +108,28 @@ def _nearest(centres: dict[int, tuple[float, float, float]], cols=Z_COLUMNS):
     return (F.least(*dists) if len(dists) > 1 else dists[0]).getField("id")
 
 
+def _cluster_means(data: DataFrame, centres: dict[int, tuple[float, float, float]]):
+    """One Lloyd step: sizes and z-means of the groups nearest to each centre.
+
+    With k centres this is a single global aggregate of k conditional counts
+    and 3k conditional sums, merged from one partial row per task: no shuffle.
+    """
+    labelled = data.select(_nearest(centres).alias("_seg"), *Z_COLUMNS)
+    aggs = []
+    for cid in centres:
+        member = F.col("_seg") == F.lit(cid)
+        aggs.append(F.count_if(member).alias(f"n{cid}"))
+        aggs += [F.sum(F.when(member, F.col(c))).alias(f"s{cid}_{j}") for j, c in enumerate(Z_COLUMNS)]
+    row = labelled.agg(*aggs).first()
+    means, counts = {}, {}
+    for cid in centres:
+        n = row[f"n{cid}"]
+        if n:
+            counts[cid] = int(n)
+            means[cid] = tuple(row[f"s{cid}_{j}"] / n for j in range(len(Z_COLUMNS)))
+    return means, counts
+
+
 @dataclass
 class Clustering:
     centres: dict[int, tuple[float, float, float]]
@@ -116,12 +138,17 @@ class Clustering:
 
 
 def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
-                 tol: float = 1e-4, partitions: int = 8, polish_rounds: int = 50) -> Clustering:
+                 tol: float = 1e-4, partitions: int | None = None,
+                 polish_rounds: int = 100) -> Clustering:
     """Fit k-means on the z-score columns of ``z`` and bring it to a fixed point.
 
-    The input is laid out in a fixed number of partitions, sorted within each,
-    so that a given input gives the same model from run to run.
+    The input is hash-partitioned on the customer id into ``partitions``
+    partitions (by default the session's shuffle partition count) and sorted
+    within each, so a given input and configuration give the same model from
+    run to run.
     """
+    if partitions is None:
+        partitions = int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = z.repartition(partitions, "Customer_ID").sortWithinPartitions("Customer_ID")
     data = assemble_features(laid_out, Z_COLUMNS, "_zvec").persist()
     try:
@@ -131,12 +158,7 @@ def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
         counts: dict[int, int] = {}
         rounds = 0
         for rounds in range(1, polish_rounds + 1):
-            seg = _nearest(centres)
-            rows = (data.select(seg.alias("_seg"), *Z_COLUMNS).groupBy("_seg")
-                        .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in Z_COLUMNS])
-                        .collect())
-            new = {r["_seg"]: tuple(float(r[c]) for c in Z_COLUMNS) for r in rows}
-            counts = {r["_seg"]: int(r["_n"]) for r in rows}
+            new, counts = _cluster_means(data, centres)
             stable = set(new) == set(centres) and all(
                 abs(a - b) <= 1e-12 * max(1.0, abs(b))
                 for cid in new for a, b in zip(new[cid], centres[cid]))

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Working tables made by this process, per Spark application.
+_MADE: dict[str, list[str]] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; an error if none is set."""
@@ -29,7 +32,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path for a working table of this run."""
-    return f"{shared_dir(spark)}/storeledger/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/storeledger/{label}-{uuid.uuid4().hex}"
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -38,3 +43,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def drop_working_tables(spark: SparkSession) -> int:
+    """Delete the working tables this process made for this application; returns how many.
+
+    Only paths handed out by :func:`scratch_path` in this run are removed, and
+    only once no DataFrame still reading them is needed.
+    """
+    made = _MADE.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for p in made:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
