@@ -32,4 +32,4 @@ def to_double(column: Column) -> Column:
 def exact_mean(column: Column | str) -> Column:
     """Mean as (exact decimal sum) / count, rounded once to a double."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast(WIDE_AMOUNT)).cast(T.DoubleType()) / F.count(c)
+    return F.try_divide(F.sum(c.cast(WIDE_AMOUNT)).cast(T.DoubleType()), F.count(c))

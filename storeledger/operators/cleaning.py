@@ -69,19 +69,15 @@ def date_parse_failures(deduped_raw: DataFrame, fmt: str = DAY_FIRST) -> DataFra
     """Date texts that strict parsing turns into NULL, one row per (line, column).
 
     Input is the deduplicated line table with its raw names; NULL texts are
-    not failures.
+    not failures. Both date columns are examined in one pass over the lines.
     """
     df = normalize_columns(deduped_raw)
-    parts = []
-    for c in DATE_COLUMNS:
-        parts.append(
-            df.where(F.col(c).isNotNull() & strict_date(c, fmt).isNull())
-            .select(F.col("Row_ID"), F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in DATE_COLUMNS
+    ])).alias("_d")
+    return (df.select(F.col("Row_ID"), pairs)
+              .select("Row_ID", "_d.column_name", "_d.raw_value")
+              .where(F.col("raw_value").isNotNull() & strict_date("raw_value", fmt).isNull()))
 
 
 @dataclass(frozen=True)

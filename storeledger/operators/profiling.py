@@ -48,7 +48,7 @@ def describe_numeric(df: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
         v = valid_value(df, c)
         aggs += [
             F.count(v).alias(f"n{i}"),
-            (F.sum(v.cast("decimal(38,4)")).cast("double") / F.count(v)).alias(f"mean{i}"),
+            F.try_divide(F.sum(v.cast("decimal(38,4)")).cast("double"), F.count(v)).alias(f"mean{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),

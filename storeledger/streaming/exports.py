@@ -9,8 +9,9 @@ Two streaming jobs are provided:
   optionally, running month totals. Each micro-batch is parsed, its
   malformed lines set aside, its records reduced to one row per distinct
   record with the earliest landing time, compared with the records already
-  stored (on all 18 columns, NULL equal to NULL, NaN equal to NaN) and only
-  new ones appended. Every write of batch ``N`` goes to partitions
+  stored (on all 18 columns, NULL equal to NULL, NaN equal to NaN; earlier
+  batches are probed on a record-hash column first, so a batch reads one
+  narrow column of the history, not all of it) and only new ones appended. Every write of batch ``N`` goes to partitions
   ``_batch=N`` replaced by dynamic overwrite, so a batch replayed after a
   restart rewrites exactly what it wrote before: nothing is lost or doubled.
 * :func:`start_late_line_counts` counts, per landing day, lines whose order
@@ -31,6 +32,7 @@ from storeledger.functions.money import amount
 from storeledger.operators.exports import classify_lines, typed_fields
 
 BATCH = "_batch"
+KEY = "_record_key"
 
 
 def export_line_stream(spark: SparkSession, landing_path: str,
@@ -65,6 +67,16 @@ def _same_record(left: DataFrame, right: DataFrame):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in RAW_COLUMNS])
 
 
+def record_key():
+    """64-bit hash of a record (``-0.0`` folded into ``0.0``), a pre-filter for equality.
+
+    Equal records always share a key; different records rarely do, and such a
+    collision only sends them to the exact comparison.
+    """
+    cols = [F.col(c) + F.lit(0.0) if c == "sales" else F.col(c) for c in RAW_COLUMNS]
+    return F.xxhash64(*cols)
+
+
 class ExportIngest:
     """Per-batch logic of the export ingestion stream (usable on static batches too)."""
 
@@ -77,6 +89,7 @@ class ExportIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = classify_lines(batch).persist()
+        held = [lines]
         try:
             malformed = lines.where(F.col("_kind") == "malformed").select(
                 "line_id", "file_name", "line_number", F.col("_reason").alias("reason"), "text",
@@ -85,20 +98,39 @@ class ExportIngest:
             records = (lines.where(F.col("_kind") == "data")
                             .select(*typed_fields(), "landed_at")
                             .groupBy(*RAW_COLUMNS)
-                            .agg(F.min("landed_at").alias("first_landed_at")))
+                            .agg(F.min("landed_at").alias("first_landed_at"))
+                            .withColumn(KEY, record_key()))
             stored = _read_if_exists(self.spark, self.table_path)
             if stored is not None:
-                earlier = stored.where(F.col(BATCH) < batch_id).select(*RAW_COLUMNS)
-                records = records.join(earlier, _same_record(records, earlier), "left_anti")
+                records = self._not_seen_before(records.persist(), stored, batch_id, held)
             new = records.persist()
-            try:
-                _write_batch(new, self.table_path, batch_id)
-                if self.monthly_path:
-                    self._update_months(new, batch_id)
-            finally:
-                new.unpersist()
+            held.append(new)
+            _write_batch(new, self.table_path, batch_id)
+            if self.monthly_path:
+                self._update_months(new, batch_id)
         finally:
-            lines.unpersist()
+            for df in held:
+                df.unpersist()
+
+    @staticmethod
+    def _not_seen_before(records: DataFrame, stored: DataFrame, batch_id: int,
+                         held: list[DataFrame]) -> DataFrame:
+        """Records of this batch absent from earlier batches (exact, NULL = NULL, NaN = NaN).
+
+        Earlier batches are first probed on the key column alone, a narrow
+        columnar scan; only records whose key was seen before are compared
+        field by field with the earlier rows carrying that key.
+        """
+        earlier = stored.where(F.col(BATCH) < batch_id)
+        seen = (earlier.select(KEY).join(records.select(KEY), KEY, "left_semi")
+                       .distinct().persist())
+        held += [records, seen]
+        fresh = records.join(seen, KEY, "left_anti")
+        if seen.isEmpty():
+            return fresh
+        again = records.join(seen, KEY, "left_semi")
+        prior = earlier.join(seen, KEY, "left_semi").select(*RAW_COLUMNS)
+        return fresh.unionByName(again.join(prior, _same_record(again, prior), "left_anti"))
 
     def _update_months(self, new: DataFrame, batch_id: int) -> None:
         d = strict_date("order_date")
@@ -132,7 +164,7 @@ def start_export_ingest(spark: SparkSession, landing_path: str, table_path: str,
 
 def ingested_records(spark: SparkSession, table_path: str) -> DataFrame:
     """The distinct records ingested so far, with their first landing time."""
-    return spark.read.parquet(table_path).drop(BATCH)
+    return spark.read.parquet(table_path).drop(BATCH, KEY)
 
 
 def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
