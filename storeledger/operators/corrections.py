@@ -88,19 +88,45 @@ def orphan_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class LineTable:
-    """A stored, bucketed Parquet line table that correction batches update in place."""
+    """A stored, bucketed Parquet line table that correction batches update in place.
 
-    def __init__(self, spark: SparkSession, path: str, quarantine_path: str, buckets: int = 16):
+    The number of buckets is fixed when the table is created: by default one
+    bucket per ``target_bucket_bytes`` of the optimizer's size estimate of the
+    lines (at least ``min_buckets``), so a batch of changes rewrites only the
+    buckets its row ids fall in, each of a bounded size. The count is kept in
+    a hidden ``_layout`` entry of the table folder, which table reads skip.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, quarantine_path: str,
+                 buckets: int | None = None, target_bucket_bytes: int = 256 << 20,
+                 min_buckets: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.quarantine_path = quarantine_path.rstrip("/")
         self.buckets = buckets
+        self.target_bucket_bytes = target_bucket_bytes
+        self.min_buckets = min_buckets
+
+    @property
+    def _layout_path(self) -> str:
+        return f"{self.path}/_layout"
+
+    def _bucket_count(self) -> int:
+        if self.buckets is None:
+            self.buckets = int(self.spark.read.parquet(self._layout_path).first()["buckets"])
+        return self.buckets
 
     def _bucket(self, col: str = "row_id") -> Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self._bucket_count())).cast("int")
+
+    def _sized_buckets(self, lines: DataFrame) -> int:
+        size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return max(self.min_buckets, -(-size // self.target_bucket_bytes))
 
     def create(self, lines: DataFrame) -> None:
         """Replace the table with ``lines`` (the 18 line columns), with no changes applied."""
+        if self.buckets is None:
+            self.buckets = self._sized_buckets(lines)
         vtype = "struct<changed_at:timestamp_ntz,change_id:bigint>"
         (lines.select(*RAW_COLUMNS)
               .withColumns({SALES_VERSION: F.lit(None).cast(vtype),
@@ -109,6 +135,8 @@ class LineTable:
                             BUCKET: self._bucket()})
               .repartition(BUCKET)
               .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
+        (self.spark.createDataFrame([(self.buckets,)], "buckets int")
+             .write.mode("overwrite").parquet(self._layout_path))
 
     def stored(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -131,7 +159,7 @@ class LineTable:
         raw = changes.select("change_id", "row_id", "change_type", "sales", "postal_code",
                              "changed_at", "source")
         summary = summarize_changes(raw).withColumn(BUCKET, self._bucket())
-        # At most ``buckets`` values: the partitions this batch can touch.
+        # At most one value per bucket: the partitions this batch can touch.
         touched = [r[0] for r in raw.select(self._bucket().alias(BUCKET)).distinct().collect()]
         if not touched:
             return

@@ -19,6 +19,8 @@ from storeledger.operators import cleaning, exports, profiling, publishing, repo
 from storeledger.sources.files import read_parquet, write_parquet
 from storeledger.sources.scratch import scratch_path
 from storeledger.sources.tables import read_table
+from storeledger.streaming.exports import KEY as RECORD_KEY
+from storeledger.streaming.exports import record_key
 
 
 def cleaning_job(raw: DataFrame, cleaned_path: str) -> None:
@@ -90,42 +92,55 @@ def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path:
                        log_path: str) -> int:
     """Load the export files not yet in the load log into the line table; returns files added.
 
-    The line table holds distinct, parsed lines under the cleaned names
-    (dates parsed); imputation and outlier fences depend on the whole table
-    and are applied when it is read (:func:`cleaned_line_table`). Records are
-    compared with the table before they are appended, so loading a file twice,
-    or a re-delivered copy of it, adds nothing; and a run that stops after the
-    append but before the log is written is repaired by the next run.
+    The line table holds distinct parsed records with the 18 line-table
+    columns (dates still text), like ``retail_lines``; cleaning depends on
+    whole-table statistics and is applied when the table is read
+    (:func:`cleaned_line_table`). New records are probed against the table on
+    a record-hash column first and compared field by field only where a hash
+    matches, so loading a file twice, or a re-delivered copy, adds nothing,
+    and a run that stops after the append but before the log is written is
+    repaired by the next run.
     """
     files = export_lines.select("file_name").distinct()
     if _exists(spark, log_path):
         files = files.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
     new_files = files.persist()
+    held = [new_files]
     try:
         if new_files.isEmpty():
             return 0
         lines = export_lines.join(new_files, "file_name", "left_semi")
-        records = exports.parse_export_lines(lines).select(*RAW_COLUMNS)
-        parsed = cleaning.parse_dates(cleaning.normalize_columns(records.dropDuplicates()))
+        records = (exports.parse_export_lines(lines).select(*RAW_COLUMNS).dropDuplicates()
+                          .withColumn(RECORD_KEY, record_key()))
         if _exists(spark, table_path):
             stored = spark.read.parquet(table_path)
-            cond = None
-            for c in parsed.columns:
-                e = parsed[f"`{c}`"].eqNullSafe(stored[f"`{c}`"])
-                cond = e if cond is None else cond & e
-            parsed = parsed.join(stored, cond, "left_anti")
+            records = records.persist()
+            seen = (stored.select(RECORD_KEY).join(records.select(RECORD_KEY), RECORD_KEY, "left_semi")
+                          .distinct().persist())
+            held += [records, seen]
+            fresh = records.join(seen, RECORD_KEY, "left_anti")
+            if not seen.isEmpty():
+                again = records.join(seen, RECORD_KEY, "left_semi")
+                prior = stored.join(seen, RECORD_KEY, "left_semi").select(*RAW_COLUMNS)
+                cond = None
+                for c in RAW_COLUMNS:
+                    e = again[c].eqNullSafe(prior[c])
+                    cond = e if cond is None else cond & e
+                fresh = fresh.unionByName(again.join(prior, cond, "left_anti"))
+            records = fresh
         staged = scratch_path(spark, "export-append")
-        parsed.write.parquet(staged)
+        records.write.parquet(staged)
         spark.read.parquet(staged).write.mode("append").parquet(table_path)
-        log = (export_lines.join(new_files, "file_name", "left_semi").groupBy("file_name")
-                           .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
-                           .withColumn("loaded_at", F.current_timestamp()))
+        log = (lines.groupBy("file_name")
+                    .agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
+                    .withColumn("loaded_at", F.current_timestamp()))
         log.write.mode("append").parquet(log_path)
         return new_files.count()
     finally:
-        new_files.unpersist()
+        for df in held:
+            df.unpersist()
 
 
 def cleaned_line_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The line table with median imputation and outlier removal applied."""
-    return cleaning.clean_from_deduplicated(spark.read.parquet(table_path))
+    """The line table cleaned as the sales lines are (dates parsed, postal codes filled, fences)."""
+    return cleaning.clean_sales(spark.read.parquet(table_path).select(*RAW_COLUMNS))

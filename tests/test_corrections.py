@@ -85,3 +85,13 @@ def test_stored_table_any_batch_order_and_replay(spark, lines):
     table.merge(spark.createDataFrame(CHANGES, CHANGE_SCHEMA), 3)
     assert as_map(table.current()) == expected()
     assert [r.change_id for r in table.quarantine().collect()] == [9]
+
+
+def test_reopened_table_keeps_its_bucket_layout(spark, lines):
+    table = _table(spark)
+    table.create(lines)
+    again = LineTable(spark, table.path, table.quarantine_path)
+    again.merge(spark.createDataFrame(CHANGES, CHANGE_SCHEMA), 0)
+    assert again.buckets == 4
+    assert as_map(again.current()) == expected()
+    assert table.stored().columns[-1] == "_bucket"
