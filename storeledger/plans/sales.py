@@ -7,9 +7,8 @@ and returns a DataFrame; nothing is collected except bounded statistics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storeledger.operators import cleaning, reports, star
+from storeledger.operators import cleaning, history, reports, segmentation, sketches, star
 from storeledger.sources.tables import read_table
 
 
@@ -153,15 +152,27 @@ def report_join_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    from storeledger.operators.sketches import approx_quantiles
     deduped = cleaning.drop_duplicates(raw_lines(spark, folder))
-    return approx_quantiles(deduped, "sales")
+    return sketches.approx_quantiles(deduped, "sales")
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    from storeledger.operators.sketches import approx_distinct_per_month
-    return approx_distinct_per_month(cleaned(spark, folder))
+    return sketches.approx_distinct_per_month(cleaned(spark, folder))
 
 
 def reference_date(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaned(spark, folder).agg(F.max("Order_Date").alias("ref_date"))
+    return segmentation.reference_date(cleaned(spark, folder))
+
+
+# Dated views
+
+def product_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_dim_history(cleaned(spark, folder))
+
+
+def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    return history.ship_delay_by_mode(cleaned(spark, folder))
+
+
+def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return history.returns_by_category(cleaned(spark, folder))

@@ -297,3 +297,33 @@ UNION ALL SELECT 'Loc_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM loc
 UNION ALL SELECT 'Time_Dim', count(*)::BIGINT, count(*)::BIGINT, true FROM (SELECT DISTINCT Order_Date FROM clean)
 UNION ALL SELECT 'Fact_Trans', count(*)::BIGINT, count(*)::BIGINT, true FROM clean
 """)
+
+PRODUCT_DIM_HISTORY_SQL = _with_clean("""
+SELECT Product_ID, Product_Name, Category, "Sub-Category", valid_from,
+  CASE WHEN nxt IS NOT NULL THEN CAST(nxt - INTERVAL 1 DAY AS DATE) END AS valid_to,
+  last_seen, lines, CAST(version AS INTEGER) AS version
+FROM (SELECT *, lead(valid_from) OVER w AS nxt, row_number() OVER w AS version
+      FROM (SELECT Product_ID, Product_Name, Category, "Sub-Category", min(Order_Date) AS valid_from,
+                   max(Order_Date) AS last_seen, count(*)::BIGINT AS lines
+            FROM clean WHERE Product_ID IS NOT NULL AND Order_Date IS NOT NULL GROUP BY ALL)
+      WINDOW w AS (PARTITION BY Product_ID ORDER BY valid_from, Product_Name ASC NULLS FIRST,
+                   Category ASC NULLS FIRST, "Sub-Category" ASC NULLS FIRST))
+""")
+
+SHIP_DELAY_BY_MODE_SQL = _with_clean("""
+SELECT Ship_Mode, count(*)::BIGINT AS lines,
+  CAST(sum(date_diff('day', Order_Date, Ship_Date)) AS DOUBLE) / count(*) AS avg_delay_days,
+  CAST(min(date_diff('day', Order_Date, Ship_Date)) AS INTEGER) AS min_delay_days,
+  CAST(max(date_diff('day', Order_Date, Ship_Date)) AS INTEGER) AS max_delay_days,
+  count(*) FILTER (WHERE Ship_Date < Order_Date)::BIGINT AS shipped_before_order
+FROM clean WHERE Order_Date IS NOT NULL AND Ship_Date IS NOT NULL
+GROUP BY Ship_Mode ORDER BY Ship_Mode NULLS FIRST
+""")
+
+RETURNS_BY_CATEGORY_SQL = _with_clean("""
+SELECT Category, count(*) FILTER (WHERE Sales < 0)::BIGINT AS return_lines,
+  CAST(coalesce(sum(CAST(Sales AS DECIMAL(18,4))) FILTER (WHERE Sales < 0), 0) AS DOUBLE) AS returned_sales,
+  count(*)::BIGINT AS lines,
+  CAST(count(*) FILTER (WHERE Sales < 0) AS DOUBLE) / count(*) AS return_share
+FROM clean GROUP BY Category ORDER BY Category NULLS FIRST
+""")

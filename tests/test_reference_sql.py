@@ -41,6 +41,9 @@ PAIRS = [
     (sales.best_sellers_per_category, sales_sql.BEST_SELLERS_PER_CATEGORY_SQL),
     (sales.report_join_totals, sales_sql.REPORT_JOIN_TOTALS_SQL),
     (sales.reference_date, sales_sql.REFERENCE_DATE_SQL),
+    (sales.product_dim_history, sales_sql.PRODUCT_DIM_HISTORY_SQL),
+    (sales.ship_delay_by_mode, sales_sql.SHIP_DELAY_BY_MODE_SQL),
+    (sales.returns_by_category, sales_sql.RETURNS_BY_CATEGORY_SQL),
     (analysis.column_info, analysis_sql.COLUMN_INFO_SQL),
     (analysis.describe_numeric, analysis_sql.DESCRIBE_NUMERIC_SQL),
     (analysis.describe_categorical, analysis_sql.DESCRIBE_CATEGORICAL_SQL),
