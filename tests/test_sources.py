@@ -49,3 +49,12 @@ def test_top_rows_break_ties_by_keys(spark):
     df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", 9.0), (None, 5.0)], "k string, v double")
     got = reports.top_rows(df, 3, [F.desc("v"), F.asc_nulls_first("k")]).collect()
     assert [(r["rank"], r.k) for r in got] == [(1, "c"), (2, None), (3, "a")]
+
+
+def test_cluster_settings_scale_with_input():
+    from storeledger.sources.settings import cluster_settings
+    small = cluster_settings(1 << 30, 16)
+    big = cluster_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "32"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
