@@ -203,12 +203,30 @@ def _resolve_in_one_pass(df: DataFrame, targets: list[tuple[str, int, float, flo
     return out
 
 
+def first_pass_aggregates(df: DataFrame, spec: dict[str, list[float]],
+                          accuracy: int = DEFAULT_ACCURACY) -> list[Column]:
+    """The aggregates of the first quantile pass: counts and approximate brackets.
+
+    They can be computed on their own or observed while ``df`` is written
+    (``DataFrame.observe``), so the bracket search costs no extra scan.
+    """
+    delta = 3.0 / accuracy
+    aggs = []
+    for i, c in enumerate(spec):
+        vv = valid_value(df, c)
+        probs = sorted({min(1.0, max(0.0, p + d)) for p in spec[c] for d in (-delta, delta)})
+        aggs.append(F.count(vv).alias(f"n{i}"))
+        aggs.append(F.percentile_approx(vv, probs, accuracy).alias(f"a{i}"))
+    return aggs
+
+
 def exact_quantiles(
     df: DataFrame,
     spec: dict[str, list[float]],
     interpolate: bool = False,
     accuracy: int = DEFAULT_ACCURACY,
     max_candidates: int = DEFAULT_MAX_CANDIDATES,
+    first_pass: dict | None = None,
 ) -> dict[str, tuple[int, dict[float, float | None]]]:
     """Exact quantiles of several columns; NULL and NaN are skipped.
 
@@ -216,19 +234,16 @@ def exact_quantiles(
     ``ceil(p * n)`` (an actual data value). With it, the quantile is
     ``v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h])`` with
     ``h = (n - 1) p`` over the ascending values ``v`` indexed from 0.
+    ``first_pass`` may hold the values of :func:`first_pass_aggregates`
+    already computed over ``df`` for the same ``spec``.
     Returns ``{column: (n, {p: value})}``, values NULL when ``n`` is 0.
     """
     cols = list(spec)
     delta = 3.0 / accuracy
-    aggs = []
-    probes = {}
-    for i, c in enumerate(cols):
-        vv = valid_value(df, c)
-        probs = sorted({min(1.0, max(0.0, p + d)) for p in spec[c] for d in (-delta, delta)})
-        probes[c] = probs
-        aggs.append(F.count(vv).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(vv, probs, accuracy).alias(f"a{i}"))
-    row = df.agg(*aggs).first()
+    probes = {c: sorted({min(1.0, max(0.0, p + d)) for p in spec[c] for d in (-delta, delta)})
+              for c in cols}
+    row = first_pass if first_pass is not None else \
+        df.agg(*first_pass_aggregates(df, spec, accuracy)).first().asDict()
     out: dict[str, tuple[int, dict[float, float | None]]] = {}
     pending: dict[str, tuple] = {}
     for i, c in enumerate(cols):

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.functions.columns import to_clean_names
 from storeledger.functions.dates import DAY_FIRST, strict_date
-from storeledger.functions.quantiles import exact_quantiles, valid_value
+from storeledger.functions.quantiles import exact_quantiles, first_pass_aggregates, valid_value
 from storeledger.sources.scratch import materialize
 
 DATE_COLUMNS = ("Order_Date", "Ship_Date")
@@ -165,19 +165,34 @@ class CleaningStats:
     fences: Fences
 
 
-def cleaning_stats(deduped: DataFrame, postal: str = "Postal_Code", sales: str = "Sales",
+STATS_SPEC = {"Postal_Code": [0.5], "Sales": [0.25, 0.75]}
+
+
+def cleaning_stats(deduped: DataFrame, first_pass: dict | None = None,
                    k: float = IQR_FACTOR) -> CleaningStats:
     """Median postal code and sales fences of the deduplicated table, in shared passes."""
-    q = exact_quantiles(deduped, {postal: [0.5], sales: [0.25, 0.75]})
-    pn, pq = q[postal]
-    sn, sq = q[sales]
+    q = exact_quantiles(deduped, STATS_SPEC, first_pass=first_pass)
+    pn, pq = q["Postal_Code"]
+    sn, sq = q["Sales"]
     return CleaningStats(pq[0.5], pn, fences_from_quartiles(sq[0.25], sq[0.75], sn, k))
 
 
 def deduplicated_lines(raw: DataFrame) -> DataFrame:
     """Deduplicated, renamed, date-parsed lines, written once as a working table."""
+    return deduplicated_lines_with_probe(raw)[0]
+
+
+def deduplicated_lines_with_probe(raw: DataFrame) -> tuple[DataFrame, dict]:
+    """As :func:`deduplicated_lines`, with the first quantile pass observed during the write.
+
+    The counts and approximate brackets that the cleaning statistics start
+    from are aggregated while the working table is written, so they cost no
+    separate scan.
+    """
     df = parse_dates(normalize_columns(drop_duplicates(raw)))
-    return materialize(df, "deduplicated-lines")
+    probe = Observation("cleaning_stats_probe")
+    written = materialize(df.observe(probe, *first_pass_aggregates(df, STATS_SPEC)), "deduplicated-lines")
+    return written, probe.get
 
 
 def clean_from_deduplicated(deduped: DataFrame, stats: CleaningStats | None = None) -> DataFrame:
@@ -191,7 +206,8 @@ def clean_from_deduplicated(deduped: DataFrame, stats: CleaningStats | None = No
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The full cleaning job: dedupe, rename, parse dates, impute postal codes, drop outliers."""
-    return clean_from_deduplicated(deduplicated_lines(raw))
+    deduped, probe = deduplicated_lines_with_probe(raw)
+    return clean_from_deduplicated(deduped, cleaning_stats(deduped, probe))
 
 
 def exact_quantiles_report(deduped: DataFrame) -> DataFrame:
