@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import RAW_COLUMNS
-from storeledger.sources.scratch import scratch_path
+from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS
+from storeledger.sources.scratch import path_exists, scratch_path
 
 CHANGE_TYPES = ("update", "delete")
 BUCKET = "_bucket"
@@ -147,12 +147,9 @@ class LineTable:
 
     def quarantine(self) -> DataFrame:
         """All changes set aside so far (distinct), as delivered."""
-        try:
-            q = self.spark.read.parquet(self.quarantine_path)
-        except Exception:
-            from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA
+        if not path_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], LINE_CORRECTIONS_SCHEMA)
-        return q.drop("_batch").dropDuplicates()
+        return self.spark.read.parquet(self.quarantine_path).drop("_batch").dropDuplicates()
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes; rerunning the same batch id is harmless."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.columns import RAW_COLUMNS
 from storeledger.operators import cleaning, exports, profiling, publishing, reports, segmentation, star
 from storeledger.sources.files import read_parquet, write_parquet
-from storeledger.sources.scratch import scratch_path
+from storeledger.sources.scratch import path_exists, scratch_path
 from storeledger.sources.tables import read_table
 from storeledger.streaming.exports import KEY as RECORD_KEY
 from storeledger.streaming.exports import record_key
@@ -80,14 +80,6 @@ def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_star(clean, store)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path: str,
                        log_path: str) -> int:
     """Load the export files not yet in the load log into the line table; returns files added.
@@ -102,7 +94,7 @@ def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path:
     repaired by the next run.
     """
     files = export_lines.select("file_name").distinct()
-    if _exists(spark, log_path):
+    if path_exists(spark, log_path):
         files = files.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
     new_files = files.persist()
     held = [new_files]
@@ -112,7 +104,7 @@ def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path:
         lines = export_lines.join(new_files, "file_name", "left_semi")
         records = (exports.parse_export_lines(lines).select(*RAW_COLUMNS).dropDuplicates()
                           .withColumn(RECORD_KEY, record_key()))
-        if _exists(spark, table_path):
+        if path_exists(spark, table_path):
             stored = spark.read.parquet(table_path)
             records = records.persist()
             seen = (stored.select(RECORD_KEY).join(records.select(RECORD_KEY), RECORD_KEY, "left_semi")

@@ -30,6 +30,7 @@ from storeledger.functions.columns import EXPORT_LINES_SCHEMA, RAW_COLUMNS
 from storeledger.functions.dates import strict_date
 from storeledger.functions.money import amount
 from storeledger.operators.exports import classify_lines, typed_fields
+from storeledger.sources.scratch import path_exists
 
 BATCH = "_batch"
 KEY = "_record_key"
@@ -49,13 +50,7 @@ def _trigger(writer, trigger: dict | None):
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
