@@ -30,6 +30,7 @@ from storeledger.functions.columns import EXPORT_LINES_SCHEMA, RAW_COLUMNS
 from storeledger.functions.dates import strict_date
 from storeledger.functions.money import amount
 from storeledger.operators.exports import classify_lines, typed_fields
+from storeledger.sources.exports import export_file_stream
 from storeledger.sources.scratch import path_exists
 
 BATCH = "_batch"
@@ -148,10 +149,19 @@ class ExportIngest:
 def start_export_ingest(spark: SparkSession, landing_path: str, table_path: str,
                         quarantine_path: str, checkpoint_path: str,
                         monthly_path: str | None = None, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_path``) the export ingestion stream."""
+                        max_files_per_trigger: int | None = None,
+                        csv_files: bool = False) -> StreamingQuery:
+    """Start (or resume from ``checkpoint_path``) the export ingestion stream.
+
+    ``landing_path`` holds landed export lines as Parquet, or, with
+    ``csv_files=True``, the CSV export files themselves (their modification
+    time is the landing time).
+    """
     job = ExportIngest(spark, table_path, quarantine_path, monthly_path)
-    stream = export_line_stream(spark, landing_path, max_files_per_trigger)
+    if csv_files:
+        stream = export_file_stream(spark, landing_path, max_files_per_trigger=max_files_per_trigger)
+    else:
+        stream = export_line_stream(spark, landing_path, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(job.process)
                     .option("checkpointLocation", checkpoint_path))
     return _trigger(writer, trigger).start()

@@ -83,3 +83,22 @@ def test_reference_sql_on_real_lines(spark, small_dir):
                     (plans.csv_malformed_lines, exports_sql.CSV_MALFORMED_LINES_SQL),
                     (plans.export_file_validation, exports_sql.EXPORT_FILE_VALIDATION_SQL)):
         assert canonical(fn(spark, small_dir).collect()) == canonical(con.execute(sql).fetchall())
+
+
+def test_read_export_files_from_a_drop_folder(spark, tmp_path):
+    from storeledger.sources.exports import read_export_files
+    folder = tmp_path / "drop" / "2021" / "05"
+    folder.mkdir(parents=True)
+    # Made-up export file: BOM, CRLF endings and an empty last line.
+    body = "﻿" + EXPORT_HEADER_LINE + "\r\n" + GOOD + "\r\n" + GOOD.replace("7,SO-1", "8,SO-1") + "\r\n"
+    (folder / "sales_20210503.csv").write_bytes(body.encode("utf-8"))
+    (folder / "notes.txt").write_text("not an export")
+    lines = read_export_files(spark, str(tmp_path / "drop"))
+    rows = lines.orderBy("line_number").collect()
+    assert [r.line_number for r in rows] == [1, 2, 3, 4]
+    assert rows[3].text == "" and rows[1].text.endswith("\r")
+    assert rows[0].file_name.endswith("sales_20210503.csv")
+    parsed = exports.parse_export_lines(lines).collect()
+    assert sorted(r.row_id for r in parsed) == [7, 8]
+    health = exports.export_file_validation(lines).first()
+    assert (health.header_lines, health.data_lines, health.empty_lines) == (1, 2, 1)

@@ -66,3 +66,18 @@ def test_late_line_counts_static_equals_stream(spark):
     assert got == {r.landing_day: (r.lines, r.late_lines) for r in static.collect()}
     assert got[dt.date(2021, 5, 4)] == (3, 1)
     assert got[dt.date(2021, 5, 20)] == (3, 3)
+
+
+def test_ingest_from_landing_csv_files(spark, tmp_path):
+    import os
+    base = f"{spark.sparkContext.getCheckpointDir()}/test-csv-stream-{uuid.uuid4().hex}"
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for i, (name, at, texts) in enumerate(FILES):
+        path = drop / name
+        path.write_text("\n".join(texts))
+        os.utime(path, (at.timestamp(), at.timestamp()))
+        stream.start_export_ingest(spark, str(drop), f"{base}/records", f"{base}/quarantine",
+                                   f"{base}/ckpt", csv_files=True).awaitTermination()
+    recs = stream.ingested_records(spark, f"{base}/records").collect()
+    assert sorted(r.row_id for r in recs) == [1, 2, 3, 4]
