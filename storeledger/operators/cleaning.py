@@ -10,6 +10,7 @@ repeats runs a single time however many passes follow.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -190,7 +191,7 @@ def deduplicated_lines_with_probe(raw: DataFrame) -> tuple[DataFrame, dict]:
     separate scan.
     """
     df = parse_dates(normalize_columns(drop_duplicates(raw)))
-    probe = Observation("cleaning_stats_probe")
+    probe = Observation(f"cleaning_stats_{uuid.uuid4().hex}")
     written = materialize(df.observe(probe, *first_pass_aggregates(df, STATS_SPEC)), "deduplicated-lines")
     return written, probe.get
 

@@ -8,7 +8,9 @@ supplies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import star
@@ -76,15 +78,16 @@ def publish_star(clean: DataFrame, store) -> DataFrame:
     """Write the six serving tables in turn, read each back and compare.
 
     Every table is replaced, so a rerun after a stop rewrites all six.
-    Returns one row per table: rows written, rows read back and whether the
-    read-back equals what was written.
+    Returns one row per table: rows written (counted while writing), rows
+    read back and whether the read-back equals what was written.
     """
     spark = clean.sparkSession
     rows = []
     for name, df in serving_tables(clean).items():
-        store.write(name, df)
+        written = Observation(f"written_{name}_{uuid.uuid4().hex}")
+        store.write(name, df.observe(written, F.count(F.lit(1)).alias("rows")))
         back = store.read(name)
-        written_rows, read_rows = df.count(), back.count()
+        written_rows, read_rows = int(written.get["rows"]), back.count()
         rows.append((name, written_rows, read_rows, same_rows(df, back, written_rows, read_rows)))
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, read_rows bigint, same_rows boolean"
