@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import RAW_COLUMNS
@@ -55,9 +57,9 @@ def analysis_job(spark: SparkSession, cleaned_path: str, store, output_root: str
     published = publishing.publish_star(clean, store)
     rows = [(f"serving/{r['table_name']}", r["row_count"]) for r in published.collect()]
     for name, df in analysis_outputs(clean).items():
-        path = f"{output_root.rstrip('/')}/{name}"
-        write_parquet(df, path)
-        rows.append((name, spark.read.parquet(path).count()))
+        written = Observation(f"{name}_{uuid.uuid4().hex}")
+        write_parquet(df.observe(written, F.count(F.lit(1)).alias("rows")), f"{output_root.rstrip('/')}/{name}")
+        rows.append((name, int(written.get["rows"])))
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 
