@@ -130,3 +130,13 @@ def test_top_k_per_group_handles_one_hot_group(spark):
     out = reports.top_k_per_group(df, ["g"], [F.desc("v"), F.asc("name")], 3, salt_on="name")
     got = sorted((r.g, r["rank"], r.v) for r in out.collect())
     assert got == [("cold", 1, 1.0), ("hot", 1, 499.0), ("hot", 2, 498.0), ("hot", 3, 497.0)]
+
+
+def test_report_plan_prunes_columns_and_pushes_fences(spark, small_dir):
+    plan = sales.monthly_sales(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+    assert scans, plan
+    for scan in scans:
+        assert "ReadSchema: struct<Order_Date:date,Sales:double>" in scan
+        assert "GreaterThanOrEqual(Sales," in scan and "LessThanOrEqual(Sales," in scan
+    assert "partial_sum" in plan
