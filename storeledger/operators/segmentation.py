@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,19 @@ def standardize(df: DataFrame, columns=RFM_COLUMNS, suffix: str = "_z") -> DataF
     return df.withColumns(out)
 
 
+def scale_features(df: DataFrame, columns=RFM_COLUMNS, output: str = "scaled_features") -> DataFrame:
+    """Spark ML form of :func:`standardize`: assembled features z-scored into one vector.
+
+    ``StandardScaler`` with mean and standard deviation (divisor ``m - 1``);
+    a constant feature scales to 0. The fitted scaler is applied to ``df``.
+    """
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=list(columns), outputCol="_features"),
+        StandardScaler(inputCol="_features", outputCol=output, withMean=True, withStd=True),
+    ])
+    return pipeline.fit(df).transform(df).drop("_features")
+
+
 def rfm_standardized(scores: DataFrame) -> DataFrame:
     """z-scores of the three features for the customers that have a Recency."""
     feats = scores.where(F.col("Recency").isNotNull())

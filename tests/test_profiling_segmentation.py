@@ -154,3 +154,16 @@ def test_cluster_centres_are_group_means(spark, small_dir):
     summary = analysis.rfm_segmentation(spark, small_dir).toPandas()
     assert summary.Customer_Count.sum() == len(z)
     assert list(summary.Segment) == sorted(summary.Segment)
+
+
+def test_ml_scaler_agrees_with_z_columns(spark, small_dir):
+    from pyspark.ml.functions import vector_to_array
+    from storeledger.plans import analysis
+    scores = analysis.rfm_scores(spark, small_dir).where(F.col("Recency").isNotNull())
+    ml = {r.Customer_ID: r.z for r in segmentation.scale_features(scores)
+          .select("Customer_ID", vector_to_array("scaled_features").alias("z")).collect()}
+    ours = {r.Customer_ID: (r.Recency_z, r.Frequency_z, r.Monetary_z)
+            for r in segmentation.rfm_standardized(analysis.rfm_scores(spark, small_dir)).collect()}
+    assert set(ml) == set(ours)
+    for cid, z in ours.items():
+        assert np.allclose(ml[cid], z, atol=1e-9)
