@@ -22,11 +22,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS
+from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.sources.scratch import path_exists, scratch_path
 
 CHANGE_TYPES = ("update", "delete")
+_VERSION_TYPE = "struct<changed_at:timestamp_ntz,change_id:bigint>"
+_VERSION_STRUCT = T.StructType([T.StructField("changed_at", T.TimestampNTZType(), True),
+                                T.StructField("change_id", T.LongType(), True)])
 BUCKET = "_bucket"
 SALES_VERSION = "_sales_version"
 POSTAL_VERSION = "_postal_version"
@@ -87,6 +91,14 @@ def orphan_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates().join(known, "row_id", "left_anti").select(*changes.columns)
 
 
+LINE_TABLE_SCHEMA = T.StructType(
+    list(RETAIL_LINES_SCHEMA.fields)
+    + [T.StructField(SALES_VERSION, _VERSION_STRUCT, True),
+       T.StructField(POSTAL_VERSION, _VERSION_STRUCT, True),
+       T.StructField(DELETED, T.BooleanType(), True),
+       T.StructField(BUCKET, T.IntegerType(), True)])
+
+
 class LineTable:
     """A stored, bucketed Parquet line table that correction batches update in place.
 
@@ -127,7 +139,7 @@ class LineTable:
         """Replace the table with ``lines`` (the 18 line columns), with no changes applied."""
         if self.buckets is None:
             self.buckets = self._sized_buckets(lines)
-        vtype = "struct<changed_at:timestamp_ntz,change_id:bigint>"
+        vtype = _VERSION_TYPE
         (lines.select(*RAW_COLUMNS)
               .withColumns({SALES_VERSION: F.lit(None).cast(vtype),
                             POSTAL_VERSION: F.lit(None).cast(vtype),
@@ -139,7 +151,7 @@ class LineTable:
              .write.mode("overwrite").parquet(self._layout_path))
 
     def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.schema(LINE_TABLE_SCHEMA).parquet(self.path)
 
     def current(self) -> DataFrame:
         """The lines as they stand: deleted lines hidden, bookkeeping columns dropped."""

@@ -166,6 +166,8 @@ def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
     laid_out = z.repartition(partitions, "Customer_ID").sortWithinPartitions("Customer_ID")
     data = assemble_features(laid_out, Z_COLUMNS, "_zvec").persist()
     try:
+        if data.isEmpty():
+            return Clustering({}, {}, 0)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="_zvec",
                        predictionCol="_seg").fit(data)
         centres = {i: tuple(float(x) for x in c) for i, c in enumerate(model.clusterCenters())}
@@ -186,6 +188,8 @@ def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
 
 def assign_segments(z: DataFrame, clustering: Clustering) -> DataFrame:
     """Label each row of ``z`` with the id of its nearest centre as ``Segment``."""
+    if not clustering.centres:
+        return z.withColumn("Segment", F.lit(None).cast("int"))
     return z.withColumn("Segment", _nearest(clustering.centres).cast("int"))
 
 

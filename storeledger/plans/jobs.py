@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.functions.columns import RAW_COLUMNS
+from storeledger.functions.columns import RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.operators import cleaning, exports, profiling, publishing, reports, segmentation, star
 from storeledger.sources.files import read_parquet, write_parquet
 from storeledger.sources.scratch import path_exists, scratch_path
@@ -137,4 +137,6 @@ def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path:
 
 def cleaned_line_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The line table cleaned as the sales lines are (dates parsed, postal codes filled, fences)."""
+    if not path_exists(spark, table_path):
+        return cleaning.clean_sales(spark.createDataFrame([], RETAIL_LINES_SCHEMA))
     return cleaning.clean_sales(spark.read.parquet(table_path).select(*RAW_COLUMNS))

@@ -24,9 +24,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from storeledger.functions.columns import EXPORT_LINES_SCHEMA, RAW_COLUMNS
+from storeledger.functions.columns import EXPORT_LINES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.functions.dates import strict_date
 from storeledger.functions.money import amount
 from storeledger.operators.exports import classify_lines, typed_fields
@@ -167,17 +168,33 @@ def start_export_ingest(spark: SparkSession, landing_path: str, table_path: str,
     return _trigger(writer, trigger).start()
 
 
+RECORDS_SCHEMA = T.StructType(list(RETAIL_LINES_SCHEMA.fields)
+                              + [T.StructField("first_landed_at", T.TimestampNTZType(), True)])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True),
+    T.StructField("line_number", T.IntegerType(), True), T.StructField("reason", T.StringType(), True),
+    T.StructField("text", T.StringType(), True), T.StructField("landed_at", T.TimestampNTZType(), True)])
+MONTHS_SCHEMA = "Year int, Month int, lines bigint, Total_Sales double"
+LATE_SCHEMA = "landing_day date, lines bigint, late_lines bigint, undated_lines bigint, max_delay_days int"
+
+
 def ingested_records(spark: SparkSession, table_path: str) -> DataFrame:
     """The distinct records ingested so far, with their first landing time."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], RECORDS_SCHEMA)
     return spark.read.parquet(table_path).drop(BATCH, KEY)
 
 
 def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    if not path_exists(spark, quarantine_path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return spark.read.parquet(quarantine_path).drop(BATCH)
 
 
 def running_month_totals(spark: SparkSession, monthly_path: str) -> DataFrame:
     """Month totals as of the latest completed batch."""
+    if not path_exists(spark, monthly_path):
+        return spark.createDataFrame([], MONTHS_SCHEMA)
     t = spark.read.parquet(monthly_path)
     latest = t.agg(F.max(BATCH)).scalar()
     return (t.where(F.col(BATCH) == latest)
@@ -222,6 +239,9 @@ def start_late_line_counts(spark: SparkSession, landing_path: str, output_path:
     return _trigger(writer, trigger).start()
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
+def latest_version(spark: SparkSession, path: str, empty_schema: str = LATE_SCHEMA) -> DataFrame:
+    """The newest ``_batch`` version of a versioned result table (empty if none yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], empty_schema)
     t = spark.read.parquet(path)
     return t.where(F.col(BATCH) == t.agg(F.max(BATCH)).scalar()).drop(BATCH)
