@@ -1,9 +1,10 @@
 """Dated views of the sales: description history, shipping delays and returns.
 
-* :func:`product_dim_history` turns the product descriptions seen over time
-  into a dated dimension (one row per product id and description, valid from
-  its first order date until the next description takes over), so a report
-  can use the description that held on the day of each sale.
+* :func:`product_dim_history` and :func:`customer_dim_history` turn the
+  descriptions seen over time into a dated dimension (one row per key and
+  description, valid from its first order date until the next description
+  takes over), so a report can use the description that held on the day of
+  each sale.
 * :func:`ship_delay_by_mode` measures the days from order to shipment per
   ship mode, counting shipments dated before their order.
 * :func:`returns_by_category` totals the negative amounts (returns) per
@@ -18,31 +19,43 @@ from pyspark.sql import functions as F
 from storeledger.functions.money import amount
 
 PRODUCT_ATTRS = ("Product_Name", "Category", "Sub-Category")
+CUSTOMER_ATTRS = ("Customer_Name", "Segment")
 
 
-def product_dim_history(clean: DataFrame) -> DataFrame:
-    """One row per (product id, description) with the dates it was in use.
+def dimension_history(clean: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
+    """One row per (key, description) with the dates it was in use.
 
     ``valid_from`` is the first order date carrying the description;
     ``valid_to`` is the day before the next description's ``valid_from``
-    (NULL for the description in use at the end). The window is per product
-    id over its few descriptions, never over its lines.
+    (NULL for the description in use at the end). The window is per key over
+    its few descriptions, never over its lines, and the per-description
+    aggregate before it is partial, so a key with many lines costs no more.
     """
-    q = [f"`{a}`" for a in PRODUCT_ATTRS]
-    spans = (clean.where(F.col("Product_ID").isNotNull() & F.col("Order_Date").isNotNull())
-                  .groupBy("Product_ID", *q)
+    q = [f"`{a}`" for a in attrs]
+    spans = (clean.where(F.col(key).isNotNull() & F.col("Order_Date").isNotNull())
+                  .groupBy(key, *q)
                   .agg(F.min("Order_Date").alias("valid_from"),
                        F.max("Order_Date").alias("last_seen"),
                        F.count(F.lit(1)).alias("lines")))
-    w = Window.partitionBy("Product_ID").orderBy("valid_from", *[F.asc_nulls_first(c) for c in q])
+    w = Window.partitionBy(key).orderBy("valid_from", *[F.asc_nulls_first(c) for c in q])
     nxt = F.lead("valid_from").over(w)
     return spans.select(
-        "Product_ID", *q, "valid_from",
+        key, *q, "valid_from",
         F.when(nxt.isNotNull(), F.date_sub(nxt, 1)).alias("valid_to"),
         "last_seen", F.col("lines").cast("bigint").alias("lines"),
         F.row_number().over(w).cast("int").alias("version"))
 
 
+def product_dim_history(clean: DataFrame) -> DataFrame:
+    """Dated product dimension: each description of a product id and when it held."""
+    return dimension_history(clean, "Product_ID", PRODUCT_ATTRS)
+
+
+def customer_dim_history(clean: DataFrame) -> DataFrame:
+    """Dated customer dimension: each (name, segment) of a customer id and when it held."""
+    return dimension_history(clean, "Customer_ID", CUSTOMER_ATTRS)
+
+
 def ship_delay_by_mode(clean: DataFrame) -> DataFrame:
     """Per ship mode: dated lines, mean, least and greatest delay, and early shipments."""
     delay = F.datediff(F.col("Ship_Date"), F.col("Order_Date"))

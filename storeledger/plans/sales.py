@@ -176,3 +176,7 @@ def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return history.returns_by_category(cleaned(spark, folder))
+
+
+def customer_dim_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.customer_dim_history(cleaned(spark, folder))

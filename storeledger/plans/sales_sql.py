@@ -327,3 +327,15 @@ SELECT Category, count(*) FILTER (WHERE Sales < 0)::BIGINT AS return_lines,
   CAST(count(*) FILTER (WHERE Sales < 0) AS DOUBLE) / count(*) AS return_share
 FROM clean GROUP BY Category ORDER BY Category NULLS FIRST
 """)
+
+CUSTOMER_DIM_HISTORY_SQL = _with_clean("""
+SELECT Customer_ID, Customer_Name, Segment, valid_from,
+  CASE WHEN nxt IS NOT NULL THEN CAST(nxt - INTERVAL 1 DAY AS DATE) END AS valid_to,
+  last_seen, lines, CAST(version AS INTEGER) AS version
+FROM (SELECT *, lead(valid_from) OVER w AS nxt, row_number() OVER w AS version
+      FROM (SELECT Customer_ID, Customer_Name, Segment, min(Order_Date) AS valid_from,
+                   max(Order_Date) AS last_seen, count(*)::BIGINT AS lines
+            FROM clean WHERE Customer_ID IS NOT NULL AND Order_Date IS NOT NULL GROUP BY ALL)
+      WINDOW w AS (PARTITION BY Customer_ID ORDER BY valid_from, Customer_Name ASC NULLS FIRST,
+                   Segment ASC NULLS FIRST))
+""")

@@ -42,6 +42,7 @@ PAIRS = [
     (sales.report_join_totals, sales_sql.REPORT_JOIN_TOTALS_SQL),
     (sales.reference_date, sales_sql.REFERENCE_DATE_SQL),
     (sales.product_dim_history, sales_sql.PRODUCT_DIM_HISTORY_SQL),
+    (sales.customer_dim_history, sales_sql.CUSTOMER_DIM_HISTORY_SQL),
     (sales.ship_delay_by_mode, sales_sql.SHIP_DELAY_BY_MODE_SQL),
     (sales.returns_by_category, sales_sql.RETURNS_BY_CATEGORY_SQL),
     (analysis.column_info, analysis_sql.COLUMN_INFO_SQL),

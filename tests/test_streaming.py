@@ -81,3 +81,23 @@ def test_ingest_from_landing_csv_files(spark, tmp_path):
                                    f"{base}/ckpt", csv_files=True).awaitTermination()
     recs = stream.ingested_records(spark, f"{base}/records").collect()
     assert sorted(r.row_id for r in recs) == [1, 2, 3, 4]
+
+
+def test_replayed_batch_changes_nothing(spark):
+    base = f"{spark.sparkContext.getCheckpointDir()}/test-replay-{uuid.uuid4().hex}"
+    job = stream.ExportIngest(spark, f"{base}/records", f"{base}/quarantine", f"{base}/months")
+    batches = []
+    for i in range(len(FILES)):
+        name, at, texts = FILES[i]
+        rows = [(i * 100 + n, name, n + 1, at, t) for n, t in enumerate(texts)]
+        batches.append(spark.createDataFrame(rows, LINE_SCHEMA))
+    for i, b in enumerate(batches):
+        job.process(b, i)
+    from conftest import canonical
+    before = canonical(stream.ingested_records(spark, f"{base}/records").collect())
+    months = canonical(stream.running_month_totals(spark, f"{base}/months").collect())
+    assert len(before) == 4
+    job.process(batches[1], 1)
+    job.process(batches[2], 2)
+    assert canonical(stream.ingested_records(spark, f"{base}/records").collect()) == before
+    assert canonical(stream.running_month_totals(spark, f"{base}/months").collect()) == months
