@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_MAX_CANDIDATES = 50_000
-_MAX_ROUNDS = 12
+_MAX_ROUNDS = 64
 
 
 def valid_value(df: DataFrame, column: str) -> Column:
@@ -57,29 +57,39 @@ def linear_ranks(p: float, n: int) -> tuple[int, int, float]:
 @dataclass
 class _Target:
     column: str
-    rank: int          # 1-based rank within the current candidate range
+    rank: int          # 1-based rank among all values
     lo: float          # candidate range, both ends included
     hi: float
     below: int = 0     # values smaller than ``lo`` (already known)
+    proven: tuple[float, float] = (-math.inf, math.inf)   # a range known to hold the rank
+    spread: float = 1.0                                    # widening of the next bracket
+    rest: tuple[float, float] | None = None  # where the rank is if not in [lo, hi] (a split-off end)
+    splits: int = 0                          # ends split off so far
 
 
-def _approx_bounds(df: DataFrame, column: str, ranks_by_range, accuracy: int):
-    """Approximate brackets for ranks inside ranges; one job per call."""
+def _approx_bounds(df: DataFrame, column: str, ranges, accuracy: int):
+    """Approximate brackets for one rank inside each range; one job per call.
+
+    ``ranges`` holds (lo, hi, size, [rank within range], spread). Returns, per
+    range, the approximate values by probability and the two probabilities
+    used for the bracket.
+    """
     exprs = []
     keys = []
-    for i, (lo, hi, size, ranks) in enumerate(ranks_by_range):
+    for i, (lo, hi, size, ranks, spread) in enumerate(ranges):
         v = F.col(column)
         in_range = v.between(F.lit(lo), F.lit(hi))
-        probs = []
-        delta = 3.0 / accuracy
-        for k in ranks:
-            p = k / size
-            probs.extend([max(0.0, p - delta), min(1.0, p + delta)])
-        probs = sorted(set(probs))
-        exprs.append(F.percentile_approx(F.when(in_range, v), probs, accuracy).alias(f"a{i}"))
+        delta = 3.0 * spread / accuracy
+        p = ranks[0] / size
+        probs = (max(0.0, p - delta), min(1.0, p + delta))
+        exprs.append(F.percentile_approx(F.when(in_range, v), sorted(set(probs)), accuracy).alias(f"a{i}"))
         keys.append(probs)
     row = df.agg(*exprs).first()
-    return [dict(zip(keys[i], row[f"a{i}"] or [])) for i in range(len(ranks_by_range))]
+    out = []
+    for i, probs in enumerate(keys):
+        values = row[f"a{i}"] or []
+        out.append((dict(zip(sorted(set(probs)), values)), probs))
+    return out
 
 
 def select_ranks(
@@ -108,54 +118,74 @@ def select_ranks(
     for _ in range(_MAX_ROUNDS):
         if not pending:
             break
-        # Pass 2: prove each bracket holds its rank.
+        # Prove each bracket holds its rank, and gauge how many distinct values it holds.
         checks = []
         for i, t in enumerate(pending):
+            inside = v.between(F.lit(t.lo), F.lit(t.hi))
             checks.append(F.count_if(v < F.lit(t.lo)).alias(f"b{i}"))
-            checks.append(F.count_if(v.between(F.lit(t.lo), F.lit(t.hi))).alias(f"i{i}"))
+            checks.append(F.count_if(inside).alias(f"i{i}"))
+            checks.append(F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{i}"))
         row = values.agg(*checks).first()
         ready, narrow, retry = [], [], []
         for i, t in enumerate(pending):
-            below, inside = row[f"b{i}"], row[f"i{i}"]
+            below, inside, distinct = row[f"b{i}"], row[f"i{i}"], row[f"d{i}"]
             if below < t.rank <= below + inside:
                 t.below = below
-                (ready if inside <= max_candidates else narrow).append((t, inside))
+                t.proven = (t.lo, t.hi)
+                small = t.lo == t.hi or inside <= max_candidates or distinct <= max_candidates // 2
+                (ready if small else narrow).append((t, inside))
             else:
                 retry.append(t)
-        # Pass 3: resolve brackets small enough to count value by value.
+        # Resolve brackets with few distinct values: (value, count) pairs, capped.
         if ready:
             cond = None
             for t, _ in ready:
                 c = v.between(F.lit(t.lo), F.lit(t.hi))
                 cond = c if cond is None else (cond | c)
-            counts = sorted(
-                (r[0], r[1]) for r in values.where(cond).groupBy(v).count().collect()
-            )
-            for t, _ in ready:
-                seen = t.below
-                for value, cnt in counts:
-                    if value < t.lo or value > t.hi:
-                        continue
-                    seen += cnt
-                    if seen >= t.rank:
-                        result[t.rank] = value
-                        break
+            cap = len(ready) * max_candidates + 1
+            got = values.where(cond).groupBy(v).count().limit(cap + 1).collect()
+            if len(got) > cap:
+                narrow += ready
+            else:
+                counts = sorted((r[0], r[1]) for r in got)
+                for t, _ in ready:
+                    seen = t.below
+                    for value, cnt in counts:
+                        if value < t.lo or value > t.hi:
+                            continue
+                        seen += cnt
+                        if seen >= t.rank:
+                            result[t.rank] = value
+                            break
         nxt = []
         # Narrow brackets that hold too many values with a fresh approximation.
         if narrow:
-            groups = [(t.lo, t.hi, inside, [t.rank - t.below]) for t, inside in narrow]
+            groups = [(t.lo, t.hi, inside, [t.rank - t.below], t.spread) for t, inside in narrow]
             bounds = _approx_bounds(values, column, groups, accuracy)
-            for (t, inside), b in zip(narrow, bounds):
-                p = (t.rank - t.below) / inside
-                delta = 3.0 / accuracy
-                lo_p, hi_p = max(0.0, p - delta), min(1.0, p + delta)
-                lo = b.get(lo_p, t.lo) if lo_p > 0 else t.lo
-                hi = b.get(hi_p, t.hi) if hi_p < 1 else t.hi
-                nxt.append(_Target(column, t.rank, max(lo, t.lo), min(hi, t.hi)))
-        # A bracket that missed its rank falls back to the whole range.
-        if retry:
-            for t in retry:
-                nxt.append(_Target(column, t.rank, -math.inf, math.inf))
+            for (t, inside), (b, probes) in zip(narrow, bounds):
+                lo_p, hi_p = probes
+                lo = max(b.get(lo_p, t.lo) if lo_p > 0 else t.lo, t.lo)
+                hi = min(b.get(hi_p, t.hi) if hi_p < 1 else t.hi, t.hi)
+                if (lo, hi) != (t.lo, t.hi):
+                    nxt.append(_Target(column, t.rank, lo, hi, proven=t.proven, spread=t.spread,
+                                       splits=t.splits))
+                elif t.splits % 2 == 0:
+                    # No progress: one value at the top end holds many rows. Look below it.
+                    nxt.append(_Target(column, t.rank, t.lo, math.nextafter(t.hi, -math.inf),
+                                       proven=t.proven, rest=(t.hi, t.hi), splits=t.splits + 1))
+                else:
+                    # Then at the bottom end.
+                    nxt.append(_Target(column, t.rank, math.nextafter(t.lo, math.inf), t.hi,
+                                       proven=t.proven, rest=(t.lo, t.lo), splits=t.splits + 1))
+        # A bracket that missed its rank: a split-off end holds it; otherwise fall back to
+        # the last range proven to hold it, with a wider next approximation.
+        for t in retry:
+            if t.rest is not None:
+                nxt.append(_Target(column, t.rank, *t.rest, proven=t.rest, splits=t.splits))
+            else:
+                lo, hi = t.proven
+                nxt.append(_Target(column, t.rank, lo, hi, proven=t.proven, spread=t.spread * 4,
+                                   splits=t.splits))
         pending = nxt
     if pending:
         raise RuntimeError(f"exact quantile selection did not converge for {column}")

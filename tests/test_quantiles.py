@@ -66,3 +66,22 @@ def test_tiny_budget_through_the_quantile_api(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, accuracy=20, max_candidates=16)["x"]
     assert q == {p: brute_disc(list(values), p) for p in (0.25, 0.5, 0.75)}
+
+
+def test_narrowing_search_with_one_value_holding_many_rows(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.full(4000, 42.0), rng.normal(0, 50, 6000).round(2)])
+    rng.shuffle(values)
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
+    n = len(values)
+    ranks = [1, n // 3, n // 2, (2 * n) // 3, n]
+    got = select_ranks(df, "x", n, ranks, accuracy=40, max_candidates=32)
+    s = np.sort(values)
+    assert got == {k: float(s[k - 1]) for k in ranks}
+
+
+def test_heavy_value_through_the_quantile_api(spark):
+    values = [7.0] * 3000 + [float(i) for i in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, accuracy=20, max_candidates=8)["x"]
+    assert q == {p: brute_disc(values, p) for p in (0.25, 0.5, 0.75)}
