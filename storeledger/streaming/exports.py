@@ -15,7 +15,8 @@ Two streaming jobs are provided:
   ``_batch=N`` replaced by dynamic overwrite, so a batch replayed after a
   restart rewrites exactly what it wrote before: nothing is lost or doubled.
 * :func:`start_late_line_counts` counts, per landing day, lines whose order
-  date lies well before their landing, as a streaming aggregate.
+  date lies well before their landing, as a streaming aggregate, and
+  :func:`start_late_line_flags` writes each such line to a file sink.
 """
 
 from __future__ import annotations
@@ -239,6 +240,30 @@ def start_late_line_counts(spark: SparkSession, landing_path: str, output_path:
     return _trigger(writer, trigger).start()
 
 
+def late_lines(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
+    """The well-formed lines that land more than ``late_after_days`` after their order date."""
+    c = classify_lines(lines).where(F.col("_kind") == "data")
+    order_text = F.element_at(F.col("_fields"), 3)
+    delay = F.datediff(F.to_date(F.col("landed_at")), strict_date(order_text))
+    return (c.select("file_name", "line_number", order_text.alias("order_date"), "landed_at",
+                     delay.alias("delay_days"))
+             .where(F.col("delay_days") > late_after_days))
+
+
+def start_late_line_flags(spark: SparkSession, landing_path: str, output_path: str,
+                          checkpoint_path: str, late_after_days: int = 14,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Start (or resume) a stream that writes every late line to a Parquet file sink.
+
+    The query is stateless; the file sink's metadata log makes its output
+    exactly-once across restarts.
+    """
+    flagged = late_lines(export_line_stream(spark, landing_path), late_after_days)
+    writer = (flagged.writeStream.format("parquet").outputMode("append")
+                     .option("path", output_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, trigger).start()
+
+
 def latest_version(spark: SparkSession, path: str, empty_schema: str = LATE_SCHEMA) -> DataFrame:
     """The newest ``_batch`` version of a versioned result table (empty if none yet)."""
     if not path_exists(spark, path):

@@ -101,3 +101,17 @@ def test_replayed_batch_changes_nothing(spark):
     job.process(batches[2], 2)
     assert canonical(stream.ingested_records(spark, f"{base}/records").collect()) == before
     assert canonical(stream.running_month_totals(spark, f"{base}/months").collect()) == months
+
+
+def test_late_line_flags_stream(spark):
+    base = f"{spark.sparkContext.getCheckpointDir()}/test-flags-{uuid.uuid4().hex}"
+    landing = f"{base}/landing"
+    for i in range(len(FILES)):
+        land(spark, landing, i)
+        stream.start_late_line_flags(spark, f"{landing}/*", f"{base}/flags", f"{base}/ckpt",
+                                     late_after_days=14).awaitTermination()
+    got = sorted((r.file_name, r.line_number, r.delay_days)
+                 for r in spark.read.parquet(f"{base}/flags").collect())
+    static = sorted((r.file_name, r.line_number, r.delay_days)
+                    for r in stream.late_lines(spark.read.parquet(f"{landing}/*")).collect())
+    assert got == static and ("a.csv", 3, 92) in got
