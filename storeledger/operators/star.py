@@ -123,7 +123,8 @@ def dimension_key_conflicts(clean: DataFrame) -> DataFrame:
         dim = _dimension(clean, columns, unique_keys=False)
         tuples = (dim.where(F.col(_q(key)).isNotNull()).groupBy(_q(key))
                      .agg(F.count(F.lit(1)).alias("tuples")).where(F.col("tuples") > 1))
-        lines = (clean.where(F.col(_q(key)).isNotNull()).groupBy(_q(key))
+        # Only the lines of conflicting keys are counted: the few keys meet the lines first.
+        lines = (clean.join(tuples.select(_q(key)), key, "left_semi").groupBy(_q(key))
                       .agg(F.count(F.lit(1)).alias("lines")))
         parts.append(
             tuples.join(lines, key).select(
