@@ -123,6 +123,8 @@ def dimension_key_conflicts(clean: DataFrame) -> DataFrame:
         dim = _dimension(clean, columns, unique_keys=False)
         tuples = (dim.where(F.col(_q(key)).isNotNull()).groupBy(_q(key))
                      .agg(F.count(F.lit(1)).alias("tuples")).where(F.col("tuples") > 1))
+        # Lines per key by a partial aggregate first, so a key holding a large
+        # share of the lines costs one row per task; then the few conflicts join.
         lines = (clean.where(F.col(_q(key)).isNotNull()).groupBy(_q(key))
                       .agg(F.count(F.lit(1)).alias("lines")))
         parts.append(
