@@ -115,3 +115,12 @@ def test_late_line_flags_stream(spark):
     static = sorted((r.file_name, r.line_number, r.delay_days)
                     for r in stream.late_lines(spark.read.parquet(f"{landing}/*")).collect())
     assert got == static and ("a.csv", 3, 92) in got
+
+
+def test_exact_record_comparison_is_an_equi_join(spark, small_dir):
+    from storeledger.streaming.exports import _same_record
+    a = spark.read.parquet(f"{small_dir}/retail_lines.parquet")
+    b = spark.read.parquet(f"{small_dir}/retail_lines.parquet").alias("b")
+    plan = a.join(b, _same_record(a, b), "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan
+    assert any(j in plan for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
