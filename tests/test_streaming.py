@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
 
 from storeledger.functions.columns import EXPORT_HEADER_LINE
 from storeledger.streaming import exports as stream
