@@ -71,9 +71,3 @@ def to_clean_names(df: DataFrame) -> DataFrame:
         else:
             names.append(clean_name(c))
     return df.toDF(*names)
-
-
-def to_raw_names(df: DataFrame) -> DataFrame:
-    """Inverse of :func:`to_clean_names` for the 18 export columns."""
-    back = {v: k for k, v in RAW_TO_CLEAN.items()}
-    return df.toDF(*[back.get(c, c) for c in df.columns])

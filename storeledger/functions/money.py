@@ -12,24 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 AMOUNT = T.DecimalType(18, 4)
-WIDE_AMOUNT = T.DecimalType(38, 4)
 
 
 def amount(column: Column | str) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     return c.cast(AMOUNT)
-
-
-def exact_sum(column: Column | str) -> Column:
-    """Decimal sum of an amount column (keep it decimal until the last step)."""
-    return F.sum(amount(column))
-
-
-def to_double(column: Column) -> Column:
-    return column.cast(T.DoubleType())
-
-
-def exact_mean(column: Column | str) -> Column:
-    """Mean as (exact decimal sum) / count, rounded once to a double."""
-    c = F.col(column) if isinstance(column, str) else column
-    return F.try_divide(F.sum(c.cast(WIDE_AMOUNT)).cast(T.DoubleType()), F.count(c))

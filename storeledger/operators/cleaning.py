@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from storeledger.functions.columns import to_clean_names
 from storeledger.functions.dates import DAY_FIRST, strict_date
-from storeledger.functions.quantiles import exact_quantiles, first_pass_aggregates, valid_value
+from storeledger.functions.quantiles import exact_quantiles, first_pass_aggregates
 from storeledger.sources.scratch import materialize
 
 DATE_COLUMNS = ("Order_Date", "Ship_Date")
@@ -224,8 +224,3 @@ def exact_quantiles_report(deduped: DataFrame) -> DataFrame:
     return deduped.sparkSession.createDataFrame(
         rows, "column_name string, probability double, n bigint, value double"
     )
-
-
-def sales_values(df: DataFrame, column: str = "Sales") -> DataFrame:
-    """Valid (neither NULL nor NaN) amounts of ``column``."""
-    return df.select(valid_value(df, column).alias(column)).where(F.col(column).isNotNull())

@@ -18,7 +18,6 @@ from storeledger.functions.columns import FACT_COLUMNS
 CUSTOMER_COLUMNS = ("Customer_ID", "Customer_Name", "Segment")
 PRODUCT_COLUMNS = ("Product_ID", "Product_Name", "Category", "Sub-Category")
 LOCATION_COLUMNS = ("Postal_Code", "Country", "Region", "State", "City")
-TIME_COLUMNS = ("Order_Date", "Year", "Quarter", "Month", "Week", "Day")
 
 
 def _q(name: str) -> str:
