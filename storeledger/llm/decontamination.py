@@ -2,10 +2,11 @@
 
 A window of 10 consecutive words shared by a document and a benchmark item
 must be found without looking up every window. Winnowing hashes every 5 words
-in a row (a gram) and keeps, of each 6 grams in a row, the smallest hash. Six
-grams span 10 words, so two texts that share 10 words keep the same gram of
-them. Kept grams of documents and items are joined, and each hit is extended
-to the words around it to find the shared windows themselves.
+in a row (a gram) and keeps the smallest hash of each window of grams, here 6
+words long. The benchmark keeps one for every such window. Of a document,
+windows 5 words apart are enough: any 10 words hold one of them whole, and its
+smallest gram is among those the benchmark kept. Kept grams are joined, and
+each hit is extended to the words around it to find the shared windows.
 
 Items of fewer than 10 words, but not none, are a single window; they are
 joined on all their words.
@@ -31,6 +32,7 @@ from storeledger.sources.tables import read_table
 
 WINDOW = 10
 GRAM = 5
+SPAN = 6  # Words of a window of grams.
 PLACE_BITS = 28  # A text may have 268 million words.
 REACH = WINDOW - GRAM  # Words that a window may hold on either side of a gram.
 
@@ -62,22 +64,25 @@ def _places(size: Column, span: int) -> Column:
     return F.when(size >= span, F.sequence(F.lit(0), size - span)).otherwise(F.array().cast("array<int>"))
 
 
-def kept_grams(texts: DataFrame) -> DataFrame:
+def kept_grams(texts: DataFrame, hop: int) -> DataFrame:
     """Winnow texts given by a column ``words`` of hashes; other columns are kept.
 
-    Returns a row per kept gram: ``gram`` (its hash), ``at`` (its first word)
-    and ``around`` (the hashes of the words in its reach). Each gram's hash gives up its last bits
-    to its position, so that the smallest of a window also tells where it is.
-    Outside the text there is none, which is null.
+    Keeps the smallest gram of every window of ``SPAN`` words, each window
+    ``hop`` words behind the one before it. Returns a row per kept gram:
+    ``gram`` (its hash), ``at`` (its first word) and ``around`` (the hashes of
+    the words in its reach, null outside the text). A gram's hash gives up its
+    last bits to its position, so that the smallest also tells where it is.
     """
     keys = [c for c in texts.columns if c != "words"]
     place = (1 << PLACE_BITS) - 1
-    grams = evaluated_once(texts.where(F.size("words") >= WINDOW), "grams", F.transform(
-        _places(F.size("words"), GRAM), lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(GRAM)])
-        .bitwiseAND(F.lit(~place)).bitwiseOR(i.cast("bigint"))))
-    kept = F.array_distinct(F.transform(
-        _places(F.size("grams"), REACH + 1), lambda i: F.least(*[F.get("grams", i + k) for k in range(REACH + 1)])))
-    found = evaluated_once(grams, "kept", kept)
+
+    def gram(at: Column) -> Column:
+        return (F.xxhash64(*[F.get("words", at + k) for k in range(GRAM)])
+                .bitwiseAND(F.lit(~place)).bitwiseOR(at.cast("bigint")))
+
+    starts = F.sequence(F.lit(0), F.size("words") - SPAN, F.lit(hop))
+    found = evaluated_once(texts.where(F.size("words") >= WINDOW), "kept", F.array_distinct(F.transform(
+        starts, lambda i: F.least(*[gram(i + k) for k in range(SPAN - GRAM + 1)]))))
 
     def details(gram: Column) -> Column:
         at = gram.bitwiseAND(F.lit(place)).cast("int")
@@ -93,9 +98,9 @@ def shared_windows(documents: DataFrame, items: DataFrame) -> DataFrame:
     ``documents`` is ``(doc, words)`` and ``items`` is ``(item_id, words)``. A
     window may be returned more than once.
     """
-    long_items = kept_grams(items).select(
+    long_items = kept_grams(items, 1).select(
         "item_id", "gram", F.col("around").alias("item_around"))
-    hits = kept_grams(documents).join(materialize(long_items.distinct(), "grams"), "gram")
+    hits = kept_grams(documents, WINDOW - SPAN + 1).join(materialize(long_items.distinct(), "grams"), "gram")
 
     def same(shift: Column) -> Column:
         ours = F.slice("around", REACH - shift + 1, WINDOW)
