@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,21 +172,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = 4
                    sample_chars: int = 20_000) -> ToxicityModel:
     """Fit a model on labelled documents (``doc_id``, ``text``; ``doc_id``, ``toxic``).
 
-    At most ``sample_size`` documents of each label are read, chosen by a hash
-    of their key, and of a text longer than ``sample_chars`` characters one
+    At most ``sample_size`` labels of each kind are drawn by a hash of their
+    key; that bounds what is broadcast to find their documents, and of a text longer than ``sample_chars`` characters one
     stretch of that length at a place chosen by the same hash.
     """
     chance = F.xxhash64(F.col("doc_id"))
+    labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), chance.alias("chance"))
+    drawn = reduce(DataFrame.union, [labelled.where(F.col("toxic") == label).orderBy("chance", "doc_id")
+                                     .limit(sample_size) for label in (0, 1)])
     room = F.greatest(F.char_length("text") - sample_chars, F.lit(0)) + 1
-    rows = (documents.select("doc_id", "text")
-            .join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
-            .select(chance.alias("chance"), F.col("toxic").cast("int").alias("toxic"),
-                    F.substring(F.col("text"), (1 + F.pmod(chance, room)).cast("int"), F.lit(sample_chars))
-                    .alias("text")))
-    taken = []
-    for label in (0, 1):
-        taken += (rows.where(F.col("toxic") == label).orderBy("chance", "text").limit(sample_size)
-                  .select("text", "toxic").collect())
+    taken = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+             .select("toxic", F.substring(F.col("text"), (1 + F.pmod("chance", room)).cast("int"),
+                                          F.lit(sample_chars)).alias("text")).collect())
     return fit_model([(r.text, r.toxic) for r in taken])
 
 
