@@ -178,6 +178,11 @@ def cleaning_stats(deduped: DataFrame, first_pass: dict | None = None,
     return CleaningStats(pq[0.5], pn, fences_from_quartiles(sq[0.25], sq[0.75], sn, k))
 
 
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """All distinct lines, renamed and date-parsed, outlying and missing amounts included."""
+    return parse_dates(normalize_columns(drop_duplicates(raw)))
+
+
 def deduplicated_lines(raw: DataFrame) -> DataFrame:
     """Deduplicated, renamed, date-parsed lines, written once as a working table."""
     return deduplicated_lines_with_probe(raw)[0]
@@ -190,7 +195,7 @@ def deduplicated_lines_with_probe(raw: DataFrame) -> tuple[DataFrame, dict]:
     from are aggregated while the working table is written, so they cost no
     separate scan.
     """
-    df = parse_dates(normalize_columns(drop_duplicates(raw)))
+    df = distinct_lines(raw)
     probe = Observation(f"cleaning_stats_{uuid.uuid4().hex}")
     written = materialize(df.observe(probe, *first_pass_aggregates(df, STATS_SPEC)), "deduplicated-lines")
     return written, probe.get

@@ -56,10 +56,10 @@ def customer_dim_history(clean: DataFrame) -> DataFrame:
     return dimension_history(clean, "Customer_ID", CUSTOMER_ATTRS)
 
 
-def ship_delay_by_mode(clean: DataFrame) -> DataFrame:
+def ship_delay_by_mode(lines: DataFrame) -> DataFrame:
     """Per ship mode: dated lines, mean, least and greatest delay, and early shipments."""
     delay = F.datediff(F.col("Ship_Date"), F.col("Order_Date"))
-    dated = clean.where(F.col("Order_Date").isNotNull() & F.col("Ship_Date").isNotNull())
+    dated = lines.where(F.col("Order_Date").isNotNull() & F.col("Ship_Date").isNotNull())
     return (dated.groupBy("Ship_Mode")
                  .agg(F.count(F.lit(1)).alias("lines"),
                       F.try_divide(F.sum(delay).cast("double"), F.count(F.lit(1))).alias("avg_delay_days"),
@@ -69,10 +69,14 @@ def ship_delay_by_mode(clean: DataFrame) -> DataFrame:
                  .orderBy(F.asc_nulls_first("Ship_Mode")))
 
 
-def returns_by_category(clean: DataFrame) -> DataFrame:
-    """Per category: return lines (negative amounts), their total, and their share of lines."""
+def returns_by_category(lines: DataFrame) -> DataFrame:
+    """Per category: return lines (negative amounts), their total, and their share of lines.
+
+    Takes all distinct lines: the outlier fences of the cleaning would drop
+    the largest returns.
+    """
     s = F.col("Sales")
-    return (clean.groupBy("Category")
+    return (lines.groupBy("Category")
                  .agg(F.count_if(s < 0).alias("return_lines"),
                       F.coalesce(F.sum(F.when(s < 0, amount(s))), F.lit(0).cast("decimal(28,4)"))
                        .cast("double").alias("returned_sales"),

@@ -38,11 +38,14 @@ def _report(joined: DataFrame, group: list[str]) -> DataFrame:
                   .agg(F.sum("_sales").cast("double").alias("Total_Sales")))
 
 
+def _category_product_totals(star: Star) -> DataFrame:
+    t = totals_by_key(star.fact, ["Product_ID"])
+    return _report(t.join(star.product, "Product_ID"), ["Category", "Product_Name"])
+
+
 def sales_by_category_product(star: Star) -> DataFrame:
     """Product totals by category ascending, then total descending."""
-    t = totals_by_key(star.fact, ["Product_ID"])
-    out = _report(t.join(star.product, "Product_ID"), ["Category", "Product_Name"])
-    return out.orderBy(F.asc("Category"), F.desc("Total_Sales"), F.asc("Product_Name"))
+    return _category_product_totals(star).orderBy(F.asc("Category"), F.desc("Total_Sales"), F.asc("Product_Name"))
 
 
 def sales_by_subcategory_product(star: Star) -> DataFrame:
@@ -53,9 +56,15 @@ def sales_by_subcategory_product(star: Star) -> DataFrame:
 
 
 def sales_by_location_segment(star: Star) -> DataFrame:
-    """Spend per place and customer segment, largest first (the three-table join)."""
+    """Spend per place and customer segment, largest first (the three-table join).
+
+    Totals per postal code and segment, not per customer, meet the places: a
+    code with many customers and many places would multiply them.
+    """
     t = totals_by_key(star.fact, ["Customer_ID", "Postal_Code"])
-    joined = t.join(star.customer, "Customer_ID").join(star.location, "Postal_Code")
+    by_segment = (t.join(star.customer, "Customer_ID").groupBy("Postal_Code", "Segment")
+                  .agg(F.sum("_sales").alias("_sales")))
+    joined = by_segment.join(star.location, "Postal_Code")
     group = ["Country", "Region", "State", "City", "Segment"]
     return _report(joined, group).orderBy(F.desc("Total_Sales"), *[F.asc(g) for g in group])
 
@@ -124,7 +133,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
 
 def best_sellers_per_category(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` best-selling product names of every category."""
-    report = sales_by_category_product(star)
+    report = _category_product_totals(star)
     order = [F.desc("Total_Sales"), F.asc_nulls_first("Product_Name")]
     out = top_k_per_group(report, ["Category"], order, k, salt_on="Product_Name")
     return out.select("Category", "rank", "Product_Name", "Total_Sales")

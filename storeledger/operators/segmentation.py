@@ -152,10 +152,13 @@ class Clustering:
 
 
 def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
-                 tol: float = 1e-4, partitions: int | None = None,
-                 polish_rounds: int = 100) -> Clustering:
+                 tol: float = 1e-4, partitions: int | None = None) -> Clustering:
     """Fit k-means on the z-score columns of ``z`` and bring it to a fixed point.
 
+    Rounds go on until no customer changes segment, which always happens:
+    every round lowers the total distance, and there are finitely many ways to
+    divide the customers.
+
     The input is hash-partitioned on the customer id into ``partitions``
     partitions (by default the session's shuffle partition count) and sorted
     within each, so a given input and configuration give the same model from
@@ -173,14 +176,12 @@ def fit_segments(z: DataFrame, k: int = 4, seed: int = 1, max_iter: int = 20,
         centres = {i: tuple(float(x) for x in c) for i, c in enumerate(model.clusterCenters())}
         counts: dict[int, int] = {}
         rounds = 0
-        for rounds in range(1, polish_rounds + 1):
+        settled = False
+        while not settled:
             new, counts = _cluster_means(data, centres)
-            stable = set(new) == set(centres) and all(
-                abs(a - b) <= 1e-12 * max(1.0, abs(b))
-                for cid in new for a, b in zip(new[cid], centres[cid]))
+            settled = data.where(_nearest(new) != _nearest(centres)).isEmpty()
             centres = new
-            if stable:
-                break
+            rounds += 1
         return Clustering(centres, counts, rounds)
     finally:
         data.unpersist()

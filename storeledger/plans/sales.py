@@ -171,11 +171,11 @@ def product_dim_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    return history.ship_delay_by_mode(cleaned(spark, folder))
+    return history.ship_delay_by_mode(cleaning.distinct_lines(raw_lines(spark, folder)))
 
 
 def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return history.returns_by_category(cleaned(spark, folder))
+    return history.returns_by_category(cleaning.distinct_lines(raw_lines(spark, folder)))
 
 
 def customer_dim_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -310,23 +310,23 @@ FROM (SELECT *, lead(valid_from) OVER w AS nxt, row_number() OVER w AS version
                    Category ASC NULLS FIRST, "Sub-Category" ASC NULLS FIRST))
 """)
 
-SHIP_DELAY_BY_MODE_SQL = _with_clean("""
+SHIP_DELAY_BY_MODE_SQL = f"""WITH lines AS ({PARSED_LINES_SQL})
 SELECT Ship_Mode, count(*)::BIGINT AS lines,
   CAST(sum(date_diff('day', Order_Date, Ship_Date)) AS DOUBLE) / count(*) AS avg_delay_days,
   CAST(min(date_diff('day', Order_Date, Ship_Date)) AS INTEGER) AS min_delay_days,
   CAST(max(date_diff('day', Order_Date, Ship_Date)) AS INTEGER) AS max_delay_days,
   count(*) FILTER (WHERE Ship_Date < Order_Date)::BIGINT AS shipped_before_order
-FROM clean WHERE Order_Date IS NOT NULL AND Ship_Date IS NOT NULL
+FROM lines WHERE Order_Date IS NOT NULL AND Ship_Date IS NOT NULL
 GROUP BY Ship_Mode ORDER BY Ship_Mode NULLS FIRST
-""")
+"""
 
-RETURNS_BY_CATEGORY_SQL = _with_clean("""
+RETURNS_BY_CATEGORY_SQL = f"""WITH lines AS ({PARSED_LINES_SQL})
 SELECT Category, count(*) FILTER (WHERE Sales < 0)::BIGINT AS return_lines,
-  CAST(coalesce(sum(CAST(Sales AS DECIMAL(18,4))) FILTER (WHERE Sales < 0), 0) AS DOUBLE) AS returned_sales,
+  CAST(coalesce(sum(CAST(CASE WHEN Sales < 0 THEN Sales END AS DECIMAL(18,4))), 0) AS DOUBLE) AS returned_sales,
   count(*)::BIGINT AS lines,
   CAST(count(*) FILTER (WHERE Sales < 0) AS DOUBLE) / count(*) AS return_share
-FROM clean GROUP BY Category ORDER BY Category NULLS FIRST
-""")
+FROM lines GROUP BY Category ORDER BY Category NULLS FIRST
+"""
 
 CUSTOMER_DIM_HISTORY_SQL = _with_clean("""
 SELECT Customer_ID, Customer_Name, Segment, valid_from,

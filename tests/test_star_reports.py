@@ -140,3 +140,11 @@ def test_report_plan_prunes_columns_and_pushes_fences(spark, small_dir):
         assert "ReadSchema: struct<Order_Date:date,Sales:double>" in scan
         assert "GreaterThanOrEqual(Sales," in scan and "LessThanOrEqual(Sales," in scan
     assert "partial_sum" in plan
+
+
+def test_returns_count_outlying_amounts(spark):
+    from storeledger.operators import history
+
+    lines = spark.createDataFrame([("Tools", -90000.0), ("Tools", 5.0), ("Tools", None)], "Category string, Sales double")
+    row = history.returns_by_category(lines).first()
+    assert (row.return_lines, row.returned_sales, row.lines) == (1, -90000.0, 3)
