@@ -13,25 +13,29 @@ Two forms share one rule set:
   batch twice changes nothing. Changes whose row id matches no line are set
   aside in a quarantine table.
 
-The stored table is partitioned by a hash bucket of ``row_id``; a batch
-rewrites only the buckets its changes touch, via dynamic partition overwrite
-from a staged copy, so no job ever overwrites a path it is reading.
+The stored table is divided by a hash bucket of ``row_id``. A batch writes the
+buckets its changes touch once, as a new version beside the old one, and then
+makes all of them current by appending a single file to the table's log. A
+stop before that leaves every line as it was, and the batch can run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
-from storeledger.sources.scratch import path_exists, scratch_path
+from storeledger.sources.scratch import materialize, path_exists
 
 CHANGE_TYPES = ("update", "delete")
 _VERSION_TYPE = "struct<changed_at:timestamp_ntz,change_id:bigint>"
 _VERSION_STRUCT = T.StructType([T.StructField("changed_at", T.TimestampNTZType(), True),
                                 T.StructField("change_id", T.LongType(), True)])
 BUCKET = "_bucket"
+WRITE = "_write"
 SALES_VERSION = "_sales_version"
 POSTAL_VERSION = "_postal_version"
 DELETED = "_deleted"
@@ -99,59 +103,67 @@ LINE_TABLE_SCHEMA = T.StructType(
        T.StructField(BUCKET, T.IntegerType(), True)])
 
 
+LOG_SCHEMA = f"{BUCKET} int, {WRITE} string, serial bigint, buckets int"
+
+
 class LineTable:
-    """A stored, bucketed Parquet line table that correction batches update in place.
+    """A stored, bucketed Parquet line table that correction batches keep current.
 
-    The number of buckets is fixed when the table is created: by default one
-    bucket per ``target_bucket_bytes`` of the optimizer's size estimate of the
-    lines (at least ``min_buckets``), so a batch of changes rewrites only the
-    buckets its row ids fall in, each of a bounded size. The count is kept in
-    a hidden ``_layout`` entry of the table folder, which table reads skip.
+    ``buckets`` is the number of parts a new table gets; a batch rewrites the
+    parts its row ids fall in, so choose it to keep a part at some hundred
+    megabytes. The table keeps the number it was created with. Earlier
+    versions of rewritten parts stay in the folder. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, quarantine_path: str,
-                 buckets: int | None = None, target_bucket_bytes: int = 256 << 20,
-                 min_buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, quarantine_path: str, buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.quarantine_path = quarantine_path.rstrip("/")
         self.buckets = buckets
-        self.target_bucket_bytes = target_bucket_bytes
-        self.min_buckets = min_buckets
-
-    @property
-    def _layout_path(self) -> str:
-        return f"{self.path}/_layout"
-
-    def _bucket_count(self) -> int:
-        if self.buckets is None:
-            self.buckets = int(self.spark.read.parquet(self._layout_path).first()["buckets"])
-        return self.buckets
-
-    def _bucket(self, col: str = "row_id") -> Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self._bucket_count())).cast("int")
 
-    def _sized_buckets(self, lines: DataFrame) -> int:
-        size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        return max(self.min_buckets, -(-size // self.target_bucket_bytes))
+    def _log(self) -> DataFrame:
+        """Which write of each bucket became current when."""
+        path = f"{self.path}/log"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(path)
+
+    def _write(self, lines: DataFrame) -> str:
+        """Write a version of the buckets that ``lines`` fill; it is not current yet."""
+        write = uuid.uuid4().hex
+        (lines.withColumn(WRITE, F.lit(write)).repartition(BUCKET)
+              .write.mode("append").partitionBy(WRITE, BUCKET).parquet(f"{self.path}/lines"))
+        return write
+
+    def _make_current(self, buckets: DataFrame, write: str) -> None:
+        """The final step of a change: one file that names the new version of all its buckets."""
+        serial = self._log().agg(F.coalesce(F.max("serial"), F.lit(0)) + 1).first()[0]
+        (buckets.select(F.col(BUCKET).cast("int").alias(BUCKET), F.lit(write).alias(WRITE),
+                        F.lit(serial).cast("bigint").alias("serial"), F.lit(self.buckets).alias("buckets"))
+                .coalesce(1).write.mode("append").parquet(f"{self.path}/log"))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("row_id"), F.lit(self.buckets)).cast("int"))
 
     def create(self, lines: DataFrame) -> None:
         """Replace the table with ``lines`` (the 18 line columns), with no changes applied."""
-        if self.buckets is None:
-            self.buckets = self._sized_buckets(lines)
-        vtype = _VERSION_TYPE
-        (lines.select(*RAW_COLUMNS)
-              .withColumns({SALES_VERSION: F.lit(None).cast(vtype),
-                            POSTAL_VERSION: F.lit(None).cast(vtype),
-                            DELETED: F.lit(False),
-                            BUCKET: self._bucket()})
-              .repartition(BUCKET)
-              .write.mode("overwrite").partitionBy(BUCKET).parquet(self.path))
-        (self.spark.createDataFrame([(self.buckets,)], "buckets int")
-             .write.mode("overwrite").parquet(self._layout_path))
+        unchanged = lines.select(*RAW_COLUMNS).withColumns({
+            SALES_VERSION: F.lit(None).cast(_VERSION_TYPE), POSTAL_VERSION: F.lit(None).cast(_VERSION_TYPE),
+            DELETED: F.lit(False)})
+        write = self._write(self._bucketed(unchanged))
+        self._make_current(self.spark.range(self.buckets).toDF(BUCKET), write)
 
     def stored(self) -> DataFrame:
-        return self.spark.read.schema(LINE_TABLE_SCHEMA).parquet(self.path)
+        """The current version of every bucket, with the bookkeeping columns."""
+        log = self._log()
+        self.buckets = log.agg(F.max_by("buckets", "serial")).first()[0]
+        current = (log.where(F.col(BUCKET) < self.buckets).groupBy(BUCKET)
+                      .agg(F.max_by(WRITE, "serial").alias(WRITE)))
+        schema = T.StructType([*LINE_TABLE_SCHEMA.fields, T.StructField(WRITE, T.StringType(), True)])
+        lines = self.spark.read.schema(schema).parquet(f"{self.path}/lines")
+        # One row per bucket: small enough to broadcast, and it prunes the scan to current versions.
+        return (lines.join(F.broadcast(current), [WRITE, BUCKET], "left_semi")
+                     .select(*LINE_TABLE_SCHEMA.fieldNames()))
 
     def current(self) -> DataFrame:
         """The lines as they stand: deleted lines hidden, bookkeeping columns dropped."""
@@ -161,32 +173,26 @@ class LineTable:
         """All changes set aside so far (distinct), as delivered."""
         if not path_exists(self.spark, self.quarantine_path):
             return self.spark.createDataFrame([], LINE_CORRECTIONS_SCHEMA)
-        return self.spark.read.parquet(self.quarantine_path).drop("_batch").dropDuplicates()
+        set_aside = self.spark.read.schema(LINE_CORRECTIONS_SCHEMA).parquet(self.quarantine_path)
+        return set_aside.drop("_batch").dropDuplicates()
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes; rerunning the same batch id is harmless."""
-        raw = changes.select("change_id", "row_id", "change_type", "sales", "postal_code",
-                             "changed_at", "source")
-        summary = summarize_changes(raw).withColumn(BUCKET, self._bucket())
-        # At most one value per bucket: the partitions this batch can touch.
-        touched = [r[0] for r in raw.select(self._bucket().alias(BUCKET)).distinct().collect()]
-        if not touched:
+        stored = self.stored()
+        raw = materialize(self._bucketed(changes.select(*LINE_CORRECTIONS_SCHEMA.fieldNames())), "changes")
+        if raw.isEmpty():
             return
-        stored = self.stored().where(F.col(BUCKET).isin(touched))
-        orphans = raw.dropDuplicates().join(
-            stored.select("row_id").distinct(), "row_id", "left_anti")
+        touched = raw.select(BUCKET).distinct()
+        stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
+        orphans = raw.drop(BUCKET).dropDuplicates().join(stored.select("row_id").distinct(), "row_id", "left_anti")
         (orphans.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_batch").parquet(self.quarantine_path))
-        staged = scratch_path(self.spark, "line-merge")
-        self._merged(stored, summary).repartition(BUCKET).write.partitionBy(BUCKET).parquet(staged)
-        (self.spark.read.parquet(staged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path))
+        self._make_current(touched, self._write(self._merged(stored, summarize_changes(raw.drop(BUCKET)))))
 
     @staticmethod
     def _merged(target: DataFrame, summary: DataFrame) -> DataFrame:
-        j = target.join(summary.drop(BUCKET), "row_id", "left")
+        j = target.join(summary, "row_id", "left")
         newer_sales = (F.col("_new_sales_version").isNotNull()
                        & (F.col(SALES_VERSION).isNull()
                           | (F.col("_new_sales_version") > F.col(SALES_VERSION))))

@@ -64,24 +64,9 @@ def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound; a small export table stored as one file would
-    otherwise be parsed by a single task. Large inputs already have many
-    splits and are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def classify_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``_kind`` (header, empty, data or malformed), ``_reason`` and the parsed fields."""
-    df = _computed_once(spread(lines), _t=prepared_text(F.col(text_col)))
+    df = _computed_once(lines, _t=prepared_text(F.col(text_col)))
     t = F.col("_t")
     raw = F.regexp_extract_all(F.concat(t, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     df = _computed_once(df, _fields=F.transform(F.transform(raw, _unquote), _empty_to_null),

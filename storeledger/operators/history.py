@@ -1,10 +1,9 @@
 """Dated views of the sales: description history, shipping delays and returns.
 
 * :func:`product_dim_history` and :func:`customer_dim_history` turn the
-  descriptions seen over time into a dated dimension (one row per key and
-  description, valid from its first order date until the next description
-  takes over), so a report can use the description that held on the day of
-  each sale.
+  descriptions seen over time into a dated dimension: one row per key and
+  period in which a description held, so a report can use the description of
+  the day of each sale.
 * :func:`ship_delay_by_mode` measures the days from order to shipment per
   ship mode, counting shipments dated before their order.
 * :func:`returns_by_category` totals the negative amounts (returns) per
@@ -16,43 +15,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.money import amount
+from storeledger.functions.money import amount_that_fits, joined_total, too_large_amount
 
 PRODUCT_ATTRS = ("Product_Name", "Category", "Sub-Category")
 CUSTOMER_ATTRS = ("Customer_Name", "Segment")
 
 
 def dimension_history(clean: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
-    """One row per (key, description) with the dates it was in use.
-
-    ``valid_from`` is the first order date carrying the description;
-    ``valid_to`` is the day before the next description's ``valid_from``
-    (NULL for the description in use at the end). The window is per key over
-    its few descriptions, never over its lines, and the per-description
-    aggregate before it is partial, so a key with many lines costs no more.
+    """One row per key and period in which one description held.
+
+    A day's description is the one most of the key's lines of that day carry
+    (the smallest on ties, NULL first), so a stray spelling among them counts
+    for nothing. Days in a row with the same description make a period; a
+    description that returns later has another. ``valid_to`` is the day before
+    the next period (NULL for the last one), ``lines`` counts the lines that
+    carry the description on the period's days. The windows run over the days
+    of a key, never over its lines.
     """
     q = [f"`{a}`" for a in attrs]
-    spans = (clean.where(F.col(key).isNotNull() & F.col("Order_Date").isNotNull())
-                  .groupBy(key, *q)
-                  .agg(F.min("Order_Date").alias("valid_from"),
-                       F.max("Order_Date").alias("last_seen"),
-                       F.count(F.lit(1)).alias("lines")))
-    w = Window.partitionBy(key).orderBy("valid_from", *[F.asc_nulls_first(c) for c in q])
-    nxt = F.lead("valid_from").over(w)
-    return spans.select(
-        key, *q, "valid_from",
-        F.when(nxt.isNotNull(), F.date_sub(nxt, 1)).alias("valid_to"),
-        "last_seen", F.col("lines").cast("bigint").alias("lines"),
-        F.row_number().over(w).cast("int").alias("version"))
+    daily = (clean.where(F.col(key).isNotNull() & F.col("Order_Date").isNotNull())
+                  .groupBy(key, "Order_Date", *q).agg(F.count(F.lit(1)).alias("lines")))
+    commonest = Window.partitionBy(key, "Order_Date").orderBy(F.desc("lines"), *[F.asc_nulls_first(c) for c in q])
+    days = daily.withColumn("place", F.row_number().over(commonest)).where(F.col("place") == 1)
+    in_time = Window.partitionBy(key).orderBy("Order_Date")
+    description = F.struct(*q)
+    starts = days.withColumn("starts", F.when(description.eqNullSafe(F.lag(description).over(in_time)), 0).otherwise(1))
+    periods = (starts.withColumn("version", F.sum("starts").over(in_time)).groupBy(key, "version", *q)
+                     .agg(F.min("Order_Date").alias("valid_from"), F.max("Order_Date").alias("last_seen"),
+                          F.sum("lines").alias("lines")))
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return periods.select(key, *q, "valid_from", F.date_sub(following, 1).alias("valid_to"), "last_seen", "lines",
+                          F.col("version").cast("int").alias("version"))
 
 
 def product_dim_history(clean: DataFrame) -> DataFrame:
-    """Dated product dimension: each description of a product id and when it held."""
+    """Dated product dimension: the description of each product id over time."""
     return dimension_history(clean, "Product_ID", PRODUCT_ATTRS)
 
 
 def customer_dim_history(clean: DataFrame) -> DataFrame:
-    """Dated customer dimension: each (name, segment) of a customer id and when it held."""
+    """Dated customer dimension: the name and segment of each customer id over time."""
     return dimension_history(clean, "Customer_ID", CUSTOMER_ATTRS)
 
 
@@ -76,10 +78,9 @@ def returns_by_category(lines: DataFrame) -> DataFrame:
     the largest returns.
     """
     s = F.col("Sales")
+    total = joined_total(F.sum(F.when(s < 0, amount_that_fits("Sales"))), F.sum(F.when(s < 0, too_large_amount("Sales"))))
     return (lines.groupBy("Category")
-                 .agg(F.count_if(s < 0).alias("return_lines"),
-                      F.coalesce(F.sum(F.when(s < 0, amount(s))), F.lit(0).cast("decimal(28,4)"))
-                       .cast("double").alias("returned_sales"),
+                 .agg(F.count_if(s < 0).alias("return_lines"), F.coalesce(total, F.lit(0.0)).alias("returned_sales"),
                       F.count(F.lit(1)).alias("lines"))
                  .withColumn("return_share", F.col("return_lines") / F.col("lines"))
                  .orderBy(F.asc_nulls_first("Category")))

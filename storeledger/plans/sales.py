@@ -37,7 +37,7 @@ def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs per column of the deduplicated, parsed lines, before imputation."""
-    return cleaning.null_counts(cleaning.deduplicated_lines(raw_lines(spark, folder)))
+    return cleaning.null_counts(cleaning.distinct_lines(raw_lines(spark, folder)))
 
 
 def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:

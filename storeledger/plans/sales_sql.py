@@ -300,14 +300,20 @@ UNION ALL SELECT 'Fact_Trans', count(*)::BIGINT, count(*)::BIGINT, true FROM cle
 
 PRODUCT_DIM_HISTORY_SQL = _with_clean("""
 SELECT Product_ID, Product_Name, Category, "Sub-Category", valid_from,
-  CASE WHEN nxt IS NOT NULL THEN CAST(nxt - INTERVAL 1 DAY AS DATE) END AS valid_to,
+  CAST(lead(valid_from) OVER (PARTITION BY Product_ID ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
   last_seen, lines, CAST(version AS INTEGER) AS version
-FROM (SELECT *, lead(valid_from) OVER w AS nxt, row_number() OVER w AS version
-      FROM (SELECT Product_ID, Product_Name, Category, "Sub-Category", min(Order_Date) AS valid_from,
-                   max(Order_Date) AS last_seen, count(*)::BIGINT AS lines
-            FROM clean WHERE Product_ID IS NOT NULL AND Order_Date IS NOT NULL GROUP BY ALL)
-      WINDOW w AS (PARTITION BY Product_ID ORDER BY valid_from, Product_Name ASC NULLS FIRST,
-                   Category ASC NULLS FIRST, "Sub-Category" ASC NULLS FIRST))
+FROM (SELECT Product_ID, Product_Name, Category, "Sub-Category", version, min(day) AS valid_from, max(day) AS last_seen, sum(lines)::BIGINT AS lines
+      FROM (SELECT *, sum(starts) OVER (PARTITION BY Product_ID ORDER BY day) AS version
+            FROM (SELECT *, CASE WHEN lag(day) OVER w IS NOT NULL
+                                  AND row(Product_Name, Category, "Sub-Category") IS NOT DISTINCT FROM lag(row(Product_Name, Category, "Sub-Category")) OVER w
+                                 THEN 0 ELSE 1 END AS starts
+                  FROM (SELECT Product_ID, Product_Name, Category, "Sub-Category", Order_Date AS day, count(*) AS lines
+                        FROM clean WHERE Product_ID IS NOT NULL AND Order_Date IS NOT NULL
+                        GROUP BY Product_ID, Order_Date, Product_Name, Category, "Sub-Category"
+                        QUALIFY row_number() OVER (PARTITION BY Product_ID, Order_Date
+                                                   ORDER BY count(*) DESC, Product_Name ASC NULLS FIRST, Category ASC NULLS FIRST, "Sub-Category" ASC NULLS FIRST) = 1)
+                  WINDOW w AS (PARTITION BY Product_ID ORDER BY day)))
+      GROUP BY Product_ID, Product_Name, Category, "Sub-Category", version)
 """)
 
 SHIP_DELAY_BY_MODE_SQL = f"""WITH lines AS ({PARSED_LINES_SQL})
@@ -330,12 +336,18 @@ FROM lines GROUP BY Category ORDER BY Category NULLS FIRST
 
 CUSTOMER_DIM_HISTORY_SQL = _with_clean("""
 SELECT Customer_ID, Customer_Name, Segment, valid_from,
-  CASE WHEN nxt IS NOT NULL THEN CAST(nxt - INTERVAL 1 DAY AS DATE) END AS valid_to,
+  CAST(lead(valid_from) OVER (PARTITION BY Customer_ID ORDER BY valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
   last_seen, lines, CAST(version AS INTEGER) AS version
-FROM (SELECT *, lead(valid_from) OVER w AS nxt, row_number() OVER w AS version
-      FROM (SELECT Customer_ID, Customer_Name, Segment, min(Order_Date) AS valid_from,
-                   max(Order_Date) AS last_seen, count(*)::BIGINT AS lines
-            FROM clean WHERE Customer_ID IS NOT NULL AND Order_Date IS NOT NULL GROUP BY ALL)
-      WINDOW w AS (PARTITION BY Customer_ID ORDER BY valid_from, Customer_Name ASC NULLS FIRST,
-                   Segment ASC NULLS FIRST))
+FROM (SELECT Customer_ID, Customer_Name, Segment, version, min(day) AS valid_from, max(day) AS last_seen, sum(lines)::BIGINT AS lines
+      FROM (SELECT *, sum(starts) OVER (PARTITION BY Customer_ID ORDER BY day) AS version
+            FROM (SELECT *, CASE WHEN lag(day) OVER w IS NOT NULL
+                                  AND row(Customer_Name, Segment) IS NOT DISTINCT FROM lag(row(Customer_Name, Segment)) OVER w
+                                 THEN 0 ELSE 1 END AS starts
+                  FROM (SELECT Customer_ID, Customer_Name, Segment, Order_Date AS day, count(*) AS lines
+                        FROM clean WHERE Customer_ID IS NOT NULL AND Order_Date IS NOT NULL
+                        GROUP BY Customer_ID, Order_Date, Customer_Name, Segment
+                        QUALIFY row_number() OVER (PARTITION BY Customer_ID, Order_Date
+                                                   ORDER BY count(*) DESC, Customer_Name ASC NULLS FIRST, Segment ASC NULLS FIRST) = 1)
+                  WINDOW w AS (PARTITION BY Customer_ID ORDER BY day)))
+      GROUP BY Customer_ID, Customer_Name, Segment, version)
 """)

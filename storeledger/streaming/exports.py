@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storeledger.functions.columns import EXPORT_LINES_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.functions.dates import strict_date
-from storeledger.functions.money import amount
+from storeledger.functions.money import amount_that_fits, joined_total, too_large_amount
 from storeledger.operators.exports import classify_lines, typed_fields
 from storeledger.sources.exports import export_file_stream
 from storeledger.sources.scratch import path_exists
@@ -52,8 +52,30 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+RECORDS_SCHEMA = T.StructType(list(RETAIL_LINES_SCHEMA.fields)
+                              + [T.StructField("first_landed_at", T.TimestampNTZType(), True)])
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True),
+    T.StructField("line_number", T.IntegerType(), True), T.StructField("reason", T.StringType(), True),
+    T.StructField("text", T.StringType(), True), T.StructField("landed_at", T.TimestampNTZType(), True)])
+MONTHS_SCHEMA = T.StructType([
+    T.StructField("Year", T.IntegerType(), True), T.StructField("Month", T.IntegerType(), True),
+    T.StructField("lines", T.LongType(), True), T.StructField("total", T.DecimalType(38, 4), True),
+    T.StructField("large", T.DoubleType(), True)])
+LATE_SCHEMA = T.StructType([
+    T.StructField("landing_day", T.DateType(), True), T.StructField("lines", T.LongType(), True),
+    T.StructField("late_lines", T.LongType(), True), T.StructField("undated_lines", T.LongType(), True),
+    T.StructField("max_delay_days", T.IntegerType(), True)])
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What all batches so far wrote to ``path``, with the batch number.
+
+    The schema is declared, since batches that had nothing to write leave no
+    file to infer one from. Before the first batch the table is empty.
+    """
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType(), True)])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -98,14 +120,12 @@ class ExportIngest:
                             .groupBy(*RAW_COLUMNS)
                             .agg(F.min("landed_at").alias("first_landed_at"))
                             .withColumn(KEY, record_key()))
-            stored = _read_if_exists(self.spark, self.table_path)
-            if stored is not None:
-                records = self._not_seen_before(records.persist(), stored, batch_id, held)
-            new = records.persist()
-            held.append(new)
-            _write_batch(new, self.table_path, batch_id)
+            schema = T.StructType([*RECORDS_SCHEMA.fields, T.StructField(KEY, T.LongType(), True)])
+            stored = read_batches(self.spark, self.table_path, schema)
+            _write_batch(self._not_seen_before(records.persist(), stored, batch_id, held), self.table_path, batch_id)
             if self.monthly_path:
-                self._update_months(new, batch_id)
+                written = read_batches(self.spark, self.table_path, schema).where(F.col(BATCH) == batch_id)
+                self._update_months(written, batch_id)
         finally:
             for df in held:
                 df.unpersist()
@@ -136,15 +156,16 @@ class ExportIngest:
         delta = (new.where(d.isNotNull() & s.isNotNull() & ~F.isnan(s))
                     .groupBy(F.year(d).alias("Year"), F.month(d).alias("Month"))
                     .agg(F.count(F.lit(1)).alias("lines"),
-                         F.sum(amount("sales")).cast("decimal(38,4)").alias("total")))
-        previous = _read_if_exists(self.spark, self.monthly_path)
-        if previous is not None:
-            last = previous.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
-            if last is not None:
-                before = previous.where(F.col(BATCH) == last).drop(BATCH)
-                delta = (before.unionByName(delta).groupBy("Year", "Month")
-                               .agg(F.sum("lines").alias("lines"),
-                                    F.sum("total").cast("decimal(38,4)").alias("total")))
+                         F.sum(amount_that_fits("sales")).cast("decimal(38,4)").alias("total"),
+                         F.sum(too_large_amount("sales")).alias("large")))
+        previous = read_batches(self.spark, self.monthly_path, MONTHS_SCHEMA)
+        last = previous.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
+        if last is not None:
+            before = previous.where(F.col(BATCH) == last).drop(BATCH)
+            delta = (before.unionByName(delta).groupBy("Year", "Month")
+                           .agg(F.sum("lines").alias("lines"),
+                                F.sum("total").cast("decimal(38,4)").alias("total"),
+                                F.sum("large").alias("large")))
         _write_batch(delta, self.monthly_path, batch_id)
 
 
@@ -169,38 +190,20 @@ def start_export_ingest(spark: SparkSession, landing_path: str, table_path: str,
     return _trigger(writer, trigger).start()
 
 
-RECORDS_SCHEMA = T.StructType(list(RETAIL_LINES_SCHEMA.fields)
-                              + [T.StructField("first_landed_at", T.TimestampNTZType(), True)])
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType(), True), T.StructField("file_name", T.StringType(), True),
-    T.StructField("line_number", T.IntegerType(), True), T.StructField("reason", T.StringType(), True),
-    T.StructField("text", T.StringType(), True), T.StructField("landed_at", T.TimestampNTZType(), True)])
-MONTHS_SCHEMA = "Year int, Month int, lines bigint, Total_Sales double"
-LATE_SCHEMA = "landing_day date, lines bigint, late_lines bigint, undated_lines bigint, max_delay_days int"
-
-
 def ingested_records(spark: SparkSession, table_path: str) -> DataFrame:
     """The distinct records ingested so far, with their first landing time."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], RECORDS_SCHEMA)
-    return spark.read.parquet(table_path).drop(BATCH, KEY)
+    return read_batches(spark, table_path, RECORDS_SCHEMA).drop(BATCH)
 
 
 def quarantined_lines(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    if not path_exists(spark, quarantine_path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.parquet(quarantine_path).drop(BATCH)
+    """The malformed lines set aside so far, with the reason."""
+    return read_batches(spark, quarantine_path, QUARANTINE_SCHEMA).drop(BATCH)
 
 
 def running_month_totals(spark: SparkSession, monthly_path: str) -> DataFrame:
     """Month totals as of the latest completed batch."""
-    if not path_exists(spark, monthly_path):
-        return spark.createDataFrame([], MONTHS_SCHEMA)
-    t = spark.read.parquet(monthly_path)
-    latest = t.agg(F.max(BATCH)).scalar()
-    return (t.where(F.col(BATCH) == latest)
-             .select("Year", "Month", F.col("lines").cast("bigint").alias("lines"),
-                     F.col("total").cast("double").alias("Total_Sales")))
+    return latest_version(spark, monthly_path, MONTHS_SCHEMA).select(
+        "Year", "Month", "lines", joined_total(F.col("total"), F.col("large")).alias("Total_Sales"))
 
 
 def late_line_counts(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
@@ -264,9 +267,7 @@ def start_late_line_flags(spark: SparkSession, landing_path: str, output_path: s
     return _trigger(writer, trigger).start()
 
 
-def latest_version(spark: SparkSession, path: str, empty_schema: str = LATE_SCHEMA) -> DataFrame:
+def latest_version(spark: SparkSession, path: str, schema: T.StructType = LATE_SCHEMA) -> DataFrame:
     """The newest ``_batch`` version of a versioned result table (empty if none yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], empty_schema)
-    t = spark.read.parquet(path)
+    t = read_batches(spark, path, schema)
     return t.where(F.col(BATCH) == t.agg(F.max(BATCH)).scalar()).drop(BATCH)

@@ -95,3 +95,28 @@ def test_reopened_table_keeps_its_bucket_layout(spark, lines):
     assert again.buckets == 4
     assert as_map(again.current()) == expected()
     assert table.stored().columns[-1] == "_bucket"
+
+
+def test_a_stop_before_the_last_step_loses_no_line(spark, lines, monkeypatch):
+    table = _table(spark)
+    table.create(lines)
+    before = as_map(table.current())
+    changes = spark.createDataFrame(CHANGES, CHANGE_SCHEMA)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_make_current", stop)
+        with pytest.raises(InterruptedError):
+            table.merge(changes, 0)
+    assert as_map(table.current()) == before and len(before) == 5
+    table.merge(changes, 0)
+    assert as_map(table.current()) == expected()
+
+
+def test_quarantine_without_orphans_is_empty(spark, lines):
+    table = _table(spark)
+    table.create(lines)
+    table.merge(spark.createDataFrame(CHANGES[:2], CHANGE_SCHEMA), 0)
+    assert table.quarantine().isEmpty()

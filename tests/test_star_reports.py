@@ -148,3 +148,16 @@ def test_returns_count_outlying_amounts(spark):
     lines = spark.createDataFrame([("Tools", -90000.0), ("Tools", 5.0), ("Tools", None)], "Category string, Sales double")
     row = history.returns_by_category(lines).first()
     assert (row.return_lines, row.returned_sales, row.lines) == (1, -90000.0, 3)
+
+
+def test_dated_dimension_ignores_stray_spellings_and_keeps_returns(spark):
+    from datetime import date
+    from storeledger.operators import history
+    # Made-up names: a stray spelling on a day of better ones, then a new name, then the old one again.
+    sold = [(1, "Pen"), (1, "Pen"), (2, "Pen"), (2, "Pen"), (2, "pen "), (3, "Pen v2"), (5, "Pen")]
+    lines = spark.createDataFrame([("P", name, "Art", "Pens", date(2021, 5, day)) for day, name in sold],
+                                  "Product_ID string, Product_Name string, Category string, `Sub-Category` string, "
+                                  "Order_Date date")
+    got = history.product_dim_history(lines).orderBy("version").collect()
+    assert [(r.Product_Name, r.valid_from.day, r.valid_to and r.valid_to.day, r.lines) for r in got] == [
+        ("Pen", 1, 2, 4), ("Pen v2", 3, 4, 1), ("Pen", 5, None, 1)]

@@ -123,3 +123,18 @@ def test_exact_record_comparison_is_an_equi_join(spark, small_dir):
     plan = a.join(b, _same_record(a, b), "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert any(j in plan for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
+
+
+def test_first_batches_without_records_dates_or_malformed_lines(spark):
+    base = f"{spark.sparkContext.getCheckpointDir()}/test-first-{uuid.uuid4().hex}"
+    job = stream.ExportIngest(spark, f"{base}/records", f"{base}/quarantine", f"{base}/months")
+    # Made-up deliveries: a header alone, a line without a date, and an amount beyond the decimal type.
+    deliveries = [[EXPORT_HEADER_LINE], [record(1, "N/A", "3")],
+                  [record(2, "03/05/2021", "1000000000000000"), record(3, "04/05/2021", "2.5")]]
+    for i, texts in enumerate(deliveries):
+        rows = [(i * 100 + n, f"{i}.csv", n + 1, dt.datetime(2021, 5, 4 + i), t) for n, t in enumerate(texts)]
+        job.process(spark.createDataFrame(rows, LINE_SCHEMA), i)
+        assert stream.quarantined_lines(spark, f"{base}/quarantine").isEmpty()
+        assert stream.ingested_records(spark, f"{base}/records").count() == [0, 1, 3][i]
+    months = stream.running_month_totals(spark, f"{base}/months").collect()
+    assert [tuple(m) for m in months] == [(2021, 5, 2, 1e15 + 2.5)]
