@@ -1,35 +1,24 @@
-"""Exact quantiles that scale: approximate brackets, then exact counting.
-
-``percentile_disc`` and ``percentile`` merge every distinct value of a
-column into a single task, which breaks on wide-valued columns at scale.
-Here each target rank is found with distributed passes only:
-
-1. one aggregate gives the count ``n`` and ``percentile_approx`` values just
-   below and above each wanted probability (rank error at most ``n/accuracy``),
-   a bracket that holds the target rank;
-2. one grouped pass counts, per bracket, the values below it and each
-   distinct value inside it; only these (value, count) pairs, a bounded
-   number, reach the driver, which reads the exact value at the rank.
-
-When the input is so large that a bracket would hold more than
-``max_candidates`` values, or the approximation missed, :func:`select_ranks`
-first proves which bracket holds the rank and narrows it with a fresh
-``percentile_approx`` over just that bracket, round after round, so the driver
-never receives more than ``max_candidates`` rows whatever the input size.
+"""Exact quantiles by counting, for inputs of any size.
+
+``percentile_disc`` and ``percentile`` merge every distinct value of a column
+into a single task. Here the range between a column's least and greatest value
+is divided into cells, and one grouped pass counts the values of each cell and
+notes its own least and greatest. The cell that holds a wanted rank is the next
+range, until a range holds a single value. A range's two ends always lie in
+different cells, so every pass narrows it and the search ends by itself. The
+driver receives one row per occupied cell, whatever the number of values.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_CANDIDATES = 50_000
-_MAX_ROUNDS = 64
+CELLS = 1 << 14
 
 
 def valid_value(df: DataFrame, column: str) -> Column:
@@ -54,210 +43,64 @@ def linear_ranks(p: float, n: int) -> tuple[int, int, float]:
     return lo + 1, min(lo + 2, n), h - lo
 
 
-@dataclass
-class _Target:
-    column: str
-    rank: int          # 1-based rank among all values
-    lo: float          # candidate range, both ends included
-    hi: float
-    below: int = 0     # values smaller than ``lo`` (already known)
-    proven: tuple[float, float] = (-math.inf, math.inf)   # a range known to hold the rank
-    spread: float = 1.0                                    # widening of the next bracket
-    rest: tuple[float, float] | None = None  # where the rank is if not in [lo, hi] (a split-off end)
-    splits: int = 0                          # ends split off so far
-
-
-def _approx_bounds(df: DataFrame, column: str, ranges, accuracy: int):
-    """Approximate brackets for one rank inside each range; one job per call.
-
-    ``ranges`` holds (lo, hi, size, [rank within range], spread). Returns, per
-    range, the approximate values by probability and the two probabilities
-    used for the bracket.
-    """
-    exprs = []
-    keys = []
-    for i, (lo, hi, size, ranks, spread) in enumerate(ranges):
-        v = F.col(column)
-        in_range = v.between(F.lit(lo), F.lit(hi))
-        delta = 3.0 * spread / accuracy
-        p = ranks[0] / size
-        probs = (max(0.0, p - delta), min(1.0, p + delta))
-        exprs.append(F.percentile_approx(F.when(in_range, v), sorted(set(probs)), accuracy).alias(f"a{i}"))
-        keys.append(probs)
-    row = df.agg(*exprs).first()
-    out = []
-    for i, probs in enumerate(keys):
-        values = row[f"a{i}"] or []
-        out.append((dict(zip(sorted(set(probs)), values)), probs))
-    return out
+def _cell(value: Column, low: float, high: float, cells: int) -> Column:
+    """The cell of a value between ``low`` and ``high``, rising with it; NULL outside."""
+    first, last = max(low, -sys.float_info.max) / 2, min(high, sys.float_info.max) / 2
+    scale = min(cells / (last - first), sys.float_info.max) if last > first else 0.0
+    place = F.floor((value / 2 - F.lit(first)) * F.lit(scale)).cast("int")
+    return (F.when(value == F.lit(low), 0).when(value == F.lit(high), cells + 2)
+             .when((value > F.lit(low)) & (value < F.lit(high)), 1 + place))
 
 
-def select_ranks(
-    values: DataFrame,
-    column: str,
-    n: int,
-    ranks: list[int],
-    accuracy: int = DEFAULT_ACCURACY,
-    max_candidates: int = DEFAULT_MAX_CANDIDATES,
-    first_brackets: dict[int, tuple[float, float]] | None = None,
-) -> dict[int, float]:
-    """Exact values at 1-based ``ranks`` of the non-NULL ``column`` of ``values``.
+def select_ranks(df: DataFrame, wanted: dict[str, tuple[float, float, list[int]]],
+                 cells: int = CELLS) -> dict[str, dict[int, float]]:
+    """Exact values at 1-based ranks of several columns, NULL and NaN left out.
 
-    ``values`` must hold only valid values (no NULL, no NaN) in ``column``.
-    ``first_brackets`` may give, per rank, a guessed range to try first.
+    ``wanted`` gives, per column, its least and greatest value and the ranks.
+    ``cells`` is the number of parts that one pass divides a range into.
     """
-    result: dict[int, float] = {}
-    pending = []
-    for k in sorted(set(ranks)):
-        if first_brackets and k in first_brackets:
-            lo, hi = first_brackets[k]
-            pending.append(_Target(column, k, lo, hi))
-        else:
-            pending.append(_Target(column, k, -math.inf, math.inf))
-    v = F.col(column)
-    for _ in range(_MAX_ROUNDS):
-        if not pending:
+    found: dict[str, dict[int, float]] = {c: {} for c in wanted}
+    # Per range of a column: how many values lie below it, and the ranks it holds.
+    ranges = [(c, low, high, 0, sorted(set(ranks))) for c, (low, high, ranks) in wanted.items()]
+    while ranges:
+        for c, low, high, _, ranks in ranges:
+            if low == high:
+                found[c].update(dict.fromkeys(ranks, low))
+        ranges = [r for r in ranges if r[1] != r[2]]
+        if not ranges:
             break
-        # Prove each bracket holds its rank, and gauge how many distinct values it holds.
-        checks = []
-        for i, t in enumerate(pending):
-            inside = v.between(F.lit(t.lo), F.lit(t.hi))
-            checks.append(F.count_if(v < F.lit(t.lo)).alias(f"b{i}"))
-            checks.append(F.count_if(inside).alias(f"i{i}"))
-            checks.append(F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{i}"))
-        row = values.agg(*checks).first()
-        ready, narrow, retry = [], [], []
-        for i, t in enumerate(pending):
-            below, inside, distinct = row[f"b{i}"], row[f"i{i}"], row[f"d{i}"]
-            if below < t.rank <= below + inside:
-                t.below = below
-                t.proven = (t.lo, t.hi)
-                small = t.lo == t.hi or inside <= max_candidates or distinct <= max_candidates // 2
-                (ready if small else narrow).append((t, inside))
-            else:
-                retry.append(t)
-        # Resolve brackets with few distinct values: (value, count) pairs, capped.
-        if ready:
-            cond = None
-            for t, _ in ready:
-                c = v.between(F.lit(t.lo), F.lit(t.hi))
-                cond = c if cond is None else (cond | c)
-            cap = len(ready) * max_candidates + 1
-            got = values.where(cond).groupBy(v).count().limit(cap + 1).collect()
-            if len(got) > cap:
-                narrow += ready
-            else:
-                counts = sorted((r[0], r[1]) for r in got)
-                for t, _ in ready:
-                    seen = t.below
-                    for value, cnt in counts:
-                        if value < t.lo or value > t.hi:
-                            continue
-                        seen += cnt
-                        if seen >= t.rank:
-                            result[t.rank] = value
-                            break
-        nxt = []
-        # Narrow brackets that hold too many values with a fresh approximation.
-        if narrow:
-            groups = [(t.lo, t.hi, inside, [t.rank - t.below], t.spread) for t, inside in narrow]
-            bounds = _approx_bounds(values, column, groups, accuracy)
-            for (t, inside), (b, probes) in zip(narrow, bounds):
-                lo_p, hi_p = probes
-                lo = max(b.get(lo_p, t.lo) if lo_p > 0 else t.lo, t.lo)
-                hi = min(b.get(hi_p, t.hi) if hi_p < 1 else t.hi, t.hi)
-                if (lo, hi) != (t.lo, t.hi):
-                    nxt.append(_Target(column, t.rank, lo, hi, proven=t.proven, spread=t.spread,
-                                       splits=t.splits))
-                elif t.splits % 2 == 0:
-                    # No progress: one value at the top end holds many rows. Look below it.
-                    nxt.append(_Target(column, t.rank, t.lo, math.nextafter(t.hi, -math.inf),
-                                       proven=t.proven, rest=(t.hi, t.hi), splits=t.splits + 1))
-                else:
-                    # Then at the bottom end.
-                    nxt.append(_Target(column, t.rank, math.nextafter(t.lo, math.inf), t.hi,
-                                       proven=t.proven, rest=(t.lo, t.lo), splits=t.splits + 1))
-        # A bracket that missed its rank: a split-off end holds it; otherwise fall back to
-        # the last range proven to hold it, with a wider next approximation.
-        for t in retry:
-            if t.rest is not None:
-                nxt.append(_Target(column, t.rank, *t.rest, proven=t.rest, splits=t.splits))
-            else:
-                lo, hi = t.proven
-                nxt.append(_Target(column, t.rank, lo, hi, proven=t.proven, spread=t.spread * 4,
-                                   splits=t.splits))
-        pending = nxt
-    if pending:
-        raise RuntimeError(f"exact quantile selection did not converge for {column}")
-    return result
-
-
-def _resolve_in_one_pass(df: DataFrame, targets: list[tuple[str, int, float, float]],
-                         max_candidates: int) -> dict[int, float]:
-    """Resolve ranks inside their brackets with one grouped pass; returns ``{target: value}``.
-
-    Each row contributes, per target, either a "below the bracket" marker or
-    its value when it lies inside the bracket. Grouping by (target, value)
-    yields the count below each bracket and the distinct candidates with their
-    counts. The result is capped, so a bracket wider than expected never floods
-    the driver: a target that cannot be resolved from what came back is left
-    to the narrowing search.
-    """
-    parts = []
-    for i, (column, _, lo, hi) in enumerate(targets):
-        v = valid_value(df, column)
-        key = F.when(v < F.lit(lo), F.lit(-math.inf)).when(v <= F.lit(hi), v)
-        parts.append(F.struct(F.lit(i).alias("t"), key.alias("k")))
-    cap = len(targets) * (max_candidates + 1)
-    rows = (df.select(F.explode(F.array(*parts)).alias("e")).select("e.t", "e.k")
-              .where(F.col("k").isNotNull()).groupBy("t", "k").count().limit(cap + 1).collect())
-    if len(rows) > cap:
-        return {}
-    by_target: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_target.setdefault(r["t"], []).append((r["k"], r["count"]))
-    out = {}
-    for i, (_, k, _, _) in enumerate(targets):
-        pairs = sorted(by_target.get(i, []))
-        below = sum(cnt for value, cnt in pairs if value == -math.inf)
-        if below >= k:
-            continue
-        seen = below
-        for value, cnt in pairs:
-            if value == -math.inf:
-                continue
-            seen += cnt
-            if seen >= k:
-                out[i] = value
-                break
-    return out
-
-
-def first_pass_aggregates(df: DataFrame, spec: dict[str, list[float]],
-                          accuracy: int = DEFAULT_ACCURACY) -> list[Column]:
-    """The aggregates of the first quantile pass: counts and approximate brackets.
+        values = [valid_value(df, c) for c, *_ in ranges]
+        placed = F.array(*[F.struct(F.lit(i).alias("range"), v.alias("v"), _cell(v, low, high, cells).alias("cell"))
+                           for i, (v, (_, low, high, _, _)) in enumerate(zip(values, ranges))])
+        counted = (df.select(F.inline(placed)).where("cell IS NOT NULL").groupBy("range", "cell")
+                     .agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).toPandas())
+        narrower = []
+        for i, of_range in counted.sort_values(["range", "cell"]).groupby("range"):
+            c, _, _, below, ranks = ranges[i]
+            upto = below + of_range["n"].cumsum().to_numpy()
+            held: dict[int, list[int]] = {}
+            for rank in ranks:
+                held.setdefault(int(upto.searchsorted(rank)), []).append(rank)
+            for at, inside in held.items():
+                cell = of_range.iloc[at]
+                narrower.append((c, float(cell["low"]), float(cell["high"]), int(upto[at] - cell["n"]), inside))
+        ranges = narrower
+    return found
+
+
+def first_pass_aggregates(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Count, least and greatest value per column, where the search starts.
 
     They can be computed on their own or observed while ``df`` is written
-    (``DataFrame.observe``), so the bracket search costs no extra scan.
+    (``DataFrame.observe``), so they cost no extra scan.
     """
-    delta = 3.0 / accuracy
-    aggs = []
-    for i, c in enumerate(spec):
-        vv = valid_value(df, c)
-        probs = sorted({min(1.0, max(0.0, p + d)) for p in spec[c] for d in (-delta, delta)})
-        aggs.append(F.count(vv).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(vv, probs, accuracy).alias(f"a{i}"))
-    return aggs
+    return [agg(valid_value(df, c)).alias(f"{name}{i}") for i, c in enumerate(columns)
+            for name, agg in (("n", F.count), ("low", F.min), ("high", F.max))]
 
 
-def exact_quantiles(
-    df: DataFrame,
-    spec: dict[str, list[float]],
-    interpolate: bool = False,
-    accuracy: int = DEFAULT_ACCURACY,
-    max_candidates: int = DEFAULT_MAX_CANDIDATES,
-    first_pass: dict | None = None,
-) -> dict[str, tuple[int, dict[float, float | None]]]:
+def exact_quantiles(df: DataFrame, spec: dict[str, list[float]], interpolate: bool = False,
+                    first_pass: dict | None = None, cells: int = CELLS,
+                    ) -> dict[str, tuple[int, dict[float, float | None]]]:
     """Exact quantiles of several columns; NULL and NaN are skipped.
 
     Without ``interpolate`` the quantile at ``p`` is the value at rank
@@ -265,59 +108,21 @@ def exact_quantiles(
     ``v[floor h] + (h - floor h) (v[floor h + 1] - v[floor h])`` with
     ``h = (n - 1) p`` over the ascending values ``v`` indexed from 0.
     ``first_pass`` may hold the values of :func:`first_pass_aggregates`
-    already computed over ``df`` for the same ``spec``.
+    already computed over ``df`` for the columns of ``spec``.
     Returns ``{column: (n, {p: value})}``, values NULL when ``n`` is 0.
     """
-    cols = list(spec)
-    delta = 3.0 / accuracy
-    probes = {c: sorted({min(1.0, max(0.0, p + d)) for p in spec[c] for d in (-delta, delta)})
-              for c in cols}
-    row = first_pass if first_pass is not None else \
-        df.agg(*first_pass_aggregates(df, spec, accuracy)).first().asDict()
-    out: dict[str, tuple[int, dict[float, float | None]]] = {}
-    pending: dict[str, tuple] = {}
-    for i, c in enumerate(cols):
-        n = row[f"n{i}"]
-        if n == 0:
-            out[c] = (0, {p: None for p in spec[c]})
-            continue
-        approx = dict(zip(probes[c], row[f"a{i}"]))
-        wanted: dict[float, tuple] = {}
-        brackets: dict[int, tuple[float, float]] = {}
-        for p in spec[c]:
-            lo_v = approx[min(1.0, max(0.0, p - delta))]
-            hi_v = approx[min(1.0, max(0.0, p + delta))]
-            if interpolate:
-                k1, k2, w = linear_ranks(p, n)
-                wanted[p] = (k1, k2, w)
-                ks = (k1, k2)
-            else:
-                k = disc_rank(p, n)
-                wanted[p] = (k,)
-                ks = (k,)
-            for k in ks:
-                brackets[k] = (lo_v, hi_v)
-        ranks = sorted({k for w in wanted.values() for k in w[:2] if isinstance(k, int)})
-        pending[c] = (n, ranks, brackets, wanted)
-    # One pass resolves every bracket small enough to list; the rest are narrowed.
-    quick = [(c, k, *pending[c][2][k]) for c in pending for k in pending[c][1]
-             if pending[c][0] * 2 * delta <= max_candidates / 2]
-    found = _resolve_in_one_pass(df, quick, max_candidates) if quick else {}
-    for c, (n, ranks, brackets, wanted) in pending.items():
-        vals = {k: found[i] for i, (cc, k, _, _) in enumerate(quick) if cc == c and i in found}
-        missing = [k for k in ranks if k not in vals]
-        if missing:
-            vals.update(select_ranks(
-                df.select(valid_value(df, c).alias(c)).where(F.col(c).isNotNull()),
-                c, n, missing, accuracy, max_candidates, brackets,
-            ))
-        res = {}
-        for p, w in wanted.items():
-            if interpolate:
-                k1, k2, frac = w
-                a, b = vals[k1], vals[k2]
-                res[p] = a + frac * (b - a)
-            else:
-                res[p] = vals[w[0]]
-        out[c] = (n, res)
-    return out
+    start = first_pass or df.agg(*first_pass_aggregates(df, list(spec))).first().asDict()
+    sizes = {c: start[f"n{i}"] for i, c in enumerate(spec)}
+    places = {c: {p: linear_ranks(p, n) if interpolate else (disc_rank(p, n), disc_rank(p, n), 0.0) for p in spec[c]}
+              for c, n in sizes.items() if n}
+    values = select_ranks(df, {c: (start[f"low{i}"], start[f"high{i}"], [k for a, b, _ in places[c].values() for k in (a, b)])
+                               for i, c in enumerate(spec) if c in places}, cells)
+
+    def quantile(c: str, p: float) -> float | None:
+        if c not in places:
+            return None
+        a, b, share = places[c][p]
+        low, high = values[c][a], values[c][b]
+        return low + share * (high - low) if share else low
+
+    return {c: (n, {p: quantile(c, p) for p in spec[c]}) for c, n in sizes.items()}

@@ -191,13 +191,12 @@ def deduplicated_lines(raw: DataFrame) -> DataFrame:
 def deduplicated_lines_with_probe(raw: DataFrame) -> tuple[DataFrame, dict]:
     """As :func:`deduplicated_lines`, with the first quantile pass observed during the write.
 
-    The counts and approximate brackets that the cleaning statistics start
-    from are aggregated while the working table is written, so they cost no
-    separate scan.
+    The counts and extremes that the cleaning statistics start from are
+    aggregated while the working table is written, so they cost no separate scan.
     """
     df = distinct_lines(raw)
     probe = Observation(f"cleaning_stats_{uuid.uuid4().hex}")
-    written = materialize(df.observe(probe, *first_pass_aggregates(df, STATS_SPEC)), "deduplicated-lines")
+    written = materialize(df.observe(probe, *first_pass_aggregates(df, list(STATS_SPEC))), "deduplicated-lines")
     return written, probe.get
 
 

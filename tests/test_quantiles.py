@@ -49,22 +49,22 @@ def test_matches_sort_with_many_ties(spark, values, p):
     assert math.isclose(lin[p], brute_linear(values, p), rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_narrowing_search_with_tiny_candidate_budget(spark):
+def test_search_takes_many_rounds_with_few_cells(spark):
     rng = np.random.default_rng(7)
     values = rng.normal(100, 30, 20_000).round(4)
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
     n = len(values)
     ranks = [1, 137, n // 2, n - 5, n]
-    got = select_ranks(df, "x", n, ranks, accuracy=50, max_candidates=64)
     s = np.sort(values)
+    got = select_ranks(df, {"x": (s[0], s[-1], ranks)}, cells=4)["x"]
     assert got == {k: float(s[k - 1]) for k in ranks}
 
 
-def test_tiny_budget_through_the_quantile_api(spark):
+def test_few_cells_through_the_quantile_api(spark):
     rng = np.random.default_rng(3)
     values = rng.integers(0, 1_000_000, 5_000).astype(float)
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
-    _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, accuracy=20, max_candidates=16)["x"]
+    _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, cells=2)["x"]
     assert q == {p: brute_disc(list(values), p) for p in (0.25, 0.5, 0.75)}
 
 
@@ -75,13 +75,20 @@ def test_narrowing_search_with_one_value_holding_many_rows(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
     n = len(values)
     ranks = [1, n // 3, n // 2, (2 * n) // 3, n]
-    got = select_ranks(df, "x", n, ranks, accuracy=40, max_candidates=32)
     s = np.sort(values)
+    got = select_ranks(df, {"x": (s[0], s[-1], ranks)}, cells=4)["x"]
     assert got == {k: float(s[k - 1]) for k in ranks}
 
 
 def test_heavy_value_through_the_quantile_api(spark):
     values = [7.0] * 3000 + [float(i) for i in range(2000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, accuracy=20, max_candidates=8)["x"]
+    _, q = exact_quantiles(df, {"x": [0.25, 0.5, 0.75]}, cells=2)["x"]
     assert q == {p: brute_disc(values, p) for p in (0.25, 0.5, 0.75)}
+
+
+def test_infinite_and_extreme_values(spark):
+    values = [-math.inf, -1.7e308, -1.0, 0.0, 5e-324, 2.0, 3.0, 1.7e308, math.inf]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (math.nan,)], "x double")
+    found = select_ranks(df, {"x": (-math.inf, math.inf, list(range(1, 10)))})["x"]
+    assert [found[k] for k in range(1, 10)] == values
