@@ -183,13 +183,13 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return parse_dates(normalize_columns(drop_duplicates(raw)))
 
 
-def deduplicated_lines(raw: DataFrame) -> DataFrame:
-    """Deduplicated, renamed, date-parsed lines, written once as a working table."""
-    return deduplicated_lines_with_probe(raw)[0]
+def deduplicated_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of all distinct lines, written once as a working table."""
+    return materialize(distinct_lines(raw).select(*columns), "deduplicated-columns")
 
 
 def deduplicated_lines_with_probe(raw: DataFrame) -> tuple[DataFrame, dict]:
-    """As :func:`deduplicated_lines`, with the first quantile pass observed during the write.
+    """Distinct lines written once as a working table, and what the write observed of them.
 
     The counts and extremes that the cleaning statistics start from are
     aggregated while the working table is written, so they cost no separate scan.

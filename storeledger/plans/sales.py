@@ -40,18 +40,27 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.null_counts(cleaning.distinct_lines(raw_lines(spark, folder)))
 
 
+def null_counts_after_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column once missing postal codes are filled with the median code."""
+    raw = raw_lines(spark, folder)
+    stats = cleaning.exact_quantiles(cleaning.deduplicated_columns(raw, "Postal_Code"), {"Postal_Code": [0.5]})
+    median = stats["Postal_Code"][1][0.5]
+    lines = cleaning.distinct_lines(raw)
+    return cleaning.null_counts(lines if median is None else cleaning.fill_value(lines, "Postal_Code", median))
+
+
 def exact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    deduped = cleaning.deduplicated_lines(raw_lines(spark, folder))
+    deduped = cleaning.deduplicated_columns(raw_lines(spark, folder), "Postal_Code", "Sales")
     return cleaning.exact_quantiles_report(deduped)
 
 
 def sales_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
-    deduped = cleaning.deduplicated_lines(raw_lines(spark, folder))
+    deduped = cleaning.deduplicated_columns(raw_lines(spark, folder), "Sales")
     return cleaning.fences_frame(spark, cleaning.iqr_bounds(deduped, "Sales"))
 
 
 def outlier_report(spark: SparkSession, folder: str) -> DataFrame:
-    deduped = cleaning.deduplicated_lines(raw_lines(spark, folder))
+    deduped = cleaning.deduplicated_columns(raw_lines(spark, folder), "Sales")
     return cleaning.outlier_report(deduped, cleaning.iqr_bounds(deduped, "Sales"), "Sales")
 
 

@@ -123,6 +123,10 @@ SELECT
 FROM ({PARSED_LINES_SQL})
 """
 
+NULL_COUNTS_AFTER_FILLING_SQL = f"""SELECT * REPLACE (
+  CASE WHEN EXISTS (FROM retail_lines WHERE postal_code IS NOT NULL) THEN 0 ELSE Postal_Code END AS Postal_Code)
+FROM ({NULL_COUNTS_SQL})"""
+
 CUSTOMER_DIM_SQL = _with_clean("SELECT DISTINCT Customer_ID, Customer_Name, Segment FROM clean")
 
 PRODUCT_DIM_SQL = _with_clean(

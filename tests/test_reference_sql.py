@@ -14,6 +14,7 @@ PAIRS = [
     (sales.clean_sales, sales_sql.CLEAN_SALES_SQL),
     (sales.duplicate_report, sales_sql.DUPLICATE_REPORT_SQL),
     (sales.null_counts, sales_sql.NULL_COUNTS_SQL),
+    (sales.null_counts_after_filling, sales_sql.NULL_COUNTS_AFTER_FILLING_SQL),
     (sales.exact_quantiles, sales_sql.EXACT_QUANTILES_SQL),
     (sales.sales_iqr_fences, sales_sql.SALES_IQR_FENCES_SQL),
     (sales.outlier_report, sales_sql.OUTLIER_REPORT_SQL),
