@@ -76,9 +76,14 @@ def retail_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the line table, publish the six serving tables and check each read-back."""
+    """Clean the line table, publish the six serving tables, replace them, and check each read-back.
+
+    Publishing twice into one store shows that a rerun leaves no row of the
+    earlier version behind.
+    """
     clean = cleaning.clean_sales(read_table(spark, folder, "retail_lines"))
     store = publishing.ParquetStore(spark, scratch_path(spark, "serving"))
+    publishing.publish_star(clean, store)
     return publishing.publish_star(clean, store)
 
 

@@ -14,3 +14,19 @@ def test_analysis_run_outputs_agree(spark, small_dir):
     assert summary["sales_by_location"] == sales.sales_by_location(spark, small_dir).count()
     assert summary["column_info"] == 6 and summary["describe_numeric"] == 2
     assert 1 <= summary["rfm_segmentation"] <= 4
+
+
+def test_read_back_check_notices_one_altered_row(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+    from storeledger.operators.publishing import ParquetStore, publish_star
+    from storeledger.plans.sales import cleaned
+
+    class Altering(ParquetStore):
+        def read(self, name):
+            back = super().read(name)
+            least = back.agg(F.min("Row_ID")).first()[0] if name == "Retail_Data" else None
+            return back if least is None else back.withColumn(
+                "Sales", F.when(F.col("Row_ID") == least, F.col("Sales") + 1).otherwise(F.col("Sales")))
+
+    checked = publish_star(cleaned(spark, small_dir), Altering(spark, str(tmp_path / "store"))).collect()
+    assert [r.table_name for r in checked if not r.same_rows] == ["Retail_Data"]
