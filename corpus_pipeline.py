@@ -25,7 +25,8 @@ from storeledger.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents more likely toxic than not."""
-    model = learn_toxicity(docs.where(fold("doc_id", 5) != 0), read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    model = learn_toxicity(*(table.where(fold("doc_id", 5) != 0) for table in (docs, labels)))
     return docs.where(toxicity_score(model, "text") < 0.5)
 
 

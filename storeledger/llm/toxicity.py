@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -174,7 +174,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = 4
 
     At most ``sample_size`` labels of each kind are drawn by a hash of their
     key; that bounds what is broadcast to find their documents, and of a text longer than ``sample_chars`` characters one
-    stretch of that length at a place chosen by the same hash.
+    stretch of that length at a place chosen by the same hash. The scores hold
+    for the shares of the two kinds among all ``labels``, not among those drawn.
     """
     chance = F.xxhash64(F.col("doc_id"))
     labelled = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), chance.alias("chance"))
@@ -184,7 +185,12 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = 4
     taken = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
              .select("toxic", F.substring(F.col("text"), (1 + F.pmod("chance", room)).cast("int"),
                                           F.lit(sample_chars)).alias("text")).collect())
-    return fit_model([(r.text, r.toxic) for r in taken])
+    model = fit_model([(r.text, r.toxic) for r in taken])
+    if len(model.weights) == 1:
+        return model
+    sizes = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    ordinary, toxic = (min(1.0, sample_size / sizes[label]) for label in (0, 1))
+    return replace(model, weights=(model.weights[0] + math.log(ordinary / toxic), *model.weights[1:]))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
@@ -208,7 +214,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; labels teach only where the document's fold of five is not 0."""
     documents = read_table(spark, sf_dir, "documents")
-    model = learn_toxicity(documents.where(fold("doc_id", 5) != 0), read_table(spark, sf_dir, "labels"))
+    labels = read_table(spark, sf_dir, "labels")
+    model = learn_toxicity(*(table.where(fold("doc_id", 5) != 0) for table in (documents, labels)))
     scored = documents.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
                               toxicity_score(model, "text").alias("score"))
     return scored.select("*", (F.col("score") >= 0.5).cast("int").alias("predicted"))

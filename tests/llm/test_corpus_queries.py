@@ -93,3 +93,14 @@ def test_word_probability_sums_over_all_ways_to_write_it():
     p = {piece: np.exp(score) for piece, score in scores.items()}
     expected = (p[b"a"] * p[b"b"] + p[b"ab"]) * p[b"a"] * p[likelihood.STOP]
     assert np.isclose(np.exp(likelihood.word_log_probability(b"aba", scores)), expected)
+
+
+def test_toxicity_scores_do_not_depend_on_how_many_labels_are_drawn(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(words, k=30)), int(i % 10 == 0)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    for size in (100, 1500):
+        model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), size)
+        score = table.select(toxicity.toxicity_score(model, "text").alias("s")).agg({"s": "avg"}).first()[0]
+        assert 0.05 < score < 0.2
