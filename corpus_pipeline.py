@@ -31,8 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without text in any language.
+
+    If no document tells its language, all texts with a letter stay.
+    """
     model = learn_languages(docs.where(fold("doc_id", 3) != 1))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_column(spark, model, "text")["lang"] != UNKNOWN)
 
 
