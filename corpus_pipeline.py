@@ -42,9 +42,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    surplus = near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: one with the smallest id.
+
+    Rows are told apart by id and text, so a repeated row stays once, and
+    another text under the same id is a document of its own.
+    """
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    surplus = near_copies(rows, "row").where("row <> component_id").select("row").distinct()
+    return rows.join(surplus, "row", "left_anti").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 COLUMNS = "doc_id bigint, text string, lang string"
@@ -11,3 +13,12 @@ def test_clean_texts_stay_when_no_language_is_known(spark):
     rows = [(1, "a clean text", None), (2, "Ещё один", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
     kept = corpus_pipeline.drop_unknown_language(spark, spark.createDataFrame(rows, COLUMNS), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    rng = random.Random(9)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(3))
+    rows = [(1, one, "en")] * 3 + [(2, one, "en"), (3, two, "en"), (3, two, "en"), (3, three, "en"), (None, three, "en")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert kept.columns == ["doc_id", "text", "lang"]
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
