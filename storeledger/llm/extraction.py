@@ -8,7 +8,9 @@ kinds of elements hold article words and which hold other words. A kind is a
 tag name or a word of a ``class``, ``id`` or ``role`` attribute.
 
 Words inside elements that hold no article text (menus, adverts, forms and the
-like) score negative and are left out even in the middle of the article.
+like) score negative and are left out even in the middle of the article. An
+element that is only named like these, but holds the marked article and with it
+most of the page's words, is not left out.
 A null or empty page, or one without an article, gives an empty text.
 """
 
@@ -51,6 +53,8 @@ OTHER = frozenset(
     "cookie cookies dialog disqus footer form head header login menu nav navbar navigation newsletter notice popup "
     "promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
+# Elements that hold the page or its article, whatever they are named.
+WHOLE = ARTICLE | {"html", "body"}
 WORD_SCORE = 1.0
 LEAST_TAG_COST = 0.001
 PLAIN_COST = 0.3
@@ -58,11 +62,14 @@ FIRM = 3.0
 
 
 def kinds(tag: str, rest: str) -> list[str]:
-    """The kinds of an element: its tag and the words that name it."""
+    """The kinds of an element: its tag and the words that name it.
+
+    Names of elements around the whole page or article only count if they mark the article.
+    """
     found = [tag]
     for groups in NAMES.findall(rest):
         found += re.split(r"[\s_-]+", "".join(groups).lower())
-    return [k for k in found if k]
+    return [k for k in found if k and (tag not in WHOLE or k in WHOLE)]
 
 
 def cost_of(kind: str, weights: dict[str, float]) -> float:
@@ -71,22 +78,34 @@ def cost_of(kind: str, weights: dict[str, float]) -> float:
     return -weight if kind in OTHER or kind not in PLAIN else min(-weight, PLAIN_COST)
 
 
-def scan(page: str, weights: dict[str, float]) -> tuple[list[tuple[str, bool, bool, float]], list[tuple[int, int]]]:
+def scan(page: str, weights: dict[str, float], spared: frozenset[int] = frozenset(),
+         ) -> tuple[list[tuple[str, bool, bool, float]], list[tuple[int, int]]]:
     """The tokens of a page, and the runs of tokens that its sections hold.
 
     A token is ``(text, kept, starts a block, tag cost)``; the words of tokens
-    that are not kept lie in an element without article text.
+    that are not kept lie in an element without article text. The names of
+    elements that begin at a place in ``spared`` do not count.
     """
     tokens: list[tuple[str, bool, bool, float]] = []
     sections: list[tuple[int, int]] = []
     stack: list[tuple[str, bool, int]] = []
-    at, block = 0, True
+    # Places of the open elements left out for their name alone, or None inside one left out for its tag.
+    around: list[frozenset[int] | None] = [frozenset()]
+    # Marked articles in such elements: depth, first token and places; then words and places.
+    hidden: list[tuple[int, int, frozenset[int]]] = []
+    lost: list[tuple[int, frozenset[int]]] = []
+    at, block, told = 0, True, False
 
     def close(tag: str) -> None:
+        nonlocal told
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] == tag:
                 sections.extend((start, len(tokens)) for name, _, start in stack[i:] if name in SECTIONS)
-                del stack[i:]
+                told = told or any(name == "article" and kept for name, kept, _ in stack[i:])
+                while hidden and hidden[-1][0] >= i:
+                    _, start, places = hidden.pop()
+                    lost.append((sum(len(text.split()) for text, *_ in tokens[start:]), places))
+                del stack[i:], around[i + 1:]
                 return
 
     for token in TOKEN.finditer(page):
@@ -107,13 +126,26 @@ def scan(page: str, weights: dict[str, float]) -> tuple[list[tuple[str, bool, bo
         else:
             if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
                 close(tag)
-            cost = max(cost_of(kind, weights) for kind in kinds(tag, token["rest"]))
+            named = [tag] if token.start() in spared else kinds(tag, token["rest"])
+            cost = max(cost_of(kind, weights) for kind in named)
             if tag not in VOID and (tag not in INLINE or cost >= 1):
+                places = around[-1]
+                # Articles that follow the page's own one are comments or teasers.
+                if places and not told and not ARTICLE.isdisjoint(named):
+                    hidden.append((len(stack), len(tokens), places))
+                if cost >= 1 and places is not None:
+                    places = places | {token.start()} if cost_of(tag, weights) < 1 else None
+                around.append(places)
                 stack.append((tag, cost < 1 and (not stack or stack[-1][1]), len(tokens)))
         tokens.append(("", True, block, max(LEAST_TAG_COST, cost)))
     tokens.append((page[at:], not stack or stack[-1][1], block, 0.0))
     for tag, _, _ in list(stack[:1]):
         close(tag)
+    if lost:
+        words, places = max(lost, key=lambda found: found[0])
+        if words > sum(len(text.split()) for text, kept, *_ in tokens if kept):
+            # The outermost first: it may hold an article that tells the others for comments.
+            return scan(page, weights, spared | {min(places)})
     return tokens, sections
 
 
@@ -146,18 +178,28 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def count_kinds(page: str | None) -> tuple[Counter, Counter]:
-    """Words per kind of enclosing element, in and outside the marked article; none without a mark."""
+    """Words per kind of enclosing element, in and outside the marked article; none without a mark.
+
+    Marked elements inside others without article text are comments or teasers.
+    Only if all are, the first is the article whatever encloses it.
+    """
     inside, outside = Counter(), Counter()
-    stack: list[tuple[str, list[str], bool]] = []
+    stack: list[tuple[str, list[str], bool, int]] = []
+    runs: list[tuple[int, set[str], bool, int]] = []
     at = 0
     for token in TOKEN.finditer(page or ""):
         words = len(page[at:token.start()].split())
         at = token.end()
         if words and stack:
-            marked = any(m for *_, m in stack)
-            target = inside if marked and not any(k in OTHER for _, ks, _ in stack for k in ks) else outside
-            for kind in {k for _, ks, _ in stack for k in ks}:
-                target[kind] += words
+            found = {k for _, ks, *_ in stack for k in ks}
+            depth = max((i for i, (*_, marked, _) in enumerate(stack) if marked), default=None)
+            if depth is None:
+                runs.append((words, found, False, -1))
+            else:
+                place = stack[depth][3]
+                clean = OTHER.isdisjoint(k for _, ks, *_ in stack[depth:] for k in ks)
+                enclosed = not OTHER.isdisjoint(k for _, ks, *_ in stack[:depth] for k in ks)
+                runs.append((words, found, clean, place if enclosed else -1))
         tag = (token["tag"] or "").lower()
         if not tag or tag in VOID:
             continue
@@ -170,7 +212,12 @@ def count_kinds(page: str | None) -> tuple[Counter, Counter]:
             if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
                 stack.pop()
             named = kinds(tag, token["rest"])
-            stack.append((tag, named, any(k in ARTICLE for k in named)))
+            stack.append((tag, named, any(k in ARTICLE for k in named), token.start()))
+    article = min((place for _, _, clean, place in runs if clean), default=-1)
+    for words, found, clean, place in runs:
+        target = inside if clean and place == article else outside
+        for kind in found:
+            target[kind] += words
     return (inside, outside) if inside else (Counter(), Counter())
 
 

@@ -26,6 +26,18 @@ def test_main_text_of_pages_without_text_is_empty(page):
     assert extraction.main_text(page, {}) == ""
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="has-sidebar">{}</body>', '<html id="comments-open"><body>{}</body></html>',
+    '<body><main role="search">{}</main></body>', '<body><div class="with-sidebar">{}</div></body>',
+    '<body><main><div class="header-fixed"><div>{}</div></div></main></body>'])
+def test_an_article_stays_whatever_the_elements_around_it_are_named(around):
+    page = around.format('<nav>menu</nav><article class="share-on"><p>One two three four.</p></article>'
+                         '<div class="comments"><article><p>a reader writes much more than that</p></article></div>')
+    assert extraction.main_text(page, {}) == "One two three four."
+    inside, outside = extraction.count_kinds(page)
+    assert inside["article"] == inside["body"] == 4 and inside["comments"] == 0 and outside["comments"] == 7
+
+
 def test_license_blocks_match_brute_force():
     templates = (licenses.Template("x", "a b c d e f", 0.6), licenses.Template("y", "b c", 1.0, exact=True))
     matcher = licenses.Matcher(templates, {b"a": 9, b"b": 5, b"c": 2})
