@@ -1,7 +1,10 @@
 """Toxicity of documents by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on toxic
-text. A window (one white-space separated word) that the toxic dictionary
+Two zstandard dictionaries are trained, one on ordinary text and one on the
+words of toxic texts that are telling: a likelihood ratio test finds them more
+often in toxic than in ordinary texts. Whole toxic texts are mostly ordinary
+words and make a worse dictionary. How telling a word must be is chosen by the
+scores of labelled documents held out for that. A window (one white-space separated word) that the toxic dictionary
 compresses better than the ordinary one reads like toxic text. Each window is
 compressed between a fixed opening and closing that both dictionaries hold, so
 that even a short window is written as a match and differences of a single
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -35,6 +39,8 @@ CLOSING = b" <and closes here>"
 GAIN_KINDS = 16
 STEM_BYTES = (5, 6, 7)
 REMEMBERED_WINDOWS = 300_000
+# Likelihood ratios from which a word can count as telling.
+LEAST_RATIOS = (15.0, 30.0, 60.0)
 
 
 @dataclass(frozen=True)
@@ -99,8 +105,8 @@ def stems(word: bytes) -> set[bytes]:
     return {word, *(word[:n] + b"-" for n in STEM_BYTES if len(word) > n)}
 
 
-def telling_stems(toxic: list[list[bytes]], ordinary: list[list[bytes]], least: float) -> set[bytes]:
-    """Stems in a larger share of toxic than of ordinary documents, by a likelihood ratio test."""
+def telling_stems(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> dict[bytes, float]:
+    """Stems in a larger share of toxic than of ordinary documents, with their likelihood ratio."""
     in_toxic, in_ordinary = (Counter(s for words in documents for s in {s for w in set(words) for s in stems(w)})
                              for documents in (toxic, ordinary))
     n, m = len(toxic), len(ordinary)
@@ -108,14 +114,13 @@ def telling_stems(toxic: list[list[bytes]], ordinary: list[list[bytes]], least:
     def fit(k: int, of: int, share: float) -> float:
         return (k * math.log(share) if k else 0.0) + ((of - k) * math.log(1 - share) if of > k else 0.0)
 
-    telling = set()
+    telling = {}
     for word, k in in_toxic.items():
         j = in_ordinary[word]
         if k * m > j * n:
             share = (k + j) / (n + m)
             ratio = fit(k, n, k / n) + fit(j, m, j / m) - fit(k, n, share) - fit(j, m, share)
-            if 2 * ratio >= least:
-                telling.add(word)
+            telling[word] = 2 * ratio
     return telling
 
 
@@ -143,12 +148,37 @@ def _logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.
     return weights
 
 
+def _models(ordinary: list[list[bytes]], toxic: list[list[bytes]], dictionary_size: int,
+            least_ratios: tuple[float, ...]) -> Iterator[ToxicityModel]:
+    """A model for each ratio from which a word of a toxic text enters the toxic dictionary."""
+    ratios = telling_stems(toxic, ordinary)
+    ordinary_samples = [b" ".join(words[i:i + 8]) for words in ordinary for i in range(0, len(words), 64)]
+    ordinary_dictionary = _dictionary(ordinary_samples, 4 * dictionary_size)
+    labels = np.repeat([0.0, 1.0], [len(ordinary), len(toxic)])
+    for least in least_ratios:
+        telling = {stem for stem, ratio in ratios.items() if ratio >= least}
+        toxic_samples = [b" " + b" ".join(kept) + b" " for words in toxic
+                         if (kept := [w for w in words if not telling.isdisjoint(stems(w))])]
+        toxic_dictionary = _dictionary(toxic_samples, dictionary_size)
+        rows = gain_counts(ordinary + toxic, WindowGains(ordinary_dictionary, toxic_dictionary))
+        yield ToxicityModel(ordinary_dictionary, toxic_dictionary, tuple(_logistic(rows, labels)))
+
+
+def _loss(model: ToxicityModel, ordinary: list[list[bytes]], toxic: list[list[bytes]]) -> float:
+    """The mean log loss of a model's scores."""
+    rows = gain_counts(ordinary + toxic, WindowGains(model.ordinary, model.toxic))
+    signs = np.repeat([1.0, -1.0], [len(ordinary), len(toxic)])
+    return float(np.logaddexp(0, signs * (rows @ np.array(model.weights))).mean())
+
+
 def fit_model(labelled: list[tuple[str | None, int]], dictionary_size: int = 2048,
-              least_ratio: float = 60.0) -> ToxicityModel:
+              least_ratios: tuple[float, ...] = LEAST_RATIOS) -> ToxicityModel:
     """Train the dictionaries and calibrate the thresholds on labelled texts.
 
-    Without documents of both labels there is nothing to tell apart: every
-    document then scores the share of the label that occurs, or 0 without any.
+    Every fifth text is first held out to choose among ``least_ratios``; the
+    model is then trained on all. Without documents of both labels there is
+    nothing to tell apart: every document then scores the share of the label
+    that occurs, or 0 without any.
     """
     distinct = {text: label for text, label in labelled if text}
     ordinary, toxic = ([windows(text) for text, label in sorted(distinct.items()) if label == wanted]
@@ -156,16 +186,13 @@ def fit_model(labelled: list[tuple[str | None, int]], dictionary_size: int = 204
     if not toxic or not ordinary:
         known = list(distinct.values())
         return ToxicityModel(b"", b"", (4.0 if known and min(known) == 1 else -4.0,))
-    telling = telling_stems(toxic, ordinary, least_ratio)
-    toxic_samples = [b" " + b" ".join(kept) + b" " for words in toxic
-                     if (kept := [w for w in words if not telling.isdisjoint(stems(w))])]
-    ordinary_samples = [b" ".join(words[i:i + 8]) for words in ordinary for i in range(0, len(words), 64)]
-    model = ToxicityModel(_dictionary(ordinary_samples, 4 * dictionary_size),
-                          _dictionary(toxic_samples, dictionary_size), ())
-    gains = WindowGains(model.ordinary, model.toxic)
-    rows = gain_counts(ordinary + toxic, gains)
-    labels = np.repeat([0.0, 1.0], [len(ordinary), len(toxic)])
-    return ToxicityModel(model.ordinary, model.toxic, tuple(_logistic(rows, labels)))
+    least = least_ratios[-1]
+    if len(least_ratios) > 1 and min(len(toxic), len(ordinary)) >= 5:
+        taught = ([words for i, words in enumerate(documents) if i % 5] for documents in (ordinary, toxic))
+        losses = [_loss(model, ordinary[::5], toxic[::5])
+                  for model in _models(*taught, dictionary_size, least_ratios)]
+        least = least_ratios[int(np.argmin(losses))]
+    return next(_models(ordinary, toxic, dictionary_size, (least,)))
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample_size: int = 4000,

@@ -87,6 +87,18 @@ def test_toxicity_learns_words_of_toxic_texts():
     assert scores[0] > 0 > max(scores[1:])
 
 
+def test_toxicity_learns_words_that_few_toxic_texts_share():
+    rng = random.Random(7)
+    plain, vile = (["".join(rng.choices(letters, k=9)) for _ in range(n)]
+                   for letters, n in (("abdeiklmnorst", 400), ("cfghjpquvwxyz", 25)))
+    texts = [(" ".join(rng.choices(plain, k=40) + [vile[i // 8 % 25]] * (i % 8 == 0)), int(i % 8 == 0))
+             for i in range(1600)]
+    model = toxicity.fit_model(texts)
+    rows = toxicity.gain_counts([toxicity.windows(t) for t, _ in texts], toxicity.WindowGains(model.ordinary, model.toxic))
+    found = rows @ np.array(model.weights) > 0
+    assert np.mean(found[::8]) > 0.8 and np.mean(found) < 0.15
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     rng = np.random.default_rng(2)
     for _ in range(30):
