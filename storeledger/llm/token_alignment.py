@@ -8,7 +8,7 @@ tokens that share a byte are linked. Over all documents, the count of an id
 pair tells which id of one vocabulary stands for which of the other.
 
 No token holds a space after another character, so texts are aligned word by
-word, and a word that comes again is not aligned again.
+word, and a word that comes again soon is not aligned again.
 
 Null and empty texts, and those whose tokens don't spell the text exactly, have
 no tokens. Repeated rows count as often as they occur.
@@ -19,13 +19,14 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import accumulate
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -39,25 +40,21 @@ from storeledger.sources.tables import read_table
 
 SPACE_SIGN = "▁"
 WORD_START = re.compile(r"(?<=\S)(?= +\S)")
-# Words of usual length are aligned once and kept, up to a number that fits in a worker's memory.
-WORDS_KEPT, KEPT_LENGTH = 1 << 16, 60
-LINKS_AT_ONCE = 1 << 20
+# Texts are aligned some at a time, and words are kept until they hold so many characters.
+CHARACTERS_AT_ONCE, CHARACTERS_KEPT = 1 << 21, 1 << 21
 # So many id pairs at most are sent to every executor, 17 bytes each.
 FREQUENT_PAIRS = 1 << 19
 ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
 
 
 class Aligned(NamedTuple):
-    """Groups as ``a1,a2|b1;a3|b2`` and links as ``a * 2**32 + b``."""
+    """Groups as ``a1,a2|b1;a3|b2``, and links, each ``a * 2**32 + b``, as 64-bit numbers."""
 
     n_a: int
     n_b: int
     n_groups: int
     groups: str
-    links: list[int]
-
-
-NO_TOKENS = Aligned(0, 0, 0, "", [])
+    links: bytes
 
 
 def linked(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> Iterator[int]:
@@ -69,18 +66,24 @@ def linked(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[i
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
 
 
-def align_ids(ids_a: list[int], lengths_a: list[int], ids_b: list[int], lengths_b: list[int]) -> Aligned:
+def align_ids(ids_a: list[int], lengths_a: Iterable[int], ids_b: list[int], lengths_b: Iterable[int]) -> Aligned:
     """Cut two tokenisations of the same bytes, given as ids and byte lengths, into groups."""
     ends_a, ends_b = list(accumulate(lengths_a)), list(accumulate(lengths_b))
-    index_a = {end: index for index, end in enumerate(ends_a, 1)}
-    index_b = {end: index for index, end in enumerate(ends_b, 1)}
-    groups, links, from_a, from_b = [], [], 0, 0
+    if ends_a == ends_b:  # Every token is a group of its own.
+        groups = ";".join([f"{a}|{b}" for a, b in zip(ids_a, ids_b)])
+        return Aligned(len(ids_a), len(ids_b), len(ids_a), groups, array("q", [a << 32 | b for a, b in zip(ids_a, ids_b)]).tobytes())
+    index_a, index_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
+    groups, links, a, b = [], [], 0, 0
     for end in sorted(index_a.keys() & index_b.keys()):
-        a, b = slice(from_a, index_a[end]), slice(from_b, index_b[end])
-        groups.append(",".join(map(str, ids_a[a])) + "|" + ",".join(map(str, ids_b[b])))
-        links.extend(linked(ids_a[a], ends_a[a], ids_b[b], ends_b[b]))
-        from_a, from_b = a.stop, b.stop
-    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), links)
+        to_a, to_b = index_a[end], index_b[end]
+        if to_a - a == to_b - b == 1:
+            groups.append(f"{ids_a[a]}|{ids_b[b]}")
+            links.append(ids_a[a] << 32 | ids_b[b])
+        else:
+            groups.append(",".join(map(str, ids_a[a:to_a])) + "|" + ",".join(map(str, ids_b[b:to_b])))
+            links.extend(linked(ids_a[a:to_a], ends_a[a:to_a], ids_b[b:to_b], ends_b[b:to_b]))
+        a, b = to_a, to_b
+    return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes())
 
 
 class Aligner:
@@ -95,25 +98,31 @@ class Aligner:
         self.bytes_b = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else
                         name.replace(SPACE_SIGN, " ").encode() for i, name in enumerate(names)]
         self.by_word = not any(re.search(f"[^{SPACE_SIGN}]{SPACE_SIGN}", name) for name in names)
-        self.align_word = lru_cache(WORDS_KEPT)(self._align_part)
-
-    def _align_part(self, part: str) -> Aligned | None:
-        """Align a part of a text that begins with a space; None if its tokens don't spell it."""
-        ids_a, ids_b = self.bpe.encode_ordinary(part), self.pieces.encode(part[1:])
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(tokens_a) == b"".join(tokens_b) == part.encode():
-            return None
-        return align_ids(ids_a, list(map(len, tokens_a)), ids_b, list(map(len, tokens_b)))
-
-    def __call__(self, text: str | None) -> Aligned:
-        if not text:
-            return NO_TOKENS
-        words = WORD_START.split(" " + text) if self.by_word else [" " + text]
-        parts = [self.align_word(word) if len(word) <= KEPT_LENGTH else self._align_part(word) for word in words]
-        if None in parts:
-            return NO_TOKENS
-        n_a, n_b, n_groups, groups, links = zip(*parts)
-        return Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), [link for part in links for link in part])
+        self.known: dict[str, Aligned | None] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Align words, each with a space before it; those whose tokens don't spell them are None."""
+        encode, bytes_a, bytes_b = self.bpe.encode_ordinary, self.bytes_a, self.bytes_b
+        for word, ids_b in zip(words, self.pieces.encode([word[1:] for word in words], num_threads=1)):
+            ids_a = encode(word)
+            tokens_a, tokens_b = [bytes_a[i] for i in ids_a], [bytes_b[i] for i in ids_b]
+            spelt = b"".join(tokens_a) == b"".join(tokens_b) == word.encode()
+            self.known[word] = align_ids(ids_a, map(len, tokens_a), ids_b, map(len, tokens_b)) if spelt else None
+
+    def __call__(self, texts: list[str | None]) -> list[Aligned]:
+        split = [[] if not text else WORD_START.split(" " + text) if self.by_word else [" " + text] for text in texts]
+        self._learn(list(set(chain.from_iterable(split)) - self.known.keys()))
+        aligned = []
+        for words in split:
+            parts = list(map(self.known.__getitem__, words))
+            if not parts or None in parts:
+                aligned.append(Aligned(0, 0, 0, "", b""))
+                continue
+            n_a, n_b, n_groups, groups, links = zip(*parts)
+            aligned.append(Aligned(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)))
+        if sum(map(len, self.known)) > CHARACTERS_KEPT:
+            self.known = {}
+        return aligned
 
 
 def align_tokens(documents: DataFrame, ranks_file: str, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,16 +140,18 @@ def align_tokens(documents: DataFrame, ranks_file: str, model_file: str, key: st
     arrow_schema = to_arrow_schema(schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, done, links = Aligner(*files.value), [], 0
+        aligner = Aligner(*files.value)
         for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                done.append((name, *aligner(value.as_py())))
-                links += len(done[-1][-1])
-                if links > LINKS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*done), arrow_schema.types)), schema=arrow_schema)
-                    done, links = [], 0
-        if done:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*done), arrow_schema.types)), schema=arrow_schema)
+            # Whole texts, as many as hold about CHARACTERS_AT_ONCE.
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(sizes // CHARACTERS_AT_ONCE)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                part = batch.slice(start, end - start)
+                *figures, links = zip(*aligner(part.column(1).to_pylist())) if end > start else [()] * 5
+                ends = np.cumsum([0, *map(len, links)]) // 8
+                pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *map(pa.array, figures, arrow_schema.types[1:-1]), pairs], names=arrow_schema.names)
 
     return texts.mapInArrow(align, schema).withColumnRenamed("key", key)
 
