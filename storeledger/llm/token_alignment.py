@@ -44,7 +44,9 @@ WORD_START = re.compile(r"(?<=\S)(?= +\S)")
 CHARACTERS_AT_ONCE, CHARACTERS_KEPT = 1 << 21, 1 << 21
 # So many id pairs at most are sent to every executor, 17 bytes each.
 FREQUENT_PAIRS = 1 << 19
-ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
+# Links per row that goes through Python, so that a batch of rows is small however long the documents are.
+SLICE = 256
+ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, n_links bigint, links array<array<bigint>>"
 
 
 class Aligned(NamedTuple):
@@ -76,12 +78,11 @@ def align_ids(ids_a: list[int], lengths_a: Iterable[int], ids_b: list[int], leng
     groups, links, a, b = [], [], 0, 0
     for end in sorted(index_a.keys() & index_b.keys()):
         to_a, to_b = index_a[end], index_b[end]
-        if to_a - a == to_b - b == 1:
-            groups.append(f"{ids_a[a]}|{ids_b[b]}")
-            links.append(ids_a[a] << 32 | ids_b[b])
+        groups.append(",".join(map(str, ids_a[a:to_a])) + "|" + ",".join(map(str, ids_b[b:to_b])))
+        if to_a - a == 1 or to_b - b == 1:
+            links += [first << 32 | second for first in ids_a[a:to_a] for second in ids_b[b:to_b]]
         else:
-            groups.append(",".join(map(str, ids_a[a:to_a])) + "|" + ",".join(map(str, ids_b[b:to_b])))
-            links.extend(linked(ids_a[a:to_a], ends_a[a:to_a], ids_b[b:to_b], ends_b[b:to_b]))
+            links += linked(ids_a[a:to_a], ends_a[a:to_a], ids_b[b:to_b], ends_b[b:to_b])
         a, b = to_a, to_b
     return Aligned(len(ids_a), len(ids_b), len(groups), ";".join(groups), array("q", links).tobytes())
 
@@ -131,7 +132,8 @@ def align_tokens(documents: DataFrame, ranks_file: str, model_file: str, key: st
     ``ranks_file`` holds a byte-level BPE vocabulary, a base64 token and its id
     per line, ``model_file`` a SentencePiece model that adds a space in front.
     Both are read here and sent to the executors. ``groups`` lists the ids of
-    both sides as ``a1,a2|b1;a3|b2``; a link is ``a * 2**32 + b``.
+    both sides as ``a1,a2|b1;a3|b2``; a link is ``a * 2**32 + b``, and links
+    come in lists of at most ``SLICE``.
     """
     with open(ranks_file, "rb") as ranks, open(model_file, "rb") as model:
         files = documents.sparkSession.sparkContext.broadcast((ranks.read(), model.read()))
@@ -143,65 +145,69 @@ def align_tokens(documents: DataFrame, ranks_file: str, model_file: str, key: st
         aligner = Aligner(*files.value)
         for batch in batches:
             # Whole texts, as many as hold about CHARACTERS_AT_ONCE.
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(sizes // CHARACTERS_AT_ONCE)) + 1
+            volume = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(volume // CHARACTERS_AT_ONCE)) + 1
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
                 part = batch.slice(start, end - start)
                 *figures, links = zip(*aligner(part.column(1).to_pylist())) if end > start else [()] * 5
-                ends = np.cumsum([0, *map(len, links)]) // 8
-                pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))
+                sizes = np.array([len(part) // 8 for part in links], np.int64)
+                slices = np.concatenate(([0], np.cumsum(-(-sizes // SLICE))))
+                starts = [np.arange(end - size, end, SLICE) for size, end in zip(sizes, np.cumsum(sizes))]
+                pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([*starts, [sizes.sum()]]), pa.int32()),
+                                                 pa.array(np.frombuffer(b"".join(links), np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *map(pa.array, figures, arrow_schema.types[1:-1]), pairs], names=arrow_schema.names)
+                    [part.column(0), *map(pa.array, figures, arrow_schema.types[1:-2]), pa.array(sizes),
+                     pa.ListArray.from_arrays(pa.array(slices, pa.int32()), pairs)], names=arrow_schema.names)
 
     return texts.mapInArrow(align, schema).withColumnRenamed("key", key)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How many links hold each id pair, and whether no other pair of its second id has more."""
+    """How many links (``links``) hold each id pair, and whether no other pair of its second id has more (``best``)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, counts = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            links, counts = np.unique(batch.column(1).flatten().to_numpy(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "links"])
 
-    counted = (aligned.select("links").mapInArrow(count, "link bigint, links bigint")
-               .groupBy("link").agg(F.sum("links").alias("links")))
-    highest = (counted.groupBy(F.col("link").bitwiseAND((1 << 32) - 1).alias("id_b"))
-               .agg(F.max("links").alias("highest")))
-    return (counted.withColumn("id_b", F.col("link").bitwiseAND((1 << 32) - 1)).join(highest, "id_b")
-            .select("link", "links", (F.col("links") == F.col("highest")).alias("best")))
+    counted = (aligned.select("row", F.explode("links").alias("links")).mapInArrow(count_pairs, "link bigint, links bigint").groupBy("link")
+               .agg(F.sum("links").alias("links")).withColumn("id_b", F.col("link").bitwiseAND((1 << 32) - 1)))
+    highest = counted.groupBy("id_b").agg(F.max("links").alias("highest"))
+    return counted.join(highest, "id_b").select("link", "links", (F.col("links") == F.col("highest")).alias("best"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per ``row`` of ``(row, links)``: ``n_best`` and ``count_sum`` of its links.
+    """Per ``row`` of ``(row, links)`` with links: ``n_best`` and ``count_sum`` of these.
 
-    Pairs that make up a large enough share of all links, at most
-    ``FREQUENT_PAIRS``, are looked up in a table sent to the executors; the
-    links of all other pairs are joined with their counts.
+    Most links are of pairs that make up a large share of all links. There can
+    be ``FREQUENT_PAIRS`` of these at most, and they are looked up in a table
+    sent to the executors; the links of all other pairs are joined with their
+    counts.
     """
     total = counts.agg(F.sum("links")).first()[0] or 0
     is_frequent = F.col("links") * FREQUENT_PAIRS >= total
     frequent = counts.where(is_frequent).toArrow().sort_by("link")
     known = counts.sparkSession.sparkContext.broadcast(
-        tuple(frequent[c].to_numpy() for c in ("link", "links", "best")))
+        tuple(frequent[c].to_numpy().astype(np.int64) for c in ("link", "best", "links")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, numbers, best = known.value
+        # A last entry that no link equals keeps every position valid.
+        pairs, *figures = (np.append(column, last) for column, last in zip(known.value, (-1, 0, 0)))
         for batch in batches:
             column = batch.column(1)
             links = column.flatten().to_numpy()
-            ends = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
-            at = np.searchsorted(pairs, links).clip(max=max(len(pairs) - 1, 0))
-            found = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-            sums = [np.concatenate(([0], np.cumsum(np.where(found, table[at], 0) if len(pairs) else np.zeros(len(links), np.int64))))
-                    for table in (best.astype(np.int64), numbers)]
-            rare = np.concatenate(([0], np.cumsum(~found)))[ends].astype(np.int32)
+            starts = np.concatenate(([0], np.cumsum(column.value_lengths().to_numpy())))
+            at = np.searchsorted(pairs[:-1], links)
+            found = pairs[at] == links
+            at[~found] = len(pairs) - 1
+            sums = [np.add.reduceat(values[at], starts[:-1]) if len(links) else links for values in figures]
+            rare = np.concatenate(([0], np.cumsum(~found)))[starts].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(rare), pa.array(links[~found]))], ["row", "n_best", "count_sum", "rare"])
+                [batch.column(0), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(rare), pa.array(links[~found]))],
+                ["row", "n_best", "count_sum", "rare"])
 
     schema = "row bigint, n_best bigint, count_sum bigint, rare array<bigint>"
-    scored = materialize(aligned.select("row", "links").mapInArrow(look_up, schema), "scored-links")
+    scored = materialize(aligned.select("row", F.explode("links").alias("links")).mapInArrow(look_up, schema), "scored-links")
     rest = (scored.select("row", F.explode("rare").alias("link")).join(counts.where(~is_frequent), "link")
             .select("row", F.col("best").cast("bigint").alias("n_best"), F.col("links").alias("count_sum")))
     return (scored.select("row", "n_best", "count_sum").union(rest).groupBy("row")
@@ -212,13 +218,13 @@ def alignment_report(documents: DataFrame, ranks_file: str, model_file: str) ->
     """Per document the size of its alignment, a digest of its groups, and how usual its links are."""
     aligned = align_tokens(documents, ranks_file, model_file).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups",
-        F.size("links").cast("bigint").alias("n_links"),
+        "n_links",
         F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256"), "links")
     aligned = materialize(aligned, "aligned-tokens")
     scores = score_links(aligned, materialize(pair_counts(aligned), "pair-counts"))
-    return aligned.drop("links").join(scores, "row").select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-        "groups_sha256")
+    return aligned.drop("links").join(scores, "row", "left").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links",
+        F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 
 def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
