@@ -4,6 +4,8 @@
   descriptions seen over time into a dated dimension: one row per key and
   period in which a description held, so a report can use the description of
   the day of each sale.
+* :func:`sales_by_description_of_day` reports sales under the description that
+  the product had on the day of each sale.
 * :func:`ship_delay_by_mode` measures the days from order to shipment per
   ship mode, counting shipments dated before their order.
 * :func:`returns_by_category` totals the negative amounts (returns) per
@@ -15,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeledger.functions.money import amount_that_fits, joined_total, too_large_amount
+from storeledger.functions.money import amount, amount_that_fits, joined_total, too_large_amount
 
 PRODUCT_ATTRS = ("Product_Name", "Category", "Sub-Category")
 CUSTOMER_ATTRS = ("Customer_Name", "Segment")
@@ -58,6 +60,23 @@ def customer_dim_history(clean: DataFrame) -> DataFrame:
     return dimension_history(clean, "Customer_ID", CUSTOMER_ATTRS)
 
 
+def sales_by_description_of_day(clean: DataFrame) -> DataFrame:
+    """Sales per product description, each line under the one valid on its order date.
+
+    Periods of a product don't overlap, so every line counts once. Lines
+    without a product or date have no description. The lines are totalled per
+    product and day before they meet the periods.
+    """
+    daily = (clean.groupBy("Product_ID", "Order_Date")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount("Sales")).alias("sales")))
+    periods = product_dim_history(clean).select(
+        F.col("Product_ID").alias("described"), *[f"`{a}`" for a in PRODUCT_ATTRS], "valid_from", "valid_to")
+    valid = (F.col("Product_ID") == F.col("described")) & (F.col("Order_Date") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("Order_Date") <= F.col("valid_to")))
+    return (daily.join(periods, valid, "left").groupBy("Category", "`Sub-Category`", "Product_Name")
+                 .agg(F.sum("lines").alias("lines"), F.sum("sales").cast("double").alias("Total_Sales")))
+
+
 def ship_delay_by_mode(lines: DataFrame) -> DataFrame:
     """Per ship mode: dated lines, mean, least and greatest delay, and early shipments."""
     delay = F.datediff(F.col("Ship_Date"), F.col("Order_Date"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storeledger.operators import star
 from storeledger.sources.files import write_parquet
 from storeledger.sources.jdbc import read_jdbc, write_jdbc
+from storeledger.sources.scratch import materialize
 
 SERVING_TABLES = ("Retail_Data", "Cust_Dim", "Product_Dim", "Loc_Dim", "Time_Dim", "Fact_Trans")
 
@@ -92,3 +93,32 @@ def publish_star(clean: DataFrame, store) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, read_rows bigint, same_rows boolean"
     ).orderBy(F.array_position(F.array(*[F.lit(t) for t in SERVING_TABLES]), F.col("table_name")))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int]:
+    """Rows of both versions of a table, and the rows left of each when equal rows cancel out one by one.
+
+    Rows are equal when all columns are, NULL equal to NULL. Equal rows are
+    counted before they are shuffled.
+    """
+    sides = before.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
+        after.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
+    rows = sides.groupBy(*[f"`{c}`" for c in before.columns]).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    surplus = F.col("_old") - F.col("_new")
+    counts = rows.agg(F.sum("_old"), F.sum("_new"), F.sum(F.greatest(surplus, F.lit(0))), F.sum(F.greatest(-surplus, F.lit(0))))
+    return tuple(int(n or 0) for n in counts.first())
+
+
+def replace_star(clean: DataFrame, store) -> DataFrame:
+    """Replace the six serving tables in their store and report what changed in each.
+
+    The stored version is copied first, since replacing a table deletes it, and
+    is then compared with what the store returns afterwards.
+    """
+    rows = []
+    for name, df in serving_tables(clean).items():
+        before = materialize(store.read(name), f"earlier-{name}")
+        store.write(name, df)
+        rows.append((name, *row_changes(before, store.read(name))))
+    return clean.sparkSession.createDataFrame(
+        rows, "table_name string, old_rows bigint, new_rows bigint, removed_rows bigint, added_rows bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.money import amount
-from storeledger.operators.star import Star
+from storeledger.operators.star import Star, calendar_columns
 
 
 def _q(name: str) -> str:
@@ -176,3 +176,30 @@ def report_join_totals(star: Star) -> DataFrame:
                                        F.col("_sales").cast("decimal(38,4)").alias("_sales")))
     return out.select("path", F.col("matched_rows").cast("bigint").alias("matched_rows"),
                       F.col("_sales").cast("double").alias("Total_Sales"))
+
+
+PLACE_LEVELS = {"all": 0, "region": 1, "state": 2, "city": 3}
+PERIOD_LEVELS = {"all": 0, "year": 1, "quarter": 2, "month": 3}
+
+
+def sales_subtotals(clean: DataFrame) -> DataFrame:
+    """Lines and sales at every level of place and period, from city and month to the grand total.
+
+    The lines are first totalled per city and month; only these totals are
+    repeated for the 16 pairs of levels. A column is NULL where its level does
+    not group by it, and also for its own group of missing values.
+    """
+    places, periods = ["Region", "State", "City"], ["Year", "Quarter", "Month"]
+    dated = clean.withColumns({name: column for name, column in calendar_columns().items() if name in periods})
+    finest = (dated.groupBy(*places, *periods)
+                   .agg(F.count(F.lit(1)).alias("lines"), F.sum(amount("Sales")).alias("_sales")))
+    levels = [[*places[:place], *periods[:period]] for place in PLACE_LEVELS.values() for period in PERIOD_LEVELS.values()]
+
+    def level(names: dict[str, int], columns: list[str]):
+        grouped = sum(1 - F.grouping(c).cast("int") for c in columns)
+        return F.element_at(F.array(*[F.lit(n) for n in names]), grouped + 1)
+
+    return finest.groupingSets(levels, *places, *periods).agg(
+        level(PLACE_LEVELS, places).alias("place_level"), level(PERIOD_LEVELS, periods).alias("period_level"),
+        F.sum("lines").alias("lines"), F.sum("_sales").cast("double").alias("Total_Sales")).select(
+        "place_level", "period_level", *places, *periods, "lines", "Total_Sales")

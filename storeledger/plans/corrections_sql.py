@@ -34,3 +34,22 @@ SELECT CAST(year(Order_Date) AS INTEGER) AS Year, CAST(month(Order_Date) AS INTE
        CAST(sum(CAST(Sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales
 FROM clean WHERE Order_Date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+_SERVING_TABLES = {"Retail_Data": "*", "Cust_Dim": "DISTINCT Customer_ID, Customer_Name, Segment",
+                   "Product_Dim": 'DISTINCT Product_ID, Product_Name, Category, "Sub-Category"',
+                   "Loc_Dim": "DISTINCT Postal_Code, Country, Region, State, City", "Time_Dim": "DISTINCT Order_Date",
+                   "Fact_Trans": "Order_ID, Customer_ID, Product_ID, Postal_Code, Order_Date, Sales"}
+
+
+def _changes(table: str, columns: str) -> str:
+    old, new = f"SELECT {columns} FROM old_clean", f"SELECT {columns} FROM new_clean"
+    counts = (old, new, f"{old} EXCEPT ALL {new}", f"{new} EXCEPT ALL {old}")
+    return f"SELECT '{table}', " + ", ".join(f"(SELECT count(*) FROM ({rows}))" for rows in counts)
+
+
+# The serving tables before and after the corrections, compared as multisets.
+REPUBLISH_CORRECTED_STAR_SQL = f"""
+WITH old_clean AS MATERIALIZED ({CLEAN_SALES_SQL}),
+new_clean AS MATERIALIZED (WITH retail_lines AS ({APPLY_LINE_CORRECTIONS_SQL}) SELECT * FROM ({CLEAN_SALES_SQL}))
+{" UNION ALL ".join(_changes(*table) for table in _SERVING_TABLES.items())}
+"""

@@ -5,8 +5,8 @@ field's closing quote may not be followed by another quote, which makes the
 match unambiguous in the same way.
 """
 
-from storeledger.functions.columns import EXPORT_HEADER_LINE
-from storeledger.plans.sales_sql import CLEAN_SALES_SQL
+from storeledger.functions.columns import CLEAN_COLUMNS, EXPORT_HEADER_LINE
+from storeledger.plans.sales_sql import CLEAN_SALES_SQL, OUTLIER_REPORT_SQL, PARSED_LINES_SQL
 
 _F = '"(?:[^"]|"")*"(?:[^",][^,]*)?|[^,"][^,]*|'
 _TYPES = ["BIGINT"] + ["VARCHAR"] * 10 + ["INTEGER"] + ["VARCHAR"] * 5 + ["DOUBLE"]
@@ -95,3 +95,21 @@ CSV_TO_CLEAN_SALES_SQL = f"""
 WITH retail_lines AS (SELECT {_RECORD_COLUMNS} FROM ({PARSE_CSV_EXPORTS_SQL}))
 SELECT * FROM ({CLEAN_SALES_SQL})
 """
+
+_COUNTED = ", ".join(f'count(*) FILTER (WHERE "{name}" IS NULL) AS "{name}"' for name in CLEAN_COLUMNS)
+
+# Audit figures of the cleaning job over the landed CSV lines.
+RETAIL_CLEANING_JOB_SQL = f"""
+WITH retail_lines AS (SELECT {_RECORD_COLUMNS} FROM ({PARSE_CSV_EXPORTS_SQL})),
+parsed AS ({PARSED_LINES_SQL}), outliers AS ({OUTLIER_REPORT_SQL}),
+before_filling AS (UNPIVOT (SELECT {_COUNTED} FROM parsed) ON COLUMNS(*) INTO NAME column_name VALUE rows),
+figures AS (SELECT 'read_rows' AS figure, (SELECT count(*) FROM retail_lines) AS rows
+  UNION ALL SELECT 'duplicate_rows', (SELECT count(*) FROM retail_lines) - (SELECT count(*) FROM parsed)
+  UNION ALL SELECT 'outlier_rows', outlier_rows FROM outliers
+  UNION ALL SELECT 'reported_clean_rows', reported_clean_rows FROM outliers
+  UNION ALL SELECT 'written_rows', (SELECT count(*) FROM ({CLEAN_SALES_SQL})))
+SELECT figure, '*' AS column_name, rows FROM figures
+UNION ALL SELECT 'missing_before', column_name, rows FROM before_filling
+UNION ALL SELECT 'missing_after', column_name,
+  CASE WHEN column_name = 'Postal_Code' AND rows < (SELECT count(*) FROM parsed) THEN 0 ELSE rows END FROM before_filling
+"""

@@ -4,6 +4,7 @@
 * :func:`analysis_job` reads the cleaned dataset and, in one run, publishes the
   star schema, writes the fact profile, the seven sales reports and the
   customer segmentation to an output folder, and returns a summary.
+* :func:`audited_cleaning_job` is the cleaning job with its audit figures.
 * :func:`append_new_exports` adds newly landed export files to a stored line
   table: files already loaded (per a load log) are skipped, and records
   already in the table are not added again.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import RAW_COLUMNS, RETAIL_LINES_SCHEMA
-from storeledger.operators import cleaning, exports, profiling, publishing, reports, segmentation, star
+from storeledger.operators import cleaning, corrections, exports, profiling, publishing, reports, segmentation, star
 from storeledger.sources.files import read_parquet, write_parquet
 from storeledger.sources.scratch import path_exists, scratch_path
 from storeledger.sources.tables import read_table
@@ -87,6 +88,49 @@ def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_star(clean, store)
 
 
+def republish_corrected_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema, then replace it in the same store by the one after corrections.
+
+    The corrected lines are cleaned afresh, so their median and fences may
+    differ. Returns what changed in each table.
+    """
+    lines = cleaning.drop_duplicates(read_table(spark, folder, "retail_lines"))
+    store = publishing.ParquetStore(spark, scratch_path(spark, "serving"))
+    for name, df in publishing.serving_tables(cleaning.clean_sales(lines)).items():
+        store.write(name, df)
+    corrected = corrections.apply_changes(lines, read_table(spark, folder, "line_corrections"))
+    return publishing.replace_star(cleaning.clean_sales(corrected), store)
+
+
+def audited_cleaning_job(raw: DataFrame, cleaned_path: str) -> DataFrame:
+    """Clean raw lines, replace the cleaned dataset at ``cleaned_path``, and return the audit figures.
+
+    One row per figure: counts of the lines read, repeated, outlying and
+    written under ``*``, and the missing values of every column before and
+    after missing postal codes are filled.
+    """
+    spark = raw.sparkSession
+    counted = Observation(f"read_{uuid.uuid4().hex}")
+    deduped, probe = cleaning.deduplicated_lines_with_probe(raw.observe(counted, F.count(F.lit(1)).alias("rows")))
+    stats = cleaning.cleaning_stats(deduped, probe)
+    write_parquet(cleaning.clean_from_deduplicated(deduped, stats), cleaned_path)
+    outliers = cleaning.outlier_report(deduped, stats.fences).first()
+    filled = deduped if stats.postal_median is None else cleaning.fill_value(deduped, "Postal_Code", stats.postal_median)
+    read = int(counted.get["rows"])
+    rows = [("read_rows", "*", read), ("duplicate_rows", "*", read - outliers["total_rows"]),
+            ("outlier_rows", "*", outliers["outlier_rows"]), ("reported_clean_rows", "*", outliers["reported_clean_rows"]),
+            ("written_rows", "*", read_parquet(spark, cleaned_path).count())]
+    for figure, lines in (("missing_before", deduped), ("missing_after", filled)):
+        rows += [(figure, column, missing) for column, missing in cleaning.null_counts(lines).first().asDict().items()]
+    return spark.createDataFrame(rows, "figure string, column_name string, rows bigint")
+
+
+def retail_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed CSV export lines to a stored cleaned table; returns the audit figures."""
+    records = exports.parse_export_lines(read_table(spark, folder, "export_lines")).select(*RAW_COLUMNS)
+    return audited_cleaning_job(records, scratch_path(spark, "cleaned-sales"))
+
+
 def append_new_exports(spark: SparkSession, export_lines: DataFrame, table_path: str,
                        log_path: str) -> int:
     """Load the export files not yet in the load log into the line table; returns files added.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators import cleaning, history, reports, segmentation, sketches, star
+from storeledger.operators import cleaning, forecast, history, reports, segmentation, sketches, star
 from storeledger.sources.tables import read_table
 
 
@@ -160,6 +160,14 @@ def report_join_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_join_totals(star_of(spark, folder))
 
 
+def sales_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.sales_subtotals(cleaned(spark, folder))
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_sales_forecast(cleaned(spark, folder))
+
+
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     deduped = cleaning.drop_duplicates(raw_lines(spark, folder))
     return sketches.approx_quantiles(deduped, "sales")

@@ -355,3 +355,20 @@ FROM (SELECT Customer_ID, Customer_Name, Segment, version, min(day) AS valid_fro
                   WINDOW w AS (PARTITION BY Customer_ID ORDER BY day)))
       GROUP BY Customer_ID, Customer_Name, Segment, version)
 """)
+
+# Every pair of levels as a plain grouping of its own.
+_PLACES = {"all": [], "region": ["Region"], "state": ["Region", "State"], "city": ["Region", "State", "City"]}
+_PERIODS = {"all": [], "year": ["Year"], "quarter": ["Year", "Quarter"], "month": ["Year", "Quarter", "Month"]}
+_TYPES = {"Region": "VARCHAR", "State": "VARCHAR", "City": "VARCHAR", "Year": "INTEGER", "Quarter": "BIGINT", "Month": "INTEGER"}
+
+
+def _subtotal(place: str, period: str) -> str:
+    grouped = [*_PLACES[place], *_PERIODS[period]]
+    columns = ", ".join(f"{c if c in grouped else 'NULL'}::{t} AS {c}" for c, t in _TYPES.items())
+    return f"""SELECT '{place}' AS place_level, '{period}' AS period_level, {columns}, count(*)::BIGINT AS lines,
+      CAST(sum(CAST(Sales AS DECIMAL(18,4))) AS DOUBLE) AS Total_Sales FROM dated GROUP BY {", ".join(grouped) or "()"}
+      HAVING count(*) > 0"""
+
+
+SALES_SUBTOTALS_SQL = _with_clean(", dated AS (SELECT *, year(Order_Date) AS Year, quarter(Order_Date) AS Quarter, month(Order_Date) AS Month FROM clean)\n"
+                                  + "\nUNION ALL ".join(_subtotal(a, b) for a in _PLACES for b in _PERIODS))

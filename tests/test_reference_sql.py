@@ -7,8 +7,8 @@ import os
 import pytest
 
 from conftest import canonical, duck_for
-from storeledger.plans import (analysis, analysis_sql, corrections, corrections_sql, exports,
-                               exports_sql, jobs, sales, sales_sql)
+from storeledger.plans import (analysis, analysis_sql, corrections, corrections_sql, customers, customers_sql,
+                               exports, exports_sql, jobs, products, products_sql, sales, sales_sql)
 
 PAIRS = [
     (sales.clean_sales, sales_sql.CLEAN_SALES_SQL),
@@ -61,6 +61,13 @@ PAIRS = [
     (corrections.orphan_corrections, corrections_sql.ORPHAN_CORRECTIONS_SQL),
     (corrections.corrected_monthly_sales, corrections_sql.CORRECTED_MONTHLY_SALES_SQL),
     (jobs.publish_star_schema, sales_sql.PUBLISH_STAR_SCHEMA_SQL),
+    (jobs.republish_corrected_star, corrections_sql.REPUBLISH_CORRECTED_STAR_SQL),
+    (jobs.retail_cleaning_job, exports_sql.RETAIL_CLEANING_JOB_SQL),
+    (sales.sales_subtotals, sales_sql.SALES_SUBTOTALS_SQL),
+    (products.products_bought_together, products_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (products.product_abc_classes, products_sql.PRODUCT_ABC_CLASSES_SQL),
+    (products.sales_by_description_of_day, products_sql.SALES_BY_DESCRIPTION_OF_DAY_SQL),
+    (customers.customer_retention_cohorts, customers_sql.CUSTOMER_RETENTION_COHORTS_SQL),
 ]
 
 
