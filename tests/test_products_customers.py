@@ -174,3 +174,22 @@ def test_forecast_of_short_and_broken_histories(spark):
 def test_equal_rows_cancel_out_one_by_one(spark):
     before, after = ([(1, None), (1, None), (2, "x"), (3, "y")], [(1, None), (3, "y"), (3, "y"), (3, "Y")])
     assert row_changes(*(spark.createDataFrame(rows, "a int, `b c` string") for rows in (before, after))) == (4, 4, 2, 2)
+
+
+def test_customers_of_every_span_of_months(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    seen, lines = {}, Counter()
+    for customer, day in sales.cleaned(spark, folder).where("Order_Date IS NOT NULL").select("Customer_ID", "Order_Date").collect():
+        month = day.replace(day=1)
+        lines[month] += 1
+        seen.setdefault(month, set()).update([customer] if customer is not None else [])
+    rows = customer_jobs.customers_by_month_span(spark, folder).collect()
+    months = sorted(lines)
+    assert [(r.from_month, r.to_month) for r in rows] == [(a, b) for a in months for b in months if a <= b]
+    off = []
+    for r in rows:
+        span = [m for m in months if r.from_month <= m <= r.to_month]
+        exact = len(set().union(*[seen[m] for m in span]))
+        assert r.lines == sum(lines[m] for m in span)
+        off.append(abs(r.customers - exact) / exact)
+    assert max(off) <= 0.1 and sorted(off)[int(0.95 * len(off))] <= 0.05
