@@ -36,7 +36,6 @@ from storeledger.sources.tables import read_table
 
 END = "\n"  # No word can hold it.
 DISCOUNT = 0.5
-LONGEST_PIECE = 16
 BATCH_DOCUMENTS = 2000
 BATCH_BYTES = 8 << 20
 STOP, RARE = b"\n", b"\x00"  # Entries for the end of a word, and for a byte without a piece.
@@ -50,7 +49,7 @@ def tokenizer_scores(model_file: str) -> dict[bytes, float]:
            if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     for rank, i in enumerate(sorted(ids, key=lambda i: (-model.get_score(i), i))):
         piece = model.id_to_piece(i).replace("▁", "").encode().lower()
-        if 0 < len(piece) <= LONGEST_PIECE:
+        if piece:
             weights[piece] = weights.get(piece, 0.0) + 1 / (rank + 100)
     return normalised(weights | {STOP: 0.3 * sum(weights.values())})
 
@@ -68,24 +67,38 @@ def add_logs(terms: list[float]) -> float:
     return top if len(terms) == 1 else top + math.log(sum([math.exp(t - top) for t in terms]))
 
 
-def forward(word: bytes, scores: dict[bytes, float]) -> tuple[list[float], list[list[tuple[int, bytes, float]]]]:
-    """Log probability of all ways to write each beginning of a word, and the arcs that end there."""
-    reached, arcs = [0.0], [[]]
-    for end in range(1, len(word) + 1):
-        into = [(start, piece, score) for start in range(max(0, end - LONGEST_PIECE), end)
-                if (score := scores.get(piece := word[start:end])) is not None]
-        if not into or into[-1][0] != end - 1:
-            into.append((end - 1, RARE, scores[RARE]))
-        reached.append(add_logs([reached[start] + score for start, _, score in into]))
-        arcs.append(into)
+def with_beginnings(scores: dict[bytes, float]) -> dict[bytes, float | None]:
+    """The scores and, as None, all beginnings of pieces that are no piece, so that a search can stop early."""
+    return {piece[:end]: None for piece in scores for end in range(1, len(piece))} | scores
+
+
+def forward(word: bytes, lattice: dict[bytes, float | None]) -> tuple[list[float], list[list[tuple[int, bytes, float]]]]:
+    """Log probability of all ways to write each beginning of a word, and the arcs that end there.
+
+    ``lattice`` holds every beginning of a piece, as :func:`with_beginnings` gives it.
+    """
+    reached, arcs = [0.0], [[] for _ in range(len(word) + 1)]
+    for start in range(len(word)):
+        for end in range(start + 1, len(word) + 1):
+            score = lattice.get(piece := word[start:end], 0.0)
+            if score == 0.0:
+                break
+            if score is not None:
+                arcs[end].append((start, piece, score))
+        into = arcs[start + 1]
+        if not into or into[-1][0] != start:
+            into.append((start, RARE, lattice[RARE]))
+        # No later start leads here any more.
+        reached.append(add_logs([reached[earlier] + score for earlier, _, score in into]) if len(into) > 1 else
+                       reached[into[0][0]] + into[0][2])
     return reached, arcs
 
 
-def word_log_probability(word: bytes, scores: dict[bytes, float]) -> float:
+def word_log_probability(word: bytes, scores: dict[bytes, float | None]) -> float:
     return forward(word, scores)[0][-1] + scores[STOP]
 
 
-def expected_uses(word: bytes, scores: dict[bytes, float], uses: dict[bytes, float]) -> None:
+def expected_uses(word: bytes, scores: dict[bytes, float | None], uses: dict[bytes, float]) -> None:
     """Add how often each piece writes the word, over all ways weighted by their probability."""
     reached, arcs = forward(word, scores)
     after = [-math.inf] * len(word) + [0.0]
@@ -101,11 +114,13 @@ def expected_uses(word: bytes, scores: dict[bytes, float], uses: dict[bytes, flo
 
 def estimated_scores(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
     """Piece scores after one expectation and maximisation over a table of distinct words."""
+    lattice = with_beginnings(scores)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses: dict[bytes, float] = {}
         for batch in batches:
             for word in batch.column(0):
-                expected_uses(word.as_py().encode(), scores, uses)
+                expected_uses(word.as_py().encode(), lattice, uses)
         yield pa.RecordBatch.from_pydict({"piece": list(uses), "uses": list(uses.values())},
                                          pa.schema([("piece", pa.binary()), ("uses", pa.float64())]))
 
@@ -165,10 +180,11 @@ def text_log_probabilities(documents: DataFrame, model_file: str) -> DataFrame:
     total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scores = estimated_scores(counts.where((F.col("n") > 0) & (F.col("word") != END)).select("word"),
                               tokenizer_scores(model_file))
+    lattice = with_beginnings(scores)
     left = (DISCOUNT * distinct + 1) / (total + 1)
 
     def probability(found: pa.Array, n: pa.Array) -> pa.Array:
-        spelled = np.array([scores[STOP] if w == END else word_log_probability(w.encode(), scores)
+        spelled = np.array([scores[STOP] if w == END else word_log_probability(w.encode(), lattice)
                             for w in found.to_pylist()])
         known = n.to_numpy(zero_copy_only=False)
         own = np.log(np.maximum((known - DISCOUNT * (known > 0)) / (total + 1), 1e-300))

@@ -17,6 +17,7 @@ no tokens. Repeated rows count as often as they occur.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from array import array
@@ -141,23 +142,31 @@ def align_tokens(documents: DataFrame, ranks_file: str, model_file: str, key: st
     schema = StructType([texts.schema["key"], *StructType.fromDDL(ALIGNED)])
     arrow_schema = to_arrow_schema(schema)
 
+    def align_batch(aligner: Aligner, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # Whole texts, as many as hold about CHARACTERS_AT_ONCE.
+        volume = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(volume // CHARACTERS_AT_ONCE)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            part = batch.slice(start, end - start)
+            *figures, links = zip(*aligner(part.column(1).to_pylist())) if end > start else [()] * 5
+            sizes = np.array([len(part) // 8 for part in links], np.int64)
+            slices = np.concatenate(([0], np.cumsum(-(-sizes // SLICE))))
+            starts = [np.arange(end - size, end, SLICE) for size, end in zip(sizes, np.cumsum(sizes))]
+            pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([*starts, [sizes.sum()]]), pa.int32()),
+                                             pa.array(np.frombuffer(b"".join(links), np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *map(pa.array, figures, arrow_schema.types[1:-2]), pa.array(sizes),
+                 pa.ListArray.from_arrays(pa.array(slices, pa.int32()), pairs)], names=arrow_schema.names)
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files.value)
-        for batch in batches:
-            # Whole texts, as many as hold about CHARACTERS_AT_ONCE.
-            volume = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(volume // CHARACTERS_AT_ONCE)) + 1
-            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-                part = batch.slice(start, end - start)
-                *figures, links = zip(*aligner(part.column(1).to_pylist())) if end > start else [()] * 5
-                sizes = np.array([len(part) // 8 for part in links], np.int64)
-                slices = np.concatenate(([0], np.cumsum(-(-sizes // SLICE))))
-                starts = [np.arange(end - size, end, SLICE) for size, end in zip(sizes, np.cumsum(sizes))]
-                pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([*starts, [sizes.sum()]]), pa.int32()),
-                                                 pa.array(np.frombuffer(b"".join(links), np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *map(pa.array, figures, arrow_schema.types[1:-2]), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(slices, pa.int32()), pairs)], names=arrow_schema.names)
+        # Nothing here makes cycles, and the collector would go through all known words again and again.
+        gc.disable()
+        try:
+            for batch in batches:
+                yield from align_batch(aligner, batch)
+        finally:
+            gc.enable()
 
     return texts.mapInArrow(align, schema).withColumnRenamed("key", key)
 
