@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.columns import RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.operators import cleaning, corrections, exports, profiling, publishing, reports, segmentation, star
 from storeledger.sources.files import read_parquet, write_parquet
-from storeledger.sources.scratch import path_exists, scratch_path
+from storeledger.sources.scratch import materialize, path_exists, scratch_path
 from storeledger.sources.tables import read_table
 from storeledger.streaming.exports import KEY as RECORD_KEY
 from storeledger.streaming.exports import record_key
@@ -110,13 +110,13 @@ def audited_cleaning_job(raw: DataFrame, cleaned_path: str) -> DataFrame:
     after missing postal codes are filled.
     """
     spark = raw.sparkSession
-    counted = Observation(f"read_{uuid.uuid4().hex}")
-    deduped, probe = cleaning.deduplicated_lines_with_probe(raw.observe(counted, F.count(F.lit(1)).alias("rows")))
+    raw = materialize(raw, "read-lines")
+    deduped, probe = cleaning.deduplicated_lines_with_probe(raw)
     stats = cleaning.cleaning_stats(deduped, probe)
     write_parquet(cleaning.clean_from_deduplicated(deduped, stats), cleaned_path)
     outliers = cleaning.outlier_report(deduped, stats.fences).first()
     filled = deduped if stats.postal_median is None else cleaning.fill_value(deduped, "Postal_Code", stats.postal_median)
-    read = int(counted.get["rows"])
+    read = raw.count()
     rows = [("read_rows", "*", read), ("duplicate_rows", "*", read - outliers["total_rows"]),
             ("outlier_rows", "*", outliers["outlier_rows"]), ("reported_clean_rows", "*", outliers["reported_clean_rows"]),
             ("written_rows", "*", read_parquet(spark, cleaned_path).count())]
