@@ -113,3 +113,16 @@ UNION ALL SELECT 'missing_before', column_name, rows FROM before_filling
 UNION ALL SELECT 'missing_after', column_name,
   CASE WHEN column_name = 'Postal_Code' AND rows < (SELECT count(*) FROM parsed) THEN 0 ELSE rows END FROM before_filling
 """
+
+# A week closes 21 days after its Monday; records that land later only count as late.
+STREAM_WEEKLY_CLOSING_SQL = f"""
+WITH r AS ({STREAM_INGEST_EXPORTS_SQL}),
+d AS (SELECT *, CAST(date_trunc('week', CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                                        THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END) AS DATE) AS week_start FROM r),
+t AS (SELECT *, first_landed_at >= CAST(week_start + 21 AS TIMESTAMP) AS late FROM d
+      WHERE week_start IS NOT NULL AND sales IS NOT NULL AND NOT isnan(sales))
+SELECT week_start, count(*) FILTER (WHERE NOT late)::BIGINT AS lines,
+       coalesce(CAST(sum(CAST(sales AS DECIMAL(18,4))) FILTER (WHERE NOT late) AS DOUBLE), 0.0) AS Total_Sales,
+       count(*) FILTER (WHERE late)::BIGINT AS late_lines
+FROM t GROUP BY week_start ORDER BY week_start
+"""

@@ -14,6 +14,9 @@ Two streaming jobs are provided:
   narrow column of the history, not all of it) and only new ones appended. Every write of batch ``N`` goes to partitions
   ``_batch=N`` replaced by dynamic overwrite, so a batch replayed after a
   restart rewrites exactly what it wrote before: nothing is lost or doubled.
+* The same stream can close sales weeks: a week's total stops changing
+  ``CLOSED_AFTER_DAYS`` after its Monday, and records that land later are set
+  aside in a table of their own.
 * :func:`start_late_line_counts` counts, per landing day, lines whose order
   date lies well before their landing, as a streaming aggregate, and
   :func:`start_late_line_flags` writes each such line to a file sink.
@@ -37,6 +40,7 @@ from storeledger.sources.scratch import path_exists
 
 BATCH = "_batch"
 KEY = "_record_key"
+CLOSED_AFTER_DAYS = 21
 
 
 def export_line_stream(spark: SparkSession, landing_path: str,
@@ -62,6 +66,10 @@ MONTHS_SCHEMA = T.StructType([
     T.StructField("Year", T.IntegerType(), True), T.StructField("Month", T.IntegerType(), True),
     T.StructField("lines", T.LongType(), True), T.StructField("total", T.DecimalType(38, 4), True),
     T.StructField("large", T.DoubleType(), True)])
+WEEKS_SCHEMA = T.StructType([
+    T.StructField("week_start", T.DateType(), True), T.StructField("lines", T.LongType(), True),
+    T.StructField("late_lines", T.LongType(), True), T.StructField("total", T.DecimalType(38, 4), True),
+    T.StructField("large", T.DoubleType(), True)])
 LATE_SCHEMA = T.StructType([
     T.StructField("landing_day", T.DateType(), True), T.StructField("lines", T.LongType(), True),
     T.StructField("late_lines", T.LongType(), True), T.StructField("undated_lines", T.LongType(), True),
@@ -101,8 +109,11 @@ class ExportIngest:
     """Per-batch logic of the export ingestion stream (usable on static batches too)."""
 
     def __init__(self, spark: SparkSession, table_path: str, quarantine_path: str,
-                 monthly_path: str | None = None):
+                 monthly_path: str | None = None, weekly_path: str | None = None,
+                 late_path: str | None = None):
         self.spark = spark
+        self.weekly_path = weekly_path
+        self.late_path = late_path
         self.table_path = table_path
         self.quarantine_path = quarantine_path
         self.monthly_path = monthly_path
@@ -123,9 +134,11 @@ class ExportIngest:
             schema = T.StructType([*RECORDS_SCHEMA.fields, T.StructField(KEY, T.LongType(), True)])
             stored = read_batches(self.spark, self.table_path, schema)
             _write_batch(self._not_seen_before(records.persist(), stored, batch_id, held), self.table_path, batch_id)
+            written = read_batches(self.spark, self.table_path, schema).where(F.col(BATCH) == batch_id)
             if self.monthly_path:
-                written = read_batches(self.spark, self.table_path, schema).where(F.col(BATCH) == batch_id)
                 self._update_months(written, batch_id)
+            if self.weekly_path and self.late_path:
+                self._update_weeks(written.drop(BATCH, KEY), batch_id)
         finally:
             for df in held:
                 df.unpersist()
@@ -150,6 +163,19 @@ class ExportIngest:
         prior = earlier.join(seen, KEY, "left_semi").select(*RAW_COLUMNS)
         return fresh.unionByName(again.join(prior, _same_record(again, prior), "left_anti"))
 
+    def _update_weeks(self, new: DataFrame, batch_id: int) -> None:
+        """Set late records aside, and write what the others add to their weeks."""
+        week = F.trunc(strict_date("order_date"), "week")
+        closed = F.col("first_landed_at") >= F.date_add("week_start", CLOSED_AFTER_DAYS).cast("timestamp_ntz")
+        dated = (new.where(F.col("sales").isNotNull() & ~F.isnan("sales")).withColumn("week_start", week)
+                    .where(F.col("week_start").isNotNull()).withColumn("late", closed))
+        _write_batch(dated.where("late").drop("late"), self.late_path, batch_id)
+        in_time = dated.withColumn("sales", F.when(~F.col("late"), F.col("sales")))
+        _write_batch(in_time.groupBy("week_start").agg(
+            F.count_if(~F.col("late")).alias("lines"), F.count_if("late").alias("late_lines"),
+            F.sum(amount_that_fits("sales")).cast("decimal(38,4)").alias("total"),
+            F.sum(too_large_amount("sales")).alias("large")), self.weekly_path, batch_id)
+
     def _update_months(self, new: DataFrame, batch_id: int) -> None:
         d = strict_date("order_date")
         s = F.col("sales")
@@ -173,14 +199,16 @@ def start_export_ingest(spark: SparkSession, landing_path: str, table_path: str,
                         quarantine_path: str, checkpoint_path: str,
                         monthly_path: str | None = None, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None,
-                        csv_files: bool = False) -> StreamingQuery:
+                        csv_files: bool = False, weekly_path: str | None = None,
+                        late_path: str | None = None) -> StreamingQuery:
     """Start (or resume from ``checkpoint_path``) the export ingestion stream.
 
     ``landing_path`` holds landed export lines as Parquet, or, with
     ``csv_files=True``, the CSV export files themselves (their modification
-    time is the landing time).
+    time is the landing time). ``weekly_path`` and ``late_path`` together
+    switch on the closing of weeks.
     """
-    job = ExportIngest(spark, table_path, quarantine_path, monthly_path)
+    job = ExportIngest(spark, table_path, quarantine_path, monthly_path, weekly_path, late_path)
     if csv_files:
         stream = export_file_stream(spark, landing_path, max_files_per_trigger=max_files_per_trigger)
     else:
@@ -206,6 +234,22 @@ def running_month_totals(spark: SparkSession, monthly_path: str) -> DataFrame:
         "Year", "Month", "lines", joined_total(F.col("total"), F.col("large")).alias("Total_Sales"))
 
 
+def weekly_closing(spark: SparkSession, weekly_path: str) -> DataFrame:
+    """Per week, from Monday on: lines and sales that landed before it closed, and the lines that came too late."""
+    weeks = read_batches(spark, weekly_path, WEEKS_SCHEMA).groupBy("week_start").agg(
+        F.sum("lines").alias("lines"), F.sum("total").alias("total"), F.sum("large").alias("large"),
+        F.sum("late_lines").alias("late_lines"))
+    return weeks.select("week_start", "lines",
+                        F.coalesce(joined_total(F.col("total"), F.col("large")), F.lit(0.0)).alias("Total_Sales"),
+                        "late_lines").orderBy("week_start")
+
+
+def late_records(spark: SparkSession, late_path: str) -> DataFrame:
+    """The records set aside so far because their week had closed."""
+    week = T.StructField("week_start", T.DateType(), True)
+    return read_batches(spark, late_path, T.StructType([*RECORDS_SCHEMA.fields, week])).drop(BATCH)
+
+
 def late_line_counts(lines: DataFrame, late_after_days: int = 14) -> DataFrame:
     """Per landing day: well-formed lines, and those landing over ``late_after_days`` after their order date.
 

@@ -138,3 +138,19 @@ def test_first_batches_without_records_dates_or_malformed_lines(spark):
         assert stream.ingested_records(spark, f"{base}/records").count() == [0, 1, 3][i]
     months = stream.running_month_totals(spark, f"{base}/months").collect()
     assert [tuple(m) for m in months] == [(2021, 5, 2, 1e15 + 2.5)]
+
+
+def test_closed_weeks_do_not_change(spark, monkeypatch):
+    base = f"{spark.sparkContext.getCheckpointDir()}/test-weeks-{uuid.uuid4().hex}"
+    # Made-up files: the second lands the moment the week of 3 May closes, and repeats a line of the first.
+    files = [("a.csv", dt.datetime(2021, 5, 23, 23, 59), [record(1, "03/05/2021", "10.5"), record(2, "09/05/2021", "1")]),
+             ("b.csv", dt.datetime(2021, 5, 24), [record(1, "03/05/2021", "10.5"), record(3, "09/05/2021", "4"),
+                                                  record(4, "10/05/2021", "2"), record(5, "10/05/2021", "NaN"), record(6, "", "3")])]
+    monkeypatch.setattr(f"{__name__}.FILES", files)
+    for i in range(len(files)):
+        land(spark, f"{base}/landing", i)
+        stream.start_export_ingest(spark, f"{base}/landing/*", f"{base}/records", f"{base}/quarantine", f"{base}/ckpt",
+                                   weekly_path=f"{base}/weeks", late_path=f"{base}/late").awaitTermination()
+    assert [tuple(r) for r in stream.weekly_closing(spark, f"{base}/weeks").collect()] == [
+        (dt.date(2021, 5, 3), 2, 11.5, 1), (dt.date(2021, 5, 10), 1, 2.0, 0)]
+    assert [(r.row_id, r.sales) for r in stream.late_records(spark, f"{base}/late").collect()] == [(3, 4.0)]
