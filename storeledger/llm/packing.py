@@ -86,11 +86,12 @@ def pack_documents(documents: DataFrame, ranks_file: str, capacity: int = 1024,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack documents into sequences; one row per piece with its ``sequence_id`` and ``offset``.
 
-    Full pieces are a sequence each. About ``group_pieces`` others share a group.
+    Full pieces are a sequence each. About ``group_pieces`` pieces share a
+    group; equal ones are dealt out by their place in the working table.
     """
     pieces = materialize(token_pieces(documents, ranks_file, capacity, key, text), "pieces")
     groups = max(1, ceil(pieces.count() / group_pieces))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     columns = [*pieces.columns, "sequence_id", "offset"]
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
