@@ -88,6 +88,35 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_pairs_beside_a_dense_group_are_found(spark, monkeypatch):
+    """One group of near-equal vectors holds nearly all links; its blocks are compared apart."""
+    monkeypatch.setattr(neighbours, "COUNTED_BLOCK", 300)
+    rng = np.random.default_rng(8)
+    dense = rng.standard_normal(32) + 0.2 * rng.standard_normal((1500, 32))
+    single = rng.standard_normal((700, 32))
+    rows = np.concatenate([dense, single, single + 0.3 * rng.standard_normal((700, 32))])
+    rows = rows[rng.permutation(len(rows))]
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    linked = units @ units.T >= 0.9
+    component = np.arange(len(rows))
+    while not np.array_equal(component, least := np.where(linked, component, len(rows)).min(axis=1)):
+        component = least
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id bigint, embedding array<double>")
+    found = {r.vec_id: r for r in neighbours.near_vectors(table).collect()}
+    right = np.array([found[i].n_links == linked[i].sum() - 1 and found[i].component_id == component[i]
+                      for i in range(len(rows))])
+    few = (linked.sum(axis=1) > 1) & (linked.sum(axis=1) < 9)
+    assert few.sum() > 500 and right[few].mean() >= 0.95 and right.mean() >= 0.97
+
+
+def test_vectors_without_an_id_or_with_a_shared_one(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (None, [1.0, 0.0]), (4, [-1.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.near_vectors(table).orderBy("vec_id").collect()
+    assert [tuple(r) for r in found] == [(None, 0, None, True), (1, 2, 1, True), (1, 2, 1, True), (2, 1, 1, False),
+                                         (3, 1, 1, False), (4, 0, 4, True)]
+
+
 def test_word_probability_sums_over_all_ways_to_write_it():
     scores = likelihood.normalised({b"a": 3.0, b"b": 2.0, b"ab": 1.0, likelihood.STOP: 2.0})
     p = {piece: np.exp(score) for piece, score in scores.items()}
