@@ -9,9 +9,11 @@ tag name or a word of a ``class``, ``id`` or ``role`` attribute.
 
 Words inside elements that hold no article text (menus, adverts, forms and the
 like) score negative and are left out even in the middle of the article. An
-element that is only named like these, but holds the marked article and with it
-most of the page's words, is not left out.
-A null or empty page, or one without an article, gives an empty text.
+element that is only named like these, but holds the marked article or nearly
+all words of the page, is not left out.
+A null or empty page, or one without an article, gives an empty text. Repeated
+pages give the same text each. A tag that never ends reaches to the end of the
+page, as in browsers.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from storeledger.sources.tables import read_table
 # Elements whose whole content is not text of the page.
 RAW = "script|style|template|noscript|svg|math|iframe|object|textarea|select|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^"'>])*)>""",
+    rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})(?=[\s/>]).*?(?:</(?P=raw)\s*>|$)|<[!?][^>]*(?:>|$)"
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)(?:>|$)""",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -55,6 +57,10 @@ OTHER = frozenset(
     "widget".split())
 # Elements that hold the page or its article, whatever they are named.
 WHOLE = ARTICLE | {"html", "body"}
+# Names of what readers wrote, which may be far longer than the article.
+REPLIES = frozenset("comment comments disqus replies".split())
+# An element that is only named like other content holds the article if it has this many times the words kept elsewhere.
+WRAPPER_SHARE = 10
 WORD_SCORE = 1.0
 LEAST_TAG_COST = 0.001
 PLAIN_COST = 0.3
@@ -78,75 +84,115 @@ def cost_of(kind: str, weights: dict[str, float]) -> float:
     return -weight if kind in OTHER or kind not in PLAIN else min(-weight, PLAIN_COST)
 
 
-def scan(page: str, weights: dict[str, float], spared: frozenset[int] = frozenset(),
-         ) -> tuple[list[tuple[str, bool, bool, float]], list[tuple[int, int]]]:
+Token = tuple[str, bool, bool, float]
+
+
+class Scan:
     """The tokens of a page, and the runs of tokens that its sections hold.
 
     A token is ``(text, kept, starts a block, tag cost)``; the words of tokens
     that are not kept lie in an element without article text. The names of
-    elements that begin at a place in ``spared`` do not count.
+    elements that begin at a place in ``spared`` do not count. ``lost`` tells
+    which elements left out for their names may hold the article: their words,
+    how many enclose one another, and the places of these as a linked list.
     """
-    tokens: list[tuple[str, bool, bool, float]] = []
-    sections: list[tuple[int, int]] = []
-    stack: list[tuple[str, bool, int]] = []
-    # Places of the open elements left out for their name alone, or None inside one left out for its tag.
-    around: list[frozenset[int] | None] = [frozenset()]
-    # Marked articles in such elements: depth, first token and places; then words and places.
-    hidden: list[tuple[int, int, frozenset[int]]] = []
-    lost: list[tuple[int, frozenset[int]]] = []
-    at, block, told = 0, True, False
 
-    def close(tag: str) -> None:
-        nonlocal told
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == tag:
-                sections.extend((start, len(tokens)) for name, _, start in stack[i:] if name in SECTIONS)
-                told = told or any(name == "article" and kept for name, kept, _ in stack[i:])
-                while hidden and hidden[-1][0] >= i:
-                    _, start, places = hidden.pop()
-                    lost.append((sum(len(text.split()) for text, *_ in tokens[start:]), places))
-                del stack[i:], around[i + 1:]
+    def __init__(self, page: str, weights: dict[str, float], spared: frozenset[int]):
+        self.tokens: list[Token] = []
+        self.sections: list[tuple[int, int]] = []
+        self.lost: list[tuple[int, int, tuple]] = []
+        self.words_kept = self.words = 0
+        # Open elements: tag, kept, first token, and the places left out for their name (None: left out for a tag).
+        self.stack: list[tuple[str, bool, int, tuple | None]] = []
+        self.open: Counter[str] = Counter()
+        # Open elements that may hold the article: depth, words before, share, places.
+        self.hidden: list[tuple[int, int, int, tuple]] = []
+        self.candidates: list[tuple[int, int, tuple]] = []
+        self.told = False
+        self._read(page, weights, spared)
+        self.lost = [(words, places[0], places) for words, share, places in self.candidates
+                     if words > share * self.words_kept]
+
+    def _text(self, text: str, block: bool) -> None:
+        kept, places = self.stack[-1][1::2] if self.stack else (True, ())
+        self.tokens.append((text, kept, block, 0.0))
+        words = len(text.split())
+        self.words_kept += words if kept else 0
+        self.words += words if places is not None else 0
+
+    def _close(self, tag: str) -> None:
+        while self.open[tag]:
+            name, kept, start, _ = self.stack.pop()
+            self.open[name] -= 1
+            if name in SECTIONS:
+                self.sections.append((start, len(self.tokens)))
+            self.told = self.told or (name == "article" and kept)
+            while self.hidden and self.hidden[-1][0] >= len(self.stack):
+                _, before, share, places = self.hidden.pop()
+                self.candidates.append((self.words - before, share, places))
+            if name == tag:
                 return
 
-    for token in TOKEN.finditer(page):
-        if token.start() > at:
-            tokens.append((page[at:token.start()], not stack or stack[-1][1], block, 0.0))
-            block = False
-        at = token.end()
-        tag = (token["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag == "br":
-            tokens.append((" ", not stack or stack[-1][1], block, LEAST_TAG_COST))
-            continue
-        block = block or tag not in INLINE
-        if token["end"]:
-            close(tag)
-            cost = cost_of(tag, weights)
-        else:
-            if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
-                close(tag)
-            named = [tag] if token.start() in spared else kinds(tag, token["rest"])
-            cost = max(cost_of(kind, weights) for kind in named)
-            if tag not in VOID and (tag not in INLINE or cost >= 1):
-                places = around[-1]
-                # Articles that follow the page's own one are comments or teasers.
-                if places and not told and not ARTICLE.isdisjoint(named):
-                    hidden.append((len(stack), len(tokens), places))
-                if cost >= 1 and places is not None:
-                    places = places | {token.start()} if cost_of(tag, weights) < 1 else None
-                around.append(places)
-                stack.append((tag, cost < 1 and (not stack or stack[-1][1]), len(tokens)))
-        tokens.append(("", True, block, max(LEAST_TAG_COST, cost)))
-    tokens.append((page[at:], not stack or stack[-1][1], block, 0.0))
-    for tag, _, _ in list(stack[:1]):
-        close(tag)
-    if lost:
-        words, places = max(lost, key=lambda found: found[0])
-        if words > sum(len(text.split()) for text, kept, *_ in tokens if kept):
-            # The outermost first: it may hold an article that tells the others for comments.
-            return scan(page, weights, spared | {min(places)})
-    return tokens, sections
+    def _open(self, tag: str, named: list[str], cost: float, tag_cost: float, place: int) -> None:
+        kept, places = self.stack[-1][1::2] if self.stack else (True, ())
+        # Articles that follow the page's own one are comments or teasers.
+        if places and not self.told and not ARTICLE.isdisjoint(named):
+            self.hidden.append((len(self.stack), self.words, 1, places))
+        if cost >= 1 and places is not None:
+            places = (places[0] + 1 if places else 1, place, places) if tag_cost < 1 else None
+            if places and REPLIES.isdisjoint(named):
+                self.hidden.append((len(self.stack), self.words, WRAPPER_SHARE, places))
+        self.stack.append((tag, cost < 1 and kept, len(self.tokens), places))
+        self.open[tag] += 1
+
+    def _read(self, page: str, weights: dict[str, float], spared: frozenset[int]) -> None:
+        at, block = 0, True
+        for token in TOKEN.finditer(page):
+            if token.start() > at:
+                self._text(page[at:token.start()], block)
+                block = False
+            at = token.end()
+            tag = (token["tag"] or "").lower()
+            if not tag:
+                continue
+            if tag == "br":
+                self.tokens.append((" ", not self.stack or self.stack[-1][1], block, LEAST_TAG_COST))
+                continue
+            block = block or tag not in INLINE
+            cost = tag_cost = cost_of(tag, weights)
+            if token["end"]:
+                self._close(tag)
+            else:
+                if tag in SELF_CLOSING and self.stack and self.stack[-1][0] == tag:
+                    self._close(tag)
+                named = [tag] if token.start() in spared else kinds(tag, token["rest"])
+                cost = max(cost_of(kind, weights) for kind in named)
+                if tag not in VOID and (tag not in INLINE or cost >= 1):
+                    self._open(tag, named, cost, tag_cost, token.start())
+            self.tokens.append(("", True, block, max(LEAST_TAG_COST, cost)))
+        self._text(page[at:], block)
+        while self.stack:
+            self._close(self.stack[-1][0])
+
+
+def scan(page: str, weights: dict[str, float]) -> tuple[list[Token], list[tuple[int, int]]]:
+    """The tokens and sections of a page, once no element left out for its name holds the article."""
+    spared: frozenset[int] = frozenset()
+    at_once = 1
+    while True:
+        found = Scan(page, weights, spared)
+        if not found.lost:
+            return found.tokens, found.sections
+        # The outermost first: it may hold an article that tells the others for comments. Twice as many each time.
+        places, around = max(found.lost, key=lambda lost: lost[:2])[2], []
+        while places:
+            around.append(places[1])
+            places = places[2]
+        spared |= set(around[-at_once:])
+        if at_once > 8:
+            # Hardly any page gets here; thousands of such elements must not take a pass each.
+            spared |= {places[1] for *_, places in found.lost}
+        at_once *= 2
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -184,35 +230,42 @@ def count_kinds(page: str | None) -> tuple[Counter, Counter]:
     Only if all are, the first is the article whatever encloses it.
     """
     inside, outside = Counter(), Counter()
-    stack: list[tuple[str, list[str], bool, int]] = []
-    runs: list[tuple[int, set[str], bool, int]] = []
+    # Open elements: tag, all kinds around, place of the innermost marked one (-1: none), whether no other content
+    # lies between, whether other content encloses the mark, and whether any is open.
+    top = ("", frozenset(), -1, False, False, False)
+    stack, still_open = [top], Counter()
+    runs: list[tuple[int, frozenset[str], bool, int]] = []
     at = 0
+
+    def close(tag: str) -> None:
+        while still_open[tag]:
+            name = stack.pop()[0]
+            still_open[name] -= 1
+            if name == tag:
+                return
+
     for token in TOKEN.finditer(page or ""):
         words = len(page[at:token.start()].split())
         at = token.end()
-        if words and stack:
-            found = {k for _, ks, *_ in stack for k in ks}
-            depth = max((i for i, (*_, marked, _) in enumerate(stack) if marked), default=None)
-            if depth is None:
-                runs.append((words, found, False, -1))
-            else:
-                place = stack[depth][3]
-                clean = OTHER.isdisjoint(k for _, ks, *_ in stack[depth:] for k in ks)
-                enclosed = not OTHER.isdisjoint(k for _, ks, *_ in stack[:depth] for k in ks)
-                runs.append((words, found, clean, place if enclosed else -1))
+        _, around, place, clean, enclosed, other = stack[-1]
+        if words and len(stack) > 1:
+            runs.append((words, around, clean, place if enclosed else -1))
         tag = (token["tag"] or "").lower()
         if not tag or tag in VOID:
             continue
         if token["end"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
-        else:
-            if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
-                stack.pop()
-            named = kinds(tag, token["rest"])
-            stack.append((tag, named, any(k in ARTICLE for k in named), token.start()))
+            close(tag)
+            continue
+        if tag in SELF_CLOSING and stack[-1][0] == tag:
+            close(tag)
+            _, around, place, clean, enclosed, other = stack[-1]
+        named = kinds(tag, token["rest"])
+        plain = OTHER.isdisjoint(named)
+        if not ARTICLE.isdisjoint(named):
+            place, clean, enclosed = token.start(), True, other
+        stack.append((tag, around if around.issuperset(named) else around.union(named), place, clean and plain, enclosed,
+                      other or not plain))
+        still_open[tag] += 1
     article = min((place for _, _, clean, place in runs if clean), default=-1)
     for words, found, clean, place in runs:
         target = inside if clean and place == article else outside
@@ -227,9 +280,11 @@ def learn_weights(pages: DataFrame, sample_size: int = 1000) -> dict[str, float]
     A kind's weight is the log of how often it encloses article words against
     other words, at most 0: no element earns a score without words in it.
     """
-    marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]|articleBody"))
-    sample = (marked.select(F.xxhash64("html").alias("chance"), "html")
-              .orderBy("chance").limit(sample_size).select("html"))
+    marked = (pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]|articleBody"))
+              .select(F.xxhash64("html").alias("chance"), "html"))
+    # Only hashes are sorted; then the pages up to the last one drawn are read, equal pages once.
+    drawn = marked.select("chance").distinct().orderBy("chance").limit(sample_size).agg(F.max("chance")).first()[0]
+    sample = marked.where(F.col("chance") <= F.lit(drawn)).dropDuplicates(["chance"]).select("html")
 
     def count(htmls: pa.Array) -> pa.Array:
         return pa.array([[{"kind": k, "inside": i[k], "outside": o[k]} for k in {*i, *o}]
@@ -238,8 +293,7 @@ def learn_weights(pages: DataFrame, sample_size: int = 1000) -> dict[str, float]
 
     counted = F.arrow_udf(count, "array<struct<kind:string,inside:bigint,outside:bigint>>")("html")
     totals = (sample.select(F.explode(counted).alias("c")).groupBy("c.kind")
-              .agg(F.sum("c.inside").alias("inside"), F.sum("c.outside").alias("outside"), F.count("*").alias("pages"))
-              .orderBy(F.desc("pages"), "kind").limit(5000).collect())
+              .agg(F.sum("c.inside").alias("inside"), F.sum("c.outside").alias("outside")).collect())
     weights = {}
     for r in totals:
         prior = FIRM if r.kind in OTHER else 0.0

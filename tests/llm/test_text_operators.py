@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -38,6 +39,37 @@ def test_an_article_stays_whatever_the_elements_around_it_are_named(around):
     assert inside["article"] == inside["body"] == 4 and inside["comments"] == 0 and outside["comments"] == 7
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="layout with-sidebar">{}</div>', '<div class="page-header-fixed">{}</div>',
+    '<div class="sidebar-left"><div class="has-banner">{}</div></div><footer>foot</footer>'])
+def test_a_page_without_marks_keeps_what_holds_nearly_all_its_words(around):
+    text = "word " * 199 + "end"
+    assert extraction.main_text(f"<nav>menu</nav>{around.format(f'<p>{text}</p>')}", {}) == text
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    page = f"<div><p>A short article.</p></div><div class='comments'><p>{'reply ' * 300}</p></div>"
+    assert extraction.main_text(page, {}) == "A short article."
+
+
+def test_the_scan_decides_between_runs_of_words():
+    """Between two runs that no name tells apart, the one with more words for its tags is the article."""
+    links = "".join(f"<div><span>one</span></div><hr class='sidebar'><div>two{i}</div>" for i in range(9))
+    assert extraction.main_text(f"<div>{links}</div><hr class='sidebar'><div><p>{'long text ' * 20}</p></div>", {}) == (
+        "long text " * 20).strip()
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="sidebar">' * 9000 + "words", "<a " * 90_000, "<a \"' " * 90_000, "<! " * 90_000,
+    "<div>" * 20_000 + "</section>" * 20_000, '<div class="sidebar"><article>x y ' * 5000,
+    '<div class="sidebar"><aside>a b c</aside></div>' * 9000])
+def test_broken_pages_take_linear_time(page):
+    begin = time.process_time()
+    extraction.main_text(page, {})
+    extraction.count_kinds(page)
+    assert time.process_time() - begin < 20
+
+
 def test_license_blocks_match_brute_force():
     templates = (licenses.Template("x", "a b c d e f", 0.6), licenses.Template("y", "b c", 1.0, exact=True))
     matcher = licenses.Matcher(templates, {b"a": 9, b"b": 5, b"c": 2})
