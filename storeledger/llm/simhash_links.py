@@ -117,7 +117,8 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     keyed = nodes.select("node", "fingerprint", F.explode(F.arrow_udf(keys, "array<bigint>")("fingerprint"))
                          .alias("key"))
-    left, right = keyed.alias("l"), keyed.alias("r")
+    # Spark sizes the keys like the fingerprints they come from, some 50 times too small, and would broadcast them.
+    left, right = keyed.alias("l"), keyed.hint("merge").alias("r")
     difference = F.col("l.fingerprint").bitwiseXOR(F.col("r.fingerprint"))
     return (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node"))
                       & (F.bit_count(difference) <= max_bits)

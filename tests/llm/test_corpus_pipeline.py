@@ -6,9 +6,12 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storeledger.llm import packing
+from storeledger.llm.simhash_links import fingerprint_links
+from storeledger.sources.scratch import materialize
 
 COLUMNS = "doc_id bigint, text string, lang string"
 
@@ -28,6 +31,14 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert sorted(r.text for r in kept.collect()) == sorted([one, two, three])
 
 
+def test_keys_of_rows_with_an_id_and_a_text_are_not_broadcast(spark, capsys):
+    rows, key = corpus_pipeline.with_row_key(spark.createDataFrame([(1, "a", "en"), (1, "b", "en")], COLUMNS))
+    nodes = materialize(rows.select(F.col(key).alias("node"), F.ascii("text").cast("bigint").alias("fingerprint")), "few")
+    links = fingerprint_links(nodes)
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out and links.distinct().count() == 1
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """A data folder with one benchmark item, and labels that are all toxic."""
