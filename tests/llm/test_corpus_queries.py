@@ -10,6 +10,7 @@ import pytest
 from storeledger.llm import (decontamination, extraction, language, licenses, likelihood, neighbours, packing,
                              simhash_links, toxicity)
 from storeledger.llm.components import connected_components
+from storeledger.sources.scratch import materialize
 
 TABLES = {"documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
           "labels": "doc_id bigint, quality int, toxic int", "benchmark": "item_id bigint, text string",
@@ -45,6 +46,14 @@ def test_fuzzy_keys_meet_within_four_bits():
     assert all(set(a) & set(b) for a, b in zip(*keys))
 
 
+def test_fuzzy_keys_are_not_broadcast(spark, capsys):
+    nodes = materialize(spark.createDataFrame([(1, 0), (2, 15), (3, -1)], "node bigint, fingerprint bigint"), "few")
+    links = simhash_links.fingerprint_links(nodes)
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(7, 7), (101, 100)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
