@@ -15,6 +15,7 @@ from storeledger.operators import accounts, baskets, customers, forecast, histor
 from storeledger.operators.publishing import row_changes
 from storeledger.plans import customers as customer_jobs
 from storeledger.plans import sales
+from storeledger.sources.scratch import materialize
 
 DAY = datetime.date(2024, 1, 1)
 
@@ -147,6 +148,16 @@ def test_similar_accounts_match_a_comparison_of_all_pairs(spark):
     assert found == expected and len({d for d, _ in expected.values()}) > 2
 
 
+def test_parts_of_names_are_not_broadcast(spark, capsys):
+    names = materialize(spark.createDataFrame([("N", "anna berg"), ("N", "anna burg"), ("S", "anna berg")],
+                                              "state string, name string"), "few")
+    near = accounts.similar_names(names)
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in near.where("name_distance > 0").collect()) == [
+        ("N", "anna berg", "anna burg", 1), ("N", "anna burg", "anna berg", 1)]
+
+
 def test_forecast_beats_last_year(spark, data_root):
     clean = sales.cleaned(spark, f"{data_root}/sf0.01")
     rows = forecast.monthly_sales_forecast(clean).collect()
