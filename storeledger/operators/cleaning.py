@@ -24,24 +24,29 @@ from storeledger.sources.scratch import materialize
 
 DATE_COLUMNS = ("Order_Date", "Ship_Date")
 IQR_FACTOR = 1.5
+ROW_HASH = "_row_hash"
 
 
 def duplicate_report(df: DataFrame) -> DataFrame:
     """One row: total rows, distinct rows (NULL = NULL, NaN = NaN) and surplus copies."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return per_row.agg(
-        F.sum("_copies").cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    ).select(
-        F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
-        "distinct_rows",
-        (F.coalesce("total_rows", F.lit(0)) - F.col("distinct_rows")).alias("duplicate_rows"),
-    )
+    total = df.agg(F.count(F.lit(1)).alias("total_rows"))
+    return total.crossJoin(drop_duplicates(df).agg(F.count(F.lit(1)).alias("distinct_rows"))).select(
+        "total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Keep one copy of each row; NULLs compare equal and text compares exactly."""
-    return df.dropDuplicates()
+    """Keep one copy of each row; NULLs compare equal and text compares exactly.
+
+    Only hashes of the rows are grouped to find those that occur more than
+    once. Rows with such a hash are then compared in full; all others are
+    distinct for certain and are neither shuffled nor held in memory. ``df`` is
+    read several times, so write it down first if it is costly to compute.
+    """
+    rows = df.withColumn(ROW_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    repeated = materialize(rows.groupBy(ROW_HASH).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+                           .select(ROW_HASH), "repeated-hashes")
+    copies = rows.join(repeated, ROW_HASH, "left_semi").dropDuplicates()
+    return rows.join(repeated, ROW_HASH, "left_anti").union(copies).drop(ROW_HASH)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

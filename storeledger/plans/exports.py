@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.functions.columns import RAW_COLUMNS
 from storeledger.operators import cleaning, exports, reports, star
+from storeledger.sources.scratch import materialize
 from storeledger.sources.tables import read_table
 
 
@@ -27,7 +28,7 @@ def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_to_clean_sales(records: DataFrame) -> DataFrame:
     """Clean parsed export records as the line table is cleaned (lineage columns dropped)."""
-    return cleaning.clean_sales(records.select(*RAW_COLUMNS))
+    return cleaning.clean_sales(materialize(records.select(*RAW_COLUMNS), "parsed-records"))
 
 
 def csv_to_clean_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,15 @@ def test_clean_sales_is_whole_on_real_table(spark, small_dir):
     clean = cleaning.clean_sales(raw)
     assert clean.where(F.col("Postal_Code").isNull()).count() == 0
     assert clean.count() <= raw.dropDuplicates().count()
+
+
+def test_drop_duplicates_shuffles_no_row_that_occurs_once(spark, capsys):
+    rows = [(1, None, "a", 0.0), (1, None, "a", -0.0), (1, "a", None, 0.0), (2, "b", "A", float("nan")), (2, "b", "A", float("nan")),
+            (2, "b", "a", float("nan"))]
+    once = cleaning.drop_duplicates(spark.createDataFrame(rows, "n int, `b c` string, d string, e double"))
+    assert once.columns == ["n", "b c", "d", "e"]
+    assert sorted(str(tuple(r)[:3]) for r in once.collect()) == [
+        "(1, 'a', None)", "(1, None, 'a')", "(2, 'b', 'A')", "(2, 'b', 'a')"]
+    once.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "LeftAnti" in plan
