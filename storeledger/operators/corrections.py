@@ -7,13 +7,16 @@ Two forms share one rule set:
   ``sales`` and ``postal_code`` takes the value of its latest update that sets
   it (latest = greatest ``changed_at``, then greatest ``change_id``).
 * :class:`LineTable` keeps a stored Parquet line table current, batch after
-  batch. Each line carries the version (``changed_at``, ``change_id``) of the
-  update that last set each field and a delete mark, so a change that was
-  made earlier than one already applied never overrides it, and applying a
-  batch twice changes nothing. Changes whose row id matches no line are set
-  aside in a quarantine table.
-
-The stored table is divided by a hash bucket of ``row_id``. A batch writes the
+  batch. The corrections in force of each row id are kept beside the lines,
+  with the version (``changed_at``, ``change_id``) of the update that last set
+  each field and a delete mark, so a change that was made earlier than one
+  already applied never overrides it, and applying a batch twice changes
+  nothing. Changes whose row id matches no line are set aside in a quarantine
+  table.
+
+Lines are written once and put together with their corrections when the table
+is read, so a batch costs as much as its changes, not as much as the table.
+Corrections are divided by a hash bucket of ``row_id``. A batch writes the
 buckets its changes touch once, as a new version beside the old one, and then
 makes all of them current by appending a single file to the table's log. A
 stop before that leaves every line as it was, and the batch can run again.
@@ -25,15 +28,12 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
 from storeledger.sources.scratch import materialize, path_exists
 
 CHANGE_TYPES = ("update", "delete")
 _VERSION_TYPE = "struct<changed_at:timestamp_ntz,change_id:bigint>"
-_VERSION_STRUCT = T.StructType([T.StructField("changed_at", T.TimestampNTZType(), True),
-                                T.StructField("change_id", T.LongType(), True)])
 BUCKET = "_bucket"
 WRITE = "_write"
 SALES_VERSION = "_sales_version"
@@ -72,21 +72,22 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def _with_corrections(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """The lines with the values of a summary of changes, the versions these have, and a delete mark."""
+    def value(column: str, new: str, version: str) -> Column:
+        return F.when(F.col(version).isNotNull(), F.col(new)).otherwise(F.col(column)).alias(column)
+
+    corrected = {"sales": value("sales", "_new_sales", "_new_sales_version"),
+                 "postal_code": value("postal_code", "_new_postal", "_new_postal_version")}
+    return lines.join(summary, "row_id", "left").select(
+        *[corrected.get(c, F.col(c)) for c in RAW_COLUMNS],
+        F.col("_new_sales_version").alias(SALES_VERSION), F.col("_new_postal_version").alias(POSTAL_VERSION),
+        F.coalesce("_delete", F.lit(False)).alias(DELETED))
+
+
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The lines with every change applied; lines without changes are unchanged."""
-    s = summarize_changes(changes)
-    j = lines.join(s, "row_id", "left")
-    out = []
-    for c in RAW_COLUMNS:
-        if c == "sales":
-            out.append(F.when(F.col("_new_sales_version").isNotNull(), F.col("_new_sales"))
-                        .otherwise(F.col("sales")).alias("sales"))
-        elif c == "postal_code":
-            out.append(F.when(F.col("_new_postal_version").isNotNull(), F.col("_new_postal"))
-                        .otherwise(F.col("postal_code")).alias("postal_code"))
-        else:
-            out.append(F.col(c))
-    return j.where(~F.coalesce(F.col("_delete"), F.lit(False))).select(*out)
+    return _with_corrections(lines, summarize_changes(changes)).where(~F.col(DELETED)).select(*RAW_COLUMNS)
 
 
 def orphan_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,24 +96,18 @@ def orphan_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates().join(known, "row_id", "left_anti").select(*changes.columns)
 
 
-LINE_TABLE_SCHEMA = T.StructType(
-    list(RETAIL_LINES_SCHEMA.fields)
-    + [T.StructField(SALES_VERSION, _VERSION_STRUCT, True),
-       T.StructField(POSTAL_VERSION, _VERSION_STRUCT, True),
-       T.StructField(DELETED, T.BooleanType(), True),
-       T.StructField(BUCKET, T.IntegerType(), True)])
-
-
+SUMMARY_SCHEMA = (f"row_id bigint, _delete boolean, _new_sales double, _new_sales_version {_VERSION_TYPE}, "
+                  f"_new_postal int, _new_postal_version {_VERSION_TYPE}")
 LOG_SCHEMA = f"{BUCKET} int, {WRITE} string, serial bigint, buckets int"
 
 
 class LineTable:
-    """A stored, bucketed Parquet line table that correction batches keep current.
+    """A stored Parquet line table that correction batches keep current.
 
-    ``buckets`` is the number of parts a new table gets; a batch rewrites the
-    parts its row ids fall in, so choose it to keep a part at some hundred
-    megabytes. The table keeps the number it was created with. Earlier
-    versions of rewritten parts stay in the folder. One writer at a time.
+    ``buckets`` is the number of parts the corrections of a new table get; a
+    batch rewrites the parts its row ids fall in, so choose it to keep a part
+    at some hundred megabytes. The table keeps the number it was created with.
+    Earlier versions of rewritten parts stay in the folder. One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str, buckets: int = 16):
@@ -122,19 +117,12 @@ class LineTable:
         self.buckets = buckets
 
     def _log(self) -> DataFrame:
-        """Which write of each bucket became current when."""
+        """Which write became current when: of the lines, without a bucket, or of a bucket of corrections."""
         path = f"{self.path}/log"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
-    def _write(self, lines: DataFrame) -> str:
-        """Write a version of the buckets that ``lines`` fill; it is not current yet."""
-        write = uuid.uuid4().hex
-        (lines.withColumn(WRITE, F.lit(write)).repartition(BUCKET)
-              .write.mode("append").partitionBy(WRITE, BUCKET).parquet(f"{self.path}/lines"))
-        return write
-
     def _make_current(self, buckets: DataFrame, write: str) -> None:
         """The final step of a change: one file that names the new version of all its buckets."""
         serial = self._log().agg(F.coalesce(F.max("serial"), F.lit(0)) + 1).first()[0]
@@ -142,28 +130,33 @@ class LineTable:
                         F.lit(serial).cast("bigint").alias("serial"), F.lit(self.buckets).alias("buckets"))
                 .coalesce(1).write.mode("append").parquet(f"{self.path}/log"))
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("row_id"), F.lit(self.buckets)).cast("int"))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("row_id"), F.lit(self.buckets)).cast("int").alias(BUCKET)
 
     def create(self, lines: DataFrame) -> None:
         """Replace the table with ``lines`` (the 18 line columns), with no changes applied."""
-        unchanged = lines.select(*RAW_COLUMNS).withColumns({
-            SALES_VERSION: F.lit(None).cast(_VERSION_TYPE), POSTAL_VERSION: F.lit(None).cast(_VERSION_TYPE),
-            DELETED: F.lit(False)})
-        write = self._write(self._bucketed(unchanged))
-        self._make_current(self.spark.range(self.buckets).toDF(BUCKET), write)
+        write = uuid.uuid4().hex
+        lines.select(*RAW_COLUMNS).write.parquet(f"{self.path}/lines/{write}")
+        self._make_current(self.spark.range(1).select(F.lit(None).alias(BUCKET)), write)
 
-    def stored(self) -> DataFrame:
-        """The current version of every bucket, with the bookkeeping columns."""
+    def _parts(self) -> tuple[DataFrame, DataFrame]:
+        """The lines as created, and the corrections in force, at most one row per row id."""
         log = self._log()
-        self.buckets = log.agg(F.max_by("buckets", "serial")).first()[0]
-        current = (log.where(F.col(BUCKET) < self.buckets).groupBy(BUCKET)
+        write, created, self.buckets = log.where(F.col(BUCKET).isNull()).agg(
+            F.max_by(WRITE, "serial"), F.max("serial"), F.max_by("buckets", "serial")).first()
+        lines = self.spark.read.schema(RETAIL_LINES_SCHEMA).parquet(f"{self.path}/lines/{write}")
+        if not path_exists(self.spark, f"{self.path}/corrections"):
+            return lines, self.spark.createDataFrame([], f"{SUMMARY_SCHEMA}, {BUCKET} int")
+        current = (log.where(F.col(BUCKET).isNotNull() & (F.col("serial") > created)).groupBy(BUCKET)
                       .agg(F.max_by(WRITE, "serial").alias(WRITE)))
-        schema = T.StructType([*LINE_TABLE_SCHEMA.fields, T.StructField(WRITE, T.StringType(), True)])
-        lines = self.spark.read.schema(schema).parquet(f"{self.path}/lines")
+        stored = self.spark.read.schema(f"{SUMMARY_SCHEMA}, {WRITE} string, {BUCKET} int").parquet(f"{self.path}/corrections")
         # One row per bucket: small enough to broadcast, and it prunes the scan to current versions.
-        return (lines.join(F.broadcast(current), [WRITE, BUCKET], "left_semi")
-                     .select(*LINE_TABLE_SCHEMA.fieldNames()))
+        return lines, stored.join(F.broadcast(current), [WRITE, BUCKET], "left_semi").drop(WRITE)
+
+    def stored(self) -> DataFrame:
+        """All lines with their corrections, deleted ones included, and the bookkeeping columns."""
+        lines, corrections = self._parts()
+        return _with_corrections(lines, corrections).select("*", self._bucket())
 
     def current(self) -> DataFrame:
         """The lines as they stand: deleted lines hidden, bookkeeping columns dropped."""
@@ -178,39 +171,27 @@ class LineTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of changes; rerunning the same batch id is harmless."""
-        stored = self.stored()
-        raw = materialize(self._bucketed(changes.select(*LINE_CORRECTIONS_SCHEMA.fieldNames())), "changes")
+        lines, corrections = self._parts()
+        raw = materialize(changes.select(*LINE_CORRECTIONS_SCHEMA.fieldNames()), "changes")
         if raw.isEmpty():
             return
-        touched = raw.select(BUCKET).distinct()
-        stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        orphans = raw.drop(BUCKET).dropDuplicates().join(stored.select("row_id").distinct(), "row_id", "left_anti")
+        orphans = raw.dropDuplicates().join(lines.select("row_id"), "row_id", "left_anti")
         (orphans.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_batch").parquet(self.quarantine_path))
-        self._make_current(touched, self._write(self._merged(stored, summarize_changes(raw.drop(BUCKET)))))
-
-    @staticmethod
-    def _merged(target: DataFrame, summary: DataFrame) -> DataFrame:
-        j = target.join(summary, "row_id", "left")
-        newer_sales = (F.col("_new_sales_version").isNotNull()
-                       & (F.col(SALES_VERSION).isNull()
-                          | (F.col("_new_sales_version") > F.col(SALES_VERSION))))
-        newer_postal = (F.col("_new_postal_version").isNotNull()
-                        & (F.col(POSTAL_VERSION).isNull()
-                           | (F.col("_new_postal_version") > F.col(POSTAL_VERSION))))
-        cols = []
-        for c in RAW_COLUMNS:
-            if c == "sales":
-                cols.append(F.when(newer_sales, F.col("_new_sales")).otherwise(F.col(c)).alias(c))
-            elif c == "postal_code":
-                cols.append(F.when(newer_postal, F.col("_new_postal")).otherwise(F.col(c)).alias(c))
-            else:
-                cols.append(F.col(c))
-        cols += [
-            F.when(newer_sales, F.col("_new_sales_version")).otherwise(F.col(SALES_VERSION)).alias(SALES_VERSION),
-            F.when(newer_postal, F.col("_new_postal_version")).otherwise(F.col(POSTAL_VERSION)).alias(POSTAL_VERSION),
-            (F.col(DELETED) | F.coalesce(F.col("_delete"), F.lit(False))).alias(DELETED),
-            F.col(BUCKET),
-        ]
-        return j.select(*cols)
+        touched = raw.select(self._bucket()).distinct()
+        earlier = corrections.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
+        write = uuid.uuid4().hex
+        (_latest(earlier.unionByName(summarize_changes(raw))).select("*", F.lit(write).alias(WRITE), self._bucket())
+            .repartition(BUCKET).write.mode("append").partitionBy(WRITE, BUCKET).parquet(f"{self.path}/corrections"))
+        self._make_current(touched, write)
+
+
+def _latest(summaries: DataFrame) -> DataFrame:
+    """Several summaries of changes as one: the latest setting of each field, and any delete."""
+    return summaries.groupBy("row_id").agg(
+        F.max("_delete").alias("_delete"),
+        F.max_by("_new_sales", "_new_sales_version").alias("_new_sales"),
+        F.max("_new_sales_version").alias("_new_sales_version"),
+        F.max_by("_new_postal", "_new_postal_version").alias("_new_postal"),
+        F.max("_new_postal_version").alias("_new_postal_version"))
