@@ -62,17 +62,26 @@ def serving_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def same_rows(written: DataFrame, read_back: DataFrame, written_rows: int, read_rows: int) -> bool:
-    """True when both hold the same multiset of rows under the same column names and types.
+def row_hashes(df: DataFrame) -> DataFrame:
+    """Every row as two independent 64-bit hashes of its columns.
 
-    With equal row counts, an empty multiset difference in one direction
-    proves equality, so a single ``exceptAll`` shuffle suffices.
+    They stand for the rows wherever whole tables are compared, so that 16
+    bytes a row are shuffled. Equal rows (NULL equal to NULL) have equal
+    hashes; that two different rows agree in all 128 bits is beyond chance.
     """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Hashes pass over NULLs, so where these stand is hashed too.
+    missing = [c.isNull() for c in columns]
+    return df.select(F.xxhash64(*columns, *missing).alias("_hash"), F.xxhash64(F.lit(1), *missing, *columns).alias("_check"))
+
+
+def same_rows(written: DataFrame, read_back: DataFrame, written_rows: int, read_rows: int) -> bool:
+    """True when both hold the same multiset of rows under the same column names and types."""
     left = [(f.name, f.dataType) for f in written.schema.fields]
     right = [(f.name, f.dataType) for f in read_back.schema.fields]
     if left != right or written_rows != read_rows:
         return False
-    return written.exceptAll(read_back).isEmpty()
+    return row_changes(row_hashes(written), row_hashes(read_back))[2:] == (0, 0)
 
 
 def publish_star(clean: DataFrame, store) -> DataFrame:
@@ -98,27 +107,28 @@ def publish_star(clean: DataFrame, store) -> DataFrame:
 def row_changes(before: DataFrame, after: DataFrame) -> tuple[int, int, int, int]:
     """Rows of both versions of a table, and the rows left of each when equal rows cancel out one by one.
 
-    Rows are equal when all columns are, NULL equal to NULL. Equal rows are
-    counted before they are shuffled.
+    Rows are equal when all columns are, NULL equal to NULL. Large tables are
+    compared by their :func:`row_hashes`.
     """
-    sides = before.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
-        after.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
-    rows = sides.groupBy(*[f"`{c}`" for c in before.columns]).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    surplus = F.col("_old") - F.col("_new")
-    counts = rows.agg(F.sum("_old"), F.sum("_new"), F.sum(F.greatest(surplus, F.lit(0))), F.sum(F.greatest(-surplus, F.lit(0))))
+    sides = before.withColumn("_change", F.lit(-1)).unionByName(after.withColumn("_change", F.lit(1)))
+    rows = sides.groupBy(*[f"`{c}`" for c in before.columns]).agg(
+        F.sum("_change").alias("_surplus"), F.count(F.lit(1)).alias("_rows"))
+    new = (F.col("_rows") + F.col("_surplus")) / 2
+    counts = rows.agg(F.sum(F.col("_rows") - new), F.sum(new), F.sum(F.greatest(-F.col("_surplus"), F.lit(0))),
+                      F.sum(F.greatest("_surplus", F.lit(0))))
     return tuple(int(n or 0) for n in counts.first())
 
 
 def replace_star(clean: DataFrame, store) -> DataFrame:
     """Replace the six serving tables in their store and report what changed in each.
 
-    The stored version is copied first, since replacing a table deletes it, and
-    is then compared with what the store returns afterwards.
+    Replacing a table deletes the stored version, so the hashes of its rows are
+    written down first and then compared with what the store returns afterwards.
     """
     rows = []
     for name, df in serving_tables(clean).items():
-        before = materialize(store.read(name), f"earlier-{name}")
+        before = materialize(row_hashes(store.read(name)), f"earlier-{name}")
         store.write(name, df)
-        rows.append((name, *row_changes(before, store.read(name))))
+        rows.append((name, *row_changes(before, row_hashes(store.read(name)))))
     return clean.sparkSession.createDataFrame(
         rows, "table_name string, old_rows bigint, new_rows bigint, removed_rows bigint, added_rows bigint")
