@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.operators import cleaning, corrections, reports, star
-from storeledger.sources.scratch import scratch_path
+from storeledger.sources.scratch import materialize, scratch_path
 from storeledger.sources.tables import read_table
 
 
@@ -32,5 +32,5 @@ def orphan_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales after the corrections are applied and the lines cleaned again."""
     lines, changes = _inputs(spark, folder)
-    corrected = corrections.apply_changes(lines, changes)
+    corrected = materialize(corrections.apply_changes(lines, changes), "corrected-lines")
     return reports.monthly_sales(star.build_star(cleaning.clean_sales(corrected)))

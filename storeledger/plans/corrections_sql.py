@@ -44,7 +44,9 @@ _SERVING_TABLES = {"Retail_Data": "*", "Cust_Dim": "DISTINCT Customer_ID, Custom
 def _changes(table: str, columns: str) -> str:
     old, new = f"SELECT {columns} FROM old_clean", f"SELECT {columns} FROM new_clean"
     counts = (old, new, f"{old} EXCEPT ALL {new}", f"{new} EXCEPT ALL {old}")
-    return f"SELECT '{table}', " + ", ".join(f"(SELECT count(*) FROM ({rows}))" for rows in counts)
+    names = ("old_rows", "new_rows", "removed_rows", "added_rows")
+    return f"SELECT '{table}' AS table_name, " + ", ".join(
+        f"(SELECT count(*) FROM ({rows})) AS {name}" for name, rows in zip(names, counts))
 
 
 # The serving tables before and after the corrections, compared as multisets.

@@ -94,12 +94,12 @@ def republish_corrected_star(spark: SparkSession, folder: str) -> DataFrame:
     The corrected lines are cleaned afresh, so their median and fences may
     differ. Returns what changed in each table.
     """
-    lines = cleaning.drop_duplicates(read_table(spark, folder, "retail_lines"))
+    raw = read_table(spark, folder, "retail_lines")
     store = publishing.ParquetStore(spark, scratch_path(spark, "serving"))
-    for name, df in publishing.serving_tables(cleaning.clean_sales(lines)).items():
+    for name, df in publishing.serving_tables(cleaning.clean_sales(raw)).items():
         store.write(name, df)
-    corrected = corrections.apply_changes(lines, read_table(spark, folder, "line_corrections"))
-    return publishing.replace_star(cleaning.clean_sales(corrected), store)
+    corrected = corrections.apply_changes(cleaning.drop_duplicates(raw), read_table(spark, folder, "line_corrections"))
+    return publishing.replace_star(cleaning.clean_sales(materialize(corrected, "corrected-lines")), store)
 
 
 def audited_cleaning_job(raw: DataFrame, cleaned_path: str) -> DataFrame:
