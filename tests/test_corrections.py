@@ -120,3 +120,13 @@ def test_quarantine_without_orphans_is_empty(spark, lines):
     table.create(lines)
     table.merge(spark.createDataFrame(CHANGES[:2], CHANGE_SCHEMA), 0)
     assert table.quarantine().isEmpty()
+
+
+def test_a_batch_writes_no_line_again(spark, lines):
+    table = _table(spark)
+    table.create(lines)
+    files = set(spark.read.parquet(f"{table.path}/lines/*").inputFiles())
+    table.merge(spark.createDataFrame(CHANGES, CHANGE_SCHEMA), 0)
+    assert set(spark.read.parquet(f"{table.path}/lines/*").inputFiles()) == files
+    table.create(table.current())
+    assert as_map(table.current()) == expected()
