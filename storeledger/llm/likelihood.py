@@ -22,7 +22,8 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ END = "\n"  # No word can hold it.
 DISCOUNT = 0.5
 BATCH_DOCUMENTS = 2000
 BATCH_BYTES = 8 << 20
+ROWS_PER_FILE = 4  # Parquet is read by thousands of rows at once, and a row here is a whole batch of documents.
+BLOCK_CELLS = 1 << 15  # Bytes of the words that are read together.
+LONG_WORD = 128
 STOP, RARE = b"\n", b"\x00"  # Entries for the end of a word, and for a byte without a piece.
 
 
@@ -112,16 +116,122 @@ def expected_uses(word: bytes, scores: dict[bytes, float | None], uses: dict[byt
     uses[STOP] = uses.get(STOP, 0.0) + 1
 
 
+class Lattice:
+    """The pieces as a tree of bytes, along which many words are read at once.
+
+    A word is a column, as long as the longest word of its block. Every step
+    takes all words of a block from one place to a later one. Very long words
+    are rare and are read one by one, as they would need too many steps.
+    """
+
+    def __init__(self, scores: dict[bytes, float]):
+        self.pieces = sorted(scores)
+        self.scores = np.array([scores[p] for p in self.pieces])
+        self.rare, self.stop = self.pieces.index(RARE), self.pieces.index(STOP)
+
+    @cached_property
+    def _beginnings(self) -> dict[bytes, float | None]:
+        return with_beginnings(dict(zip(self.pieces, self.scores.tolist())))
+
+    @cached_property
+    def _tree(self) -> tuple[np.ndarray, np.ndarray, int, int, np.ndarray]:
+        """Number of each byte, the node each inner node and byte lead to (0: none), how many bytes and inner nodes
+        there are, and the piece of each node (-1: none)."""
+        numbers = np.zeros(256, np.int64)
+        used = sorted(set(b"".join(self.pieces)))
+        numbers[used] = np.arange(1, len(used) + 1)
+        inner = dict.fromkeys(sorted({p[:end] for p in self.pieces for end in range(len(p))}, key=len))
+        nodes = {beginning: n for n, beginning in enumerate(inner | dict.fromkeys(self.pieces), 1)}
+        width = len(used) + 1
+        following = np.zeros((len(inner) + 1) * width, np.min_scalar_type(len(nodes)))
+        piece_of = np.full(len(nodes) + 1, -1)
+        for beginning, node in nodes.items():
+            if beginning:
+                following[nodes[beginning[:-1]] * width + numbers[beginning[-1]]] = node
+        piece_of[[nodes[p] for p in self.pieces]] = np.arange(len(self.pieces))
+        return numbers, following, width, len(inner), piece_of
+
+    def _blocks(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Words of similar length: their places, falling lengths, and numbered bytes, one column a word."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-lengths, kind="stable")
+        first = np.count_nonzero(lengths > LONG_WORD)
+        while first < len(words):
+            places = order[first:first + max(1, BLOCK_CELLS // (int(lengths[order[first]]) + 1))]
+            first += len(places)
+            sizes = lengths[places]
+            letters = np.zeros((sizes[0], len(places)), np.int64)
+            column = np.repeat(np.arange(len(places)), sizes)
+            row = np.arange(len(column)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            letters[row, column] = self._tree[0][np.frombuffer(b"".join([words[i] for i in places]), np.uint8)]
+            yield places, sizes, letters
+
+    def _arcs(self, sizes: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """All pieces in the words, by rising start: start, end, columns, and the piece in each column."""
+        _, following, width, inner, piece_of = self._tree
+        for start in range(len(letters)):
+            at = np.arange(np.searchsorted(-sizes, -start))  # The words that are longer.
+            node = following.take(letters[start].take(at) + width).astype(np.int64)
+            piece = piece_of.take(node)
+            yield start, start + 1, at, np.where(piece < 0, self.rare, piece)
+            for end in range(start + 2, len(letters) + 1):
+                on = np.flatnonzero((node > 0) & (node <= inner))
+                if not len(on):
+                    break
+                at = at.take(on)
+                node = following.take(node.take(on) * width + letters[end - 1].take(at)).astype(np.int64)
+                piece = piece_of.take(node)
+                whole = np.flatnonzero(piece >= 0)
+                if len(whole):
+                    yield start, end, at.take(whole), piece.take(whole)
+
+    def _reached(self, letters: np.ndarray, arcs: Iterable[tuple[int, int, np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Log probability of all ways to write each beginning of each word."""
+        reached = np.full((len(letters) + 1, letters.shape[1]), -np.inf)
+        reached[0] = 0.0
+        for start, end, at, piece in arcs:
+            reached[end][at] = np.logaddexp(reached[end].take(at), reached[start].take(at) + self.scores.take(piece))
+        return reached
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of each word, its end included."""
+        found = np.array([word_log_probability(w, self._beginnings) if len(w) > LONG_WORD else 0.0 for w in words])
+        for places, sizes, letters in self._blocks(words):
+            reached = self._reached(letters, self._arcs(sizes, letters))
+            found[places] = reached[sizes, np.arange(len(sizes))] + self.scores[self.stop]
+        return found
+
+    def expected_uses(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece writes the words, over all ways weighted by their probability."""
+        of_long: dict[bytes, float] = {}
+        for word in words:
+            if len(word) > LONG_WORD:
+                expected_uses(word, self._beginnings, of_long)
+        uses = np.array([of_long.get(p, 0.0) for p in self.pieces])
+        uses[self.stop] = len(words)
+        for _, sizes, letters in self._blocks(words):
+            arcs = list(self._arcs(sizes, letters))
+            reached, columns = self._reached(letters, arcs), np.arange(len(sizes))
+            whole = reached[sizes, columns]
+            after = np.full(reached.shape, -np.inf)
+            after[sizes, columns] = 0.0
+            for start, end, at, piece in reversed(arcs):
+                through = after[end].take(at) + self.scores.take(piece)
+                np.add.at(uses, piece, np.exp(reached[start].take(at) + through - whole.take(at)))
+                after[start][at] = np.logaddexp(after[start].take(at), through)
+        return uses
+
+
 def estimated_scores(words: DataFrame, scores: dict[bytes, float]) -> dict[bytes, float]:
     """Piece scores after one expectation and maximisation over a table of distinct words."""
-    lattice = with_beginnings(scores)
+    lattice = Lattice(scores)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses: dict[bytes, float] = {}
+        uses = np.zeros(len(lattice.pieces))
         for batch in batches:
-            for word in batch.column(0):
-                expected_uses(word.as_py().encode(), lattice, uses)
-        yield pa.RecordBatch.from_pydict({"piece": list(uses), "uses": list(uses.values())},
+            uses += lattice.expected_uses([w.encode() for w in batch.column(0).to_pylist()])
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({"piece": [lattice.pieces[i] for i in used], "uses": uses[used]},
                                          pa.schema([("piece", pa.binary()), ("uses", pa.float64())]))
 
     found = words.mapInArrow(count, "piece binary, uses double").groupBy("piece").agg(F.sum("uses").alias("uses"))
@@ -163,7 +273,7 @@ def numbered_batches(documents: DataFrame) -> DataFrame:
 
     return materialize(documents.select("doc_id", "trains", "text").mapInArrow(
         number, f"batch string, words array<string>, counts array<bigint>, "
-                f"docs array<struct<doc_id:{id_type},ids:array<int>>>"), "batches")
+                f"docs array<struct<doc_id:{id_type},ids:array<int>>>"), "batches", ROWS_PER_FILE)
 
 
 def text_log_probabilities(documents: DataFrame, model_file: str) -> DataFrame:
@@ -180,12 +290,12 @@ def text_log_probabilities(documents: DataFrame, model_file: str) -> DataFrame:
     total, distinct = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scores = estimated_scores(counts.where((F.col("n") > 0) & (F.col("word") != END)).select("word"),
                               tokenizer_scores(model_file))
-    lattice = with_beginnings(scores)
+    lattice = Lattice(scores)
     left = (DISCOUNT * distinct + 1) / (total + 1)
 
     def probability(found: pa.Array, n: pa.Array) -> pa.Array:
-        spelled = np.array([scores[STOP] if w == END else word_log_probability(w.encode(), lattice)
-                            for w in found.to_pylist()])
+        words = [w.encode() for w in found.to_pylist()]
+        spelled = np.where([w == STOP for w in words], scores[STOP], lattice.log_probabilities(words))
         known = n.to_numpy(zero_copy_only=False)
         own = np.log(np.maximum((known - DISCOUNT * (known > 0)) / (total + 1), 1e-300))
         return pa.array(np.logaddexp(np.where(known > 0, own, -np.inf), spelled + math.log(left)) / math.log(10))

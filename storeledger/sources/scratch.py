@@ -37,11 +37,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and return it read back."""
+def materialize(df: DataFrame, label: str, rows_per_file: int | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return it read back.
+
+    ``rows_per_file`` limits the rows of a file. A task that reads very large
+    rows then holds only those of one file at a time.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -133,6 +133,25 @@ def test_word_probability_sums_over_all_ways_to_write_it():
     assert np.isclose(np.exp(likelihood.word_log_probability(b"aba", scores)), expected)
 
 
+def test_words_read_together_score_like_single_words():
+    scores = likelihood.normalised({b"a": 3.0, b"b": 2.0, b"ab": 1.0, b"abba": 1.0, likelihood.STOP: 2.0})
+    lattice, beginnings = likelihood.Lattice(scores), likelihood.with_beginnings(scores)
+    words = [b"aba", b"x", b"abbabba", b"abb", "aéb".encode(), b"ab" * likelihood.LONG_WORD, b"abbax"]
+    assert np.allclose(lattice.log_probabilities(words), [likelihood.word_log_probability(w, beginnings) for w in words])
+    uses: dict[bytes, float] = {}
+    for word in words:
+        likelihood.expected_uses(word, beginnings, uses)
+    assert np.allclose(lattice.expected_uses(words), [uses.get(p, 0.0) for p in lattice.pieces])
+
+
+def test_few_batches_of_numbered_documents_share_a_file(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "BATCH_DOCUMENTS", 2)
+    documents = spark.range(40).selectExpr("id AS doc_id", "true AS trains", "concat('word ', id) AS text").coalesce(1)
+    batches = likelihood.numbered_batches(documents)
+    assert batches.count() == 20
+    assert batches.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0] <= likelihood.ROWS_PER_FILE
+
+
 def test_toxicity_scores_do_not_depend_on_how_many_labels_are_drawn(spark):
     rng = random.Random(12)
     words = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(300)]
