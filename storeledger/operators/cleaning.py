@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from storeledger.functions.columns import to_clean_names
 from storeledger.functions.dates import DAY_FIRST, strict_date
 from storeledger.functions.quantiles import exact_quantiles, first_pass_aggregates
+from storeledger.operators.matching import split_by_keys
 from storeledger.sources.scratch import materialize
 
 DATE_COLUMNS = ("Order_Date", "Ship_Date")
@@ -38,15 +39,16 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     """Keep one copy of each row; NULLs compare equal and text compares exactly.
 
     Only hashes of the rows are grouped to find those that occur more than
-    once. Rows with such a hash are then compared in full; all others are
-    distinct for certain and are neither shuffled nor held in memory. ``df`` is
-    read several times, so write it down first if it is costly to compute.
+    once. Rows that may have such a hash are then compared in full; all others
+    are distinct for certain and are neither shuffled nor held in memory,
+    however many repeats there are. ``df`` is read several times, so write it
+    down first if it is costly to compute.
     """
     rows = df.withColumn(ROW_HASH, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     repeated = materialize(rows.groupBy(ROW_HASH).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
                            .select(ROW_HASH), "repeated-hashes")
-    copies = rows.join(repeated, ROW_HASH, "left_semi").dropDuplicates()
-    return rows.join(repeated, ROW_HASH, "left_anti").union(copies).drop(ROW_HASH)
+    copies, single = split_by_keys(rows, ROW_HASH, repeated)
+    return single.union(copies.dropDuplicates()).drop(ROW_HASH)
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Two forms share one rule set:
 
-* :func:`apply_changes` is a pure DataFrame transformation: the lines with
-  all changes applied. A line with any delete is removed; otherwise each of
+* :func:`apply_changes` returns the lines with all changes applied. A line
+  with any delete is removed; otherwise each of
   ``sales`` and ``postal_code`` takes the value of its latest update that sets
   it (latest = greatest ``changed_at``, then greatest ``change_id``).
 * :class:`LineTable` keeps a stored Parquet line table current, batch after
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import LINE_CORRECTIONS_SCHEMA, RAW_COLUMNS, RETAIL_LINES_SCHEMA
+from storeledger.operators.matching import split_by_keys
 from storeledger.sources.scratch import materialize, path_exists
 
 CHANGE_TYPES = ("update", "delete")
@@ -73,26 +74,33 @@ def summarize_changes(changes: DataFrame) -> DataFrame:
 
 
 def _with_corrections(lines: DataFrame, summary: DataFrame) -> DataFrame:
-    """The lines with the values of a summary of changes, the versions these have, and a delete mark."""
+    """The lines with the values of a summary of changes, the versions these have, and a delete mark.
+
+    Only lines that may have changes are joined with them; the others are not shuffled.
+    """
     def value(column: str, new: str, version: str) -> Column:
         return F.when(F.col(version).isNotNull(), F.col(new)).otherwise(F.col(column)).alias(column)
 
     corrected = {"sales": value("sales", "_new_sales", "_new_sales_version"),
                  "postal_code": value("postal_code", "_new_postal", "_new_postal_version")}
-    return lines.join(summary, "row_id", "left").select(
+    changed, unchanged = split_by_keys(lines, "row_id", summary.select("row_id"))
+    no_version = F.lit(None).cast(_VERSION_TYPE)
+    return changed.join(summary, "row_id", "left").select(
         *[corrected.get(c, F.col(c)) for c in RAW_COLUMNS],
         F.col("_new_sales_version").alias(SALES_VERSION), F.col("_new_postal_version").alias(POSTAL_VERSION),
-        F.coalesce("_delete", F.lit(False)).alias(DELETED))
+        F.coalesce("_delete", F.lit(False)).alias(DELETED),
+    ).union(unchanged.select(*RAW_COLUMNS, no_version, no_version, F.lit(False)))
 
 
 def apply_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The lines with every change applied; lines without changes are unchanged."""
-    return _with_corrections(lines, summarize_changes(changes)).where(~F.col(DELETED)).select(*RAW_COLUMNS)
+    summary = materialize(summarize_changes(changes), "changes-in-force")
+    return _with_corrections(lines, summary).where(~F.col(DELETED)).select(*RAW_COLUMNS)
 
 
 def orphan_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct changes, as stored, whose row id matches no line."""
-    known = lines.select("row_id").where(F.col("row_id").isNotNull()).distinct()
+    known, _ = split_by_keys(lines.select("row_id"), "row_id", changes.select("row_id"))
     return changes.dropDuplicates().join(known, "row_id", "left_anti").select(*changes.columns)
 
 
@@ -175,8 +183,7 @@ class LineTable:
         raw = materialize(changes.select(*LINE_CORRECTIONS_SCHEMA.fieldNames()), "changes")
         if raw.isEmpty():
             return
-        orphans = raw.dropDuplicates().join(lines.select("row_id"), "row_id", "left_anti")
-        (orphans.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+        (orphan_changes(lines, raw).withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_batch").parquet(self.quarantine_path))
         touched = raw.select(self._bucket()).distinct()

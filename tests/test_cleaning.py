@@ -160,3 +160,16 @@ def test_drop_duplicates_shuffles_no_row_that_occurs_once(spark, capsys):
     assert once.columns == ["n", "b c", "d", "e"]
     assert sorted(str(tuple(r)[:3]) for r in once.collect()) == [
         "(1, 'a', None)", "(1, None, 'a')", "(2, 'b', 'A')", "(2, 'b', 'a')"]
+
+
+def test_many_repeats_do_not_shuffle_the_other_rows(spark, capsys):
+    rows = spark.range(20_000).select(F.col("id"), F.repeat(F.lit("x"), 50).alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+        once = cleaning.drop_duplicates(rows.union(rows.where("id % 2 = 0")))
+        once.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        assert once.count() == once.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -9,6 +9,7 @@ import pytest
 
 from storeledger.functions.columns import RAW_COLUMNS
 from storeledger.operators.corrections import LineTable, apply_changes, orphan_changes
+from storeledger.operators.matching import split_by_keys
 
 CHANGE_SCHEMA = ("change_id bigint, row_id bigint, change_type string, sales double, "
                  "postal_code int, changed_at timestamp_ntz, source string")
@@ -130,3 +131,30 @@ def test_a_batch_writes_no_line_again(spark, lines):
     assert set(spark.read.parquet(f"{table.path}/lines/*").inputFiles()) == files
     table.create(table.current())
     assert as_map(table.current()) == expected()
+
+
+def test_lines_without_changes_are_not_shuffled(spark, lines, capsys):
+    table = _table(spark)
+    table.create(lines)
+    table.merge(spark.createDataFrame(CHANGES, CHANGE_SCHEMA), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        current = table.current()
+        current.explain()
+        assert "LeftAnti, BuildRight" in capsys.readouterr().out
+        assert as_map(current) == expected()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("most_keys", [10, 10_000])
+def test_split_by_keys_loses_no_match(spark, most_keys):
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 10)
+    maybe, never = split_by_keys(rows, "id", keys.union(keys), most_keys)
+    found = {r.id for r in maybe.collect()}
+    assert found >= set(range(0, 10_000, 10)) and found.isdisjoint(r.id for r in never.collect())
+    assert maybe.count() + never.count() == 10_000
+    assert most_keys == 10 or len(found) < 1_200
+    narrow, _ = split_by_keys(rows.select(rows.id.cast("int")), "id", keys, most_keys)
+    assert narrow.join(keys, "id").count() == 1_000
