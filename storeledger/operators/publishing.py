@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators import star
@@ -62,6 +62,13 @@ def serving_tables(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _hashes(df: DataFrame) -> tuple[Column, Column]:
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Hashes pass over NULLs, so where these stand is hashed too.
+    missing = [c.isNull() for c in columns]
+    return F.xxhash64(*columns, *missing), F.xxhash64(F.lit(1), *missing, *columns)
+
+
 def row_hashes(df: DataFrame) -> DataFrame:
     """Every row as two independent 64-bit hashes of its columns.
 
@@ -69,36 +76,37 @@ def row_hashes(df: DataFrame) -> DataFrame:
     bytes a row are shuffled. Equal rows (NULL equal to NULL) have equal
     hashes; that two different rows agree in all 128 bits is beyond chance.
     """
-    columns = [F.col(f"`{c}`") for c in df.columns]
-    # Hashes pass over NULLs, so where these stand is hashed too.
-    missing = [c.isNull() for c in columns]
-    return df.select(F.xxhash64(*columns, *missing).alias("_hash"), F.xxhash64(F.lit(1), *missing, *columns).alias("_check"))
+    first, second = _hashes(df)
+    return df.select(first.alias("_hash"), second.alias("_check"))
 
 
-def same_rows(written: DataFrame, read_back: DataFrame, written_rows: int, read_rows: int) -> bool:
-    """True when both hold the same multiset of rows under the same column names and types."""
-    left = [(f.name, f.dataType) for f in written.schema.fields]
-    right = [(f.name, f.dataType) for f in read_back.schema.fields]
-    if left != right or written_rows != read_rows:
-        return False
-    return row_changes(row_hashes(written), row_hashes(read_back))[2:] == (0, 0)
+def table_totals(df: DataFrame) -> list[Column]:
+    """Aggregates that are equal for two tables with the same columns if these hold the same rows equally often.
+
+    They are the number of rows and the sums of both :func:`row_hashes`. Sums
+    don't depend on the order of rows, so no row is shuffled, and they can be
+    observed while a table is written.
+    """
+    return [F.count(F.lit(1)).alias("rows"), *[F.sum(h.cast("decimal(20,0)")).alias(f"sum{i}") for i, h in enumerate(_hashes(df))]]
 
 
 def publish_star(clean: DataFrame, store) -> DataFrame:
     """Write the six serving tables in turn, read each back and compare.
 
-    Every table is replaced, so a rerun after a stop rewrites all six.
-    Returns one row per table: rows written (counted while writing), rows
-    read back and whether the read-back equals what was written.
+    Every table is replaced, so a rerun after a stop rewrites all six. Both
+    versions are compared by their column names and types and their
+    :func:`table_totals`. Returns one row per table: rows written (counted while
+    writing), rows read back and whether the read-back equals what was written.
     """
     spark = clean.sparkSession
     rows = []
     for name, df in serving_tables(clean).items():
         written = Observation(f"written_{name}_{uuid.uuid4().hex}")
-        store.write(name, df.observe(written, F.count(F.lit(1)).alias("rows")))
+        store.write(name, df.observe(written, *table_totals(df)))
         back = store.read(name)
-        written_rows, read_rows = int(written.get["rows"]), back.count()
-        rows.append((name, written_rows, read_rows, same_rows(df, back, written_rows, read_rows)))
+        sent, found = written.get, back.agg(*table_totals(back)).first().asDict()
+        columns, stored = ([(f.name, f.dataType) for f in table.schema] for table in (df, back))
+        rows.append((name, sent["rows"], found["rows"], columns == stored and sent == found))
     return spark.createDataFrame(
         rows, "table_name string, row_count bigint, read_rows bigint, same_rows boolean"
     ).orderBy(F.array_position(F.array(*[F.lit(t) for t in SERVING_TABLES]), F.col("table_name")))

@@ -30,3 +30,18 @@ def test_read_back_check_notices_one_altered_row(spark, small_dir, tmp_path):
 
     checked = publish_star(cleaned(spark, small_dir), Altering(spark, str(tmp_path / "store"))).collect()
     assert [r.table_name for r in checked if not r.same_rows] == ["Retail_Data"]
+
+
+def test_read_back_check_shuffles_no_hashes_and_counts_repeats(spark, capsys):
+    from storeledger.operators.publishing import table_totals
+
+    def totals(*rows):
+        df = spark.createDataFrame(rows, "a int, `b c` string")
+        checked = df.agg(*table_totals(df))
+        checked.explain()
+        return checked.first()
+
+    assert totals((1, None), (2, "x"), (2, "x")) == totals((2, "x"), (1, None), (2, "x"))
+    assert totals((1, None), (2, "x"), (2, "x")) != totals((1, None), (1, None), (2, "x"))
+    assert totals((1, None), (1, None)) != totals((2, "x"), (2, "x")) and totals() == totals()
+    assert "hashpartitioning" not in capsys.readouterr().out
